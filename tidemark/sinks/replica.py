@@ -56,9 +56,19 @@ class ReplicaStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log = RecordLog(spark, f"{self.root}/_replica_log", REPLICA_LOG_SCHEMA)
+        self._current: dict[str, ReplicaVersion | None] = {}
 
     def current(self, table_id: str) -> ReplicaVersion | None:
-        """The newest committed version of a table, or None if it has none."""
+        """The newest committed version of a table, or None if it has none.
+
+        The log is read once per store; later answers come from what this
+        store has read or committed, since a table has one writer at a time.
+        """
+        if table_id not in self._current:
+            self._current[table_id] = self._read_current(table_id)
+        return self._current[table_id]
+
+    def _read_current(self, table_id: str) -> ReplicaVersion | None:
         row = (
             self.log.read(table_id)
             .where(F.col("table_id") == table_id)
@@ -126,4 +136,6 @@ class ReplicaStore:
         record = (table_id, version, data_path, tomb_path, schema.json(), count, last_lsn,
                   stream_batch_id, written_at)
         self.log.append_rows(table_id, [record], tag=f"v{version:012d}-")
-        return ReplicaVersion(table_id, version, data_path, tomb_path, schema, count, last_lsn, stream_batch_id)
+        committed = ReplicaVersion(table_id, version, data_path, tomb_path, schema, count, last_lsn, stream_batch_id)
+        self._current[table_id] = committed
+        return committed

@@ -70,6 +70,7 @@ class CheckpointLog:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log = RecordLog(spark, self.root, CHECKPOINT_SCHEMA)
+        self._state: dict[str, tuple[Checkpoint | None, int]] = {}
 
     def history(self) -> DataFrame:
         return self.log.read()
@@ -88,13 +89,25 @@ class CheckpointLog:
             ]
         )
         self.log.append("_imported", rows, tag="seed-")
+        self._state.clear()
+
+    def _load(self, table_id: str) -> tuple[Checkpoint | None, int]:
+        """(current checkpoint, highest version) of a table, read once per log object.
+
+        A table has one writer at a time, so what this object commits keeps
+        the cached state exact.
+        """
+        if table_id not in self._state:
+            rows = self.history().where(F.col("table_id") == table_id)
+            row = read_checkpoints(rows).first()
+            top = rows.agg(F.max("version").alias("v")).first()
+            current = Checkpoint(row["table_id"], row["version"], row["last_lsn"]) if row is not None else None
+            self._state[table_id] = (current, int(top["v"]) if top and top["v"] is not None else 0)
+        return self._state[table_id]
 
     def current(self, table_id: str) -> Checkpoint | None:
         """The table's current checkpoint, or None if it has never been checkpointed."""
-        row = read_checkpoints(self.history().where(F.col("table_id") == table_id)).first()
-        if row is None:
-            return None
-        return Checkpoint(row["table_id"], row["version"], row["last_lsn"])
+        return self._load(table_id)[0]
 
     def commit(
         self,
@@ -109,14 +122,10 @@ class CheckpointLog:
         Call only after the data the position stands for has been committed.
         """
         lsn = require_position(last_lsn)
-        top = (
-            self.history()
-            .where(F.col("table_id") == table_id)
-            .agg(F.max("version").alias("v"))
-            .first()
-        )
-        version = 1 if top is None or top["v"] is None else int(top["v"]) + 1
+        version = self._load(table_id)[1] + 1
         self.log.append_rows(
             table_id, [(table_id, version, lsn, written_at, data_path, stream_batch_id)], tag=f"v{version:012d}-"
         )
-        return Checkpoint(table_id, version, lsn)
+        committed = Checkpoint(table_id, version, lsn)
+        self._state[table_id] = (committed, version)
+        return committed
