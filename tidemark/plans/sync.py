@@ -94,11 +94,12 @@ def initial_replica(
 
     The snapshot becomes inserts at position zero, is cleaned like a change
     range and collapsed to one row per key. Repeated keys in a source that does
-    not enforce its key are resolved by ``tie_break`` (descending), which
-    defaults to every other atomic column so the choice never depends on file
-    order.
+    not enforce its key are resolved by ``tie_break`` (descending), then by
+    every other atomic column (descending, NULLs last), so the choice never
+    depends on file order.
     """
-    tie = list(tie_break) if tie_break is not None else orderable_columns(snapshot, keys)
+    tie = list(tie_break or ())
+    tie += [c for c in orderable_columns(snapshot, keys) if c not in tie]
     cleaned = clean_changes(snapshot_as_changes(snapshot), run_time)
     return current_state(cleaned, keys, tie_break=tie)
 

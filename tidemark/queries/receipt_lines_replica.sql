@@ -14,6 +14,8 @@ WITH feed AS (
   SELECT * FROM feed
   QUALIFY row_number() OVER (PARTITION BY pr_detail_id
                              ORDER BY cdc_start_lsn DESC, cdc_seqval DESC, modified_at DESC, line_no DESC,
-                                      amount DESC) = 1
+                                      amount DESC, pr_key DESC NULLS LAST, item_id DESC NULLS LAST,
+                                      quantity DESC NULLS LAST, unit_price DESC NULLS LAST,
+                                      extra_note DESC NULLS LAST) = 1
 )
 SELECT *, CAST(sync_time AS DATE) AS sync_date FROM winners WHERE cdc_operation <> 1
