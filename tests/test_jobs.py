@@ -244,3 +244,19 @@ def test_replicate_tables_reports_and_continues(spark, tables, tmp_path):
                               connection_id="c2")
     rows = second.collect()
     assert [(r["connection_id"], r["mode"], r["status"]) for r in rows] == [("c2", "none", "ok")]
+
+
+def test_faulty_change_rows_are_quarantined(spark, tmp_path):
+    root = tmp_path / "faulty"
+    spark.createDataFrame(ITEMS, "ID int, v string").write.parquet(str(root / "items.parquet"))
+    # made-up faults: a NULL key, an unknown operation and an 11-byte position inside the range
+    rows = ITEM_CHANGES + [change(None, "n", 125, 1, 2), change(5, "e", 126, 1, 9),
+                           (6, "f", bytearray(b"\x00" * 9 + b"\x7f\x01"), None, b(1), 2, bytearray(b"\x03"))]
+    spark.createDataFrame(rows, RAW).write.parquet(str(root / "dbo_items_ct.parquet"))
+    ctx = SyncContext.under(spark, FileCatalog(spark, str(root)), str(tmp_path / "root"))
+    initial_load(ctx, spec(), T0, replay_log=True)
+    result = incremental_sync(ctx, spec(), T1)
+    assert result.quarantined_rows == 3
+    assert live(ctx) == {1: "a1", 3: "c2", 4: "d"}
+    quarantined = {r["ID"]: sorted(r["faults"]) for r in spark.read.parquet(result.quarantine_path).collect()}
+    assert quarantined == {None: ["null_key"], 5: ["bad_operation"], 6: ["bad_position"]}

@@ -130,14 +130,19 @@ def envelope_faults(changes: DataFrame, keys: Sequence[str]) -> dict[str, F.Colu
     }
 
 
+FAULTS = "faults"
+
+
+def fault_names(changes: DataFrame, keys: Sequence[str]) -> F.Column:
+    """The names of the checks a raw change row fails, as an array (empty when valid)."""
+    faults = envelope_faults(changes, keys)
+    return F.filter(F.array(*[F.when(c, F.lit(name)) for name, c in faults.items()]), lambda x: x.isNotNull())
+
+
 def split_valid_changes(changes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """(rows passing every check, failing rows with a ``faults`` array naming the checks)."""
-    faults = envelope_faults(changes, keys)
-    any_fault = reduce(lambda a, b: a | b, faults.values())
-    names = F.filter(
-        F.array(*[F.when(c, F.lit(name)) for name, c in faults.items()]), lambda x: x.isNotNull()
-    )
-    return changes.where(~any_fault), changes.where(any_fault).withColumn("faults", names)
+    flagged = changes.withColumn(FAULTS, fault_names(changes, keys))
+    return flagged.where(F.size(FAULTS) == 0).drop(FAULTS), flagged.where(F.size(FAULTS) > 0)
 
 
 def validate_change_feed(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:

@@ -29,7 +29,9 @@ from tidemark.functions.positions import ZERO_POSITION, require_position
 from tidemark.operators.changes import clean_changes, snapshot_as_changes
 from tidemark.operators.keys import resolve_key_columns
 from tidemark.operators.merge import SchemaDriftError, apply_changes, current_state
+from tidemark.operators.profiling import FAULTS, fault_names
 from tidemark.plans.manifest import TableSpec
+from tidemark.sinks.logs import path_safe, unique_suffix
 from tidemark.sinks.replica import ReplicaStore, ReplicaVersion
 from tidemark.sinks.staging import StagingTable
 from tidemark.sources.scans import change_range_scan, table_bounds
@@ -74,6 +76,8 @@ class SyncResult:
     to_lsn: str | None = None
     error: str | None = None
     replica: ReplicaVersion | None = None
+    quarantined_rows: int = 0
+    quarantine_path: str | None = None
 
 
 def orderable_columns(df: DataFrame, exclude: Sequence[str]) -> list[str]:
@@ -137,6 +141,7 @@ def incremental_sync(
     spec: TableSpec,
     run_time: datetime,
     watermark: str | None = None,
+    validate: bool = True,
 ) -> SyncResult:
     """Apply the change range from the checkpoint up to the high watermark.
 
@@ -145,6 +150,11 @@ def incremental_sync(
     starts at the oldest position of the change table. A valid checkpoint equal
     to the watermark means nothing to do, and one above it fails the table. An
     empty range only advances the checkpoint.
+
+    With ``validate`` every row's envelope and key are checked as it is staged
+    (a position or sequence value that is not 10 bytes, an operation outside 1
+    to 4, a NULL key part). Failing rows are set aside in a quarantine table
+    with the names of their faults and only valid rows are merged.
     """
     current = ctx.replicas.current(spec.table_id)
     if current is None:
@@ -168,22 +178,34 @@ def incremental_sync(
         lo = low or hi
     else:
         lo = last
-    cleaned = clean_changes(change_range_scan(changes, lo, hi), run_time)
+    ranged = change_range_scan(changes, lo, hi)
+    cleaned = clean_changes(ranged, run_time)
     replica_columns = [c for c in current.schema.fieldNames() if c != SYNC_DATE]
     extra = [c for c in cleaned.columns if c not in replica_columns]
     if extra:
         raise SchemaDriftError(f"{spec.table_id}: change rows have columns the replica lacks: {', '.join(extra)}")
+    if validate:
+        cleaned = clean_changes(ranged.withColumn(FAULTS, fault_names(ranged, keys)), run_time)
     staging = StagingTable(ctx.spark, ctx.staging_root, spec.table_id)
     staged = staging.stage(cleaned, first=True)
-    if staged == 0:
+    batch = staging.read()
+    quarantined, quarantine_path = 0, None
+    if validate:
+        faulty = batch.where(F.size(FAULTS) > 0)
+        if staging.observed.get("faulty", 0):
+            quarantine_path = f"{ctx.staging_root}/_quarantine/{path_safe(spec.table_id)}/{unique_suffix()}"
+            faulty.write.mode("errorifexists").parquet(quarantine_path)
+            quarantined = int(staging.observed["faulty"])
+        batch = batch.where(F.size(FAULTS) == 0).drop(FAULTS)
+    if staged - quarantined == 0:
         ctx.checkpoints.commit(spec.table_id, hi, run_time, data_path=current.data_path)
-        return SyncResult(spec.table_id, "changes", rows=current.rows, staged_rows=0, from_lsn=lo, to_lsn=hi,
-                          replica=current)
-    merged = apply_changes(ctx.replicas.read(spec.table_id, current), staging.read(), keys)
+        return SyncResult(spec.table_id, "changes", rows=current.rows, staged_rows=staged, from_lsn=lo, to_lsn=hi,
+                          replica=current, quarantined_rows=quarantined, quarantine_path=quarantine_path)
+    merged = apply_changes(ctx.replicas.read(spec.table_id, current), batch, keys)
     version = ctx.replicas.write(spec.table_id, merged, written_at=run_time, last_lsn=hi)
     ctx.checkpoints.commit(spec.table_id, hi, run_time, data_path=version.data_path)
     return SyncResult(spec.table_id, "changes", rows=version.rows, staged_rows=staged, from_lsn=lo, to_lsn=hi,
-                      replica=version)
+                      replica=version, quarantined_rows=quarantined, quarantine_path=quarantine_path)
 
 
 def split_positions(changes: DataFrame, lo: str, hi: str, ranges: int) -> list[str]:

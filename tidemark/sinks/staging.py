@@ -24,6 +24,7 @@ class StagingTable:
         self.path: str | None = None
         self.schema = None
         self.batch_rows: list[int] = []
+        self.observed: dict[str, int] = {}
 
     def stage(self, rows: DataFrame, first: bool) -> int:
         """Land a batch: ``first`` starts a new run's staging, otherwise append.
@@ -39,8 +40,13 @@ class StagingTable:
             mode = "append"
             rows = rows.select(*self.schema.fieldNames())
         observed = Observation("staged_rows")
-        rows.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(self.path)
-        count = int(observed.get.get("rows", 0))
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        if "faults" in rows.columns:
+            metrics.append(F.count(F.when(F.size("faults") > 0, 1)).alias("faulty"))
+        rows.observe(observed, *metrics).write.mode(mode).parquet(self.path)
+        values = observed.get
+        count = int(values.get("rows", 0))
+        self.observed = {k: int(v or 0) for k, v in values.items()}
         self.batch_rows.append(count)
         return count
 

@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 
 from tidemark.functions.envelope import OP_UPDATE_BEFORE, envelope_field
 from tidemark.functions.positions import (
+    HEX_POSITION_PATTERN,
+    POSITION_BYTES,
     ZERO_POSITION,
     hex_text,
     position_bytes,
@@ -88,26 +90,31 @@ def jdbc_change_range(catalog, source_table: str, lo: str, hi: str, pieces: int
     )
 
 
-def position_bound(changes: DataFrame, agg: str) -> DataFrame:
-    """One row: the least or greatest start position of a change table, as hex."""
+def _well_formed(changes: DataFrame) -> tuple[DataFrame, F.Column, bool]:
+    """Rows whose start position is well formed, that position, and whether it is binary.
+
+    A malformed position (wrong length, not hex) would sort outside the log's
+    range and corrupt its bounds, so bounds ignore it.
+    """
     lsn = raw_column(changes, "start_lsn")
-    fn = F.max if agg == "max" else F.min
-    value = fn(F.col(lsn))
+    c = F.col(lsn)
     if isinstance(changes.schema[lsn].dataType, T.BinaryType):
-        value = hex_text(value)
-    else:
-        value = F.lower(value)
-    return changes.agg(value.alias("lsn"))
+        return changes.where(F.octet_length(c) == POSITION_BYTES), c, True
+    return changes.where(c.rlike(HEX_POSITION_PATTERN)), F.lower(c), False
+
+
+def position_bound(changes: DataFrame, agg: str) -> DataFrame:
+    """One row: the least or greatest well-formed start position of a change table, as hex."""
+    rows, c, binary = _well_formed(changes)
+    value = (F.max if agg == "max" else F.min)(c)
+    return rows.agg((hex_text(value) if binary else value).alias("lsn"))
 
 
 def table_bounds(changes: DataFrame) -> tuple[str | None, str | None]:
-    """The (low, high) start positions of one change table, collected to the driver."""
-    lsn = raw_column(changes, "start_lsn")
-    c = F.col(lsn)
-    if isinstance(changes.schema[lsn].dataType, T.BinaryType):
-        row = changes.agg(hex_text(F.min(c)).alias("lo"), hex_text(F.max(c)).alias("hi")).first()
-    else:
-        row = changes.agg(F.lower(F.min(c)).alias("lo"), F.lower(F.max(c)).alias("hi")).first()
+    """The (low, high) well-formed start positions of one change table, collected to the driver."""
+    rows, c, binary = _well_formed(changes)
+    wrap = hex_text if binary else (lambda x: x)
+    row = rows.agg(wrap(F.min(c)).alias("lo"), wrap(F.max(c)).alias("hi")).first()
     return (row["lo"], row["hi"]) if row else (None, None)
 
 
