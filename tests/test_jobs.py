@@ -260,3 +260,25 @@ def test_faulty_change_rows_are_quarantined(spark, tmp_path):
     assert live(ctx) == {1: "a1", 3: "c2", 4: "d"}
     quarantined = {r["ID"]: sorted(r["faults"]) for r in spark.read.parquet(result.quarantine_path).collect()}
     assert quarantined == {None: ["null_key"], 5: ["bad_operation"], 6: ["bad_position"]}
+
+
+def test_sync_rewrites_only_touched_date_partitions(spark, tmp_path):
+    root = tmp_path / "parts"
+    spark.createDataFrame(ITEMS, "ID int, v string").write.parquet(str(root / "items.parquet"))
+    rows = [change(1, "a1", 100, 1, 4), change(1, "a2", 120, 1, 4), change(5, "e", 121, 1, 2)]
+    spark.createDataFrame(rows, RAW).write.parquet(str(root / "dbo_items_ct.parquet"))
+    ctx = SyncContext.under(spark, FileCatalog(spark, str(root)), str(tmp_path / "root"))
+    initial_load(ctx, spec(), T0, replay_log=True)
+    incremental_sync(ctx, spec(), T1, watermark=format(110, "020x"))
+    second = ctx.replicas.current("c1.ds.items")
+    assert second.dates() == {T0.date().isoformat(), T1.date().isoformat()}
+    incremental_sync(ctx, spec(), T2)
+    third = ctx.replicas.current("c1.ds.items")
+    old_part = [p for p in second.parts if p.date == T0.date().isoformat()]
+    assert old_part and old_part[0] in third.parts
+    assert live(ctx) == {1: "a2", 2: "b", 3: "c", 5: "e"}
+    assert third.rows == 4
+    by_date = {r["sync_date"].isoformat(): r["n"] for r in
+               ctx.replicas.read("c1.ds.items").groupBy("sync_date").agg({"*": "count"}).withColumnRenamed(
+                   "count(1)", "n").collect()}
+    assert by_date == {T0.date().isoformat(): 2, T2.date().isoformat(): 2}

@@ -8,6 +8,9 @@ Order of effects, which makes every job safe to rerun:
    log;
 3. only then is the watermark appended as the new checkpoint.
 
+A merge rewrites only the replica's date partitions that hold a key of the
+batch; the other partitions are carried over into the new version unchanged.
+
 A failure between 2 and 3 leaves the old checkpoint, so the rerun applies the
 same range again; every change is a full row image, so re-applying it alters
 no payload (delivery is at least once). Only small values reach the driver:
@@ -201,8 +204,10 @@ def incremental_sync(
         ctx.checkpoints.commit(spec.table_id, hi, run_time, data_path=current.data_path)
         return SyncResult(spec.table_id, "changes", rows=current.rows, staged_rows=staged, from_lsn=lo, to_lsn=hi,
                           replica=current, quarantined_rows=quarantined, quarantine_path=quarantine_path)
-    merged = apply_changes(ctx.replicas.read(spec.table_id, current), batch, keys)
-    version = ctx.replicas.write(spec.table_id, merged, written_at=run_time, last_lsn=hi)
+    touched = ctx.replicas.touched_dates(current, keys, batch)
+    keep = [part for part in current.parts if part.date not in touched]
+    merged = apply_changes(ctx.replicas.read(spec.table_id, current, dates=touched), batch, keys)
+    version = ctx.replicas.write(spec.table_id, merged, written_at=run_time, last_lsn=hi, keep=keep)
     ctx.checkpoints.commit(spec.table_id, hi, run_time, data_path=version.data_path)
     return SyncResult(spec.table_id, "changes", rows=version.rows, staged_rows=staged, from_lsn=lo, to_lsn=hi,
                       replica=version, quarantined_rows=quarantined, quarantine_path=quarantine_path)

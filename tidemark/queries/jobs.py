@@ -131,6 +131,7 @@ def orphan_receipt_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def manifest_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report of a multi-table run of every active manifest entry into an empty root."""
     cat = catalog(spark, tables_dir)
-    report = replicate_tables(spark, cat.read("sync_manifest"), cat, new_run_root(spark, "replicate"), SNAPSHOT_TIME)
+    report = replicate_tables(spark, cat.read("sync_manifest"), cat, new_run_root(spark, "replicate"), SNAPSHOT_TIME,
+                              parallelism=4)
     return report.select("connection_id", "target_dataset", "target_table", "mode", "status", "rows", "to_lsn",
                          "error")

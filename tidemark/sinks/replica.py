@@ -1,19 +1,26 @@
-"""Replica versions: each sync writes a whole new replica to a new directory.
-
-A replica is a Parquet table partitioned by ``sync_date``, so readers may
-prune by the date of the load. Parquet has no row-level ``MERGE``, and writing
-over the directory being read would destroy it, so every version goes to a
-fresh directory and becomes current only when its record is appended to the
-replica log, after the write has finished. A failed write is never seen, the
+"""Replica versions made of date partitions, rewritten only where a batch touches them.
+
+A replica is Parquet partitioned by ``sync_date``, so readers may prune by the
+date of the load. Parquet has no row-level ``MERGE``, and writing over files
+being read would destroy them, so every write lands in new leaf directories
+``sync_date=<d>/tidemark_write=<unique id>`` below the table's data folder. A
+version is the list of leaf directories ("parts") it consists of, recorded in
+the replica log once the write has finished: a failed write is never seen, the
 previous version stays readable throughout, and the stored schema lets an
 empty replica read back fully typed.
+
+A merge rewrites only the date partitions that hold one of the batch's keys;
+every other part of the previous version is carried over by reference. Changes
+to a long-lived table mostly touch recent rows, so a sync costs what it
+changes rather than the size of the whole replica.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +29,15 @@ from pyspark.sql import types as T
 from tidemark.functions.envelope import SYNC_DATE, SYNC_TIME
 from tidemark.sinks.logs import RecordLog, path_safe, unique_suffix
 
+WRITE_COLUMN = "tidemark_write"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 REPLICA_LOG_SCHEMA = T.StructType(
     [
         T.StructField("table_id", T.StringType()),
         T.StructField("replica_version", T.LongType()),
         T.StructField("data_path", T.StringType()),
+        T.StructField("parts_json", T.StringType()),
         T.StructField("tombstone_path", T.StringType()),
         T.StructField("schema_json", T.StringType()),
         T.StructField("rows", T.LongType()),
@@ -37,17 +48,36 @@ REPLICA_LOG_SCHEMA = T.StructType(
 )
 
 
+@dataclass(frozen=True)
+class ReplicaPart:
+    """One leaf directory of a replica: the rows of one write for one sync date."""
+
+    dir: str
+    date: str | None
+    rows: int
+
+
 @dataclass(frozen=True)
 class ReplicaVersion:
     table_id: str
     version: int
     data_path: str
+    parts: tuple[ReplicaPart, ...]
     tombstone_path: str | None
     schema: T.StructType
     rows: int | None
     last_lsn: str | None
     stream_batch_id: int | None
 
+    def dates(self) -> set[str | None]:
+        return {p.date for p in self.parts}
+
+
+def _date_text(value) -> str | None:
+    if value is None:
+        return None
+    return value.isoformat() if isinstance(value, (date, datetime)) else str(value)
+
 
 class ReplicaStore:
     """Versioned replicas under one root directory."""
@@ -77,10 +107,12 @@ class ReplicaStore:
         )
         if row is None:
             return None
+        parts = tuple(ReplicaPart(p["dir"], p["date"], p["rows"]) for p in json.loads(row["parts_json"]))
         return ReplicaVersion(
             table_id=row["table_id"],
             version=row["replica_version"],
             data_path=row["data_path"],
+            parts=parts,
             tombstone_path=row["tombstone_path"],
             schema=T.StructType.fromJson(json.loads(row["schema_json"])),
             rows=row["rows"],
@@ -91,17 +123,51 @@ class ReplicaStore:
     def exists(self, table_id: str) -> bool:
         return self.current(table_id) is not None
 
-    def read(self, table_id: str, version: ReplicaVersion | None = None) -> DataFrame:
+    def read(
+        self,
+        table_id: str,
+        version: ReplicaVersion | None = None,
+        dates: Iterable[str | None] | None = None,
+    ) -> DataFrame:
+        """A version's rows, optionally only those of some sync dates (read part by part)."""
         v = version or self.current(table_id)
         if v is None:
             raise LookupError(f"no replica for {table_id}")
-        return self.spark.read.schema(v.schema).parquet(v.data_path)
+        parts = v.parts if dates is None else [p for p in v.parts if p.date in set(dates)]
+        return self.read_parts(v, parts)
+
+    def read_parts(self, version: ReplicaVersion, parts: Sequence[ReplicaPart]) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], version.schema)
+        paths = [f"{version.data_path}/{p.dir}" for p in parts]
+        df = self.spark.read.option("basePath", version.data_path).schema(version.schema).parquet(*paths)
+        return df.drop(WRITE_COLUMN)
 
     def read_tombstones(self, version: ReplicaVersion, key_schema: T.StructType) -> DataFrame:
         if version.tombstone_path is None:
             return self.spark.createDataFrame([], key_schema)
         return self.spark.read.schema(key_schema).parquet(version.tombstone_path)
 
+    def touched_dates(self, version: ReplicaVersion, keys: Sequence[str], batch: DataFrame) -> set[str | None]:
+        """Sync dates of the version's rows whose key appears in ``batch``.
+
+        Only the key and date columns are read, and the batch's distinct keys
+        are the small side of a semi join; the dates (one per day of history at
+        most) are collected.
+        """
+        if len(version.dates()) <= 1:
+            return version.dates()
+        quoted = [F.col(f"`{k}`") for k in keys]
+        rows = (
+            self.read(version.table_id, version)
+            .select(*quoted, SYNC_DATE)
+            .join(batch.select(*quoted).distinct(), list(keys), "left_semi")
+            .select(SYNC_DATE)
+            .distinct()
+            .collect()
+        )
+        return {_date_text(r[0]) for r in rows}
+
     def write(
         self,
         table_id: str,
@@ -110,32 +176,62 @@ class ReplicaStore:
         last_lsn: str | None = None,
         tombstones: DataFrame | None = None,
         stream_batch_id: int | None = None,
+        keep: Sequence[ReplicaPart] = (),
     ) -> ReplicaVersion:
-        """Write ``rows`` as the next version of ``table_id`` and commit it.
+        """Write ``rows`` as new parts and commit them, with ``keep`` carried over, as the next version.
 
-        ``sync_date`` is derived from ``sync_time``. The row count is observed
-        during the write itself, so the data is not scanned a second time.
+        ``sync_date`` is derived from ``sync_time``. Row count and written
+        dates are observed during the write itself.
         """
+        if WRITE_COLUMN in rows.columns:
+            raise ValueError(f"column name {WRITE_COLUMN} is reserved for replica storage")
         if SYNC_DATE not in rows.columns:
             rows = rows.withColumn(SYNC_DATE, F.to_date(F.col(SYNC_TIME)))
-        rows = rows.select(*[c for c in rows.columns if c != SYNC_DATE], SYNC_DATE)
-        base = f"{self.root}/replicas/{path_safe(table_id)}/{unique_suffix()}"
-        data_path = f"{base}/data"
+        rows = rows.select(*[F.col(f"`{c}`") for c in rows.columns if c != SYNC_DATE], SYNC_DATE)
+        schema = rows.schema
+        previous = self.current(table_id)
+        version = 1 if previous is None else previous.version + 1
+        table_dir = f"{self.root}/replicas/{path_safe(table_id)}"
+        data_path = previous.data_path if previous else f"{table_dir}/data"
+        write_id = f"v{version}-{unique_suffix()}"
         observed = Observation("replica_rows")
-        rows.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").partitionBy(
-            SYNC_DATE
-        ).parquet(data_path)
-        count = observed.get.get("rows", 0)
+        (
+            rows.withColumn(WRITE_COLUMN, F.lit(write_id))
+            .observe(observed, F.count(F.lit(1)).alias("rows"), F.collect_set(SYNC_DATE).alias("dates"))
+            .write.mode("append")
+            .partitionBy(SYNC_DATE, WRITE_COLUMN)
+            .parquet(data_path)
+        )
+        written = observed.get
+        new_parts = self._count_parts(data_path, schema, write_id, written.get("rows", 0),
+                                      [_date_text(d) for d in written.get("dates") or []])
         tomb_path = None
         if tombstones is not None:
-            tomb_path = f"{base}/tombstones"
+            tomb_path = f"{table_dir}/tombstones/{write_id}"
             tombstones.write.mode("errorifexists").parquet(tomb_path)
-        previous = self.current(table_id)
-        version = 1 if previous is None else previous.version + 1
-        schema = rows.schema
-        record = (table_id, version, data_path, tomb_path, schema.json(), count, last_lsn,
+        parts = tuple(keep) + tuple(new_parts)
+        total = sum(p.rows for p in parts)
+        parts_json = json.dumps([{"dir": p.dir, "date": p.date, "rows": p.rows} for p in parts])
+        record = (table_id, version, data_path, parts_json, tomb_path, schema.json(), total, last_lsn,
                   stream_batch_id, written_at)
         self.log.append_rows(table_id, [record], tag=f"v{version:012d}-")
-        committed = ReplicaVersion(table_id, version, data_path, tomb_path, schema, count, last_lsn, stream_batch_id)
+        committed = ReplicaVersion(table_id, version, data_path, parts, tomb_path, schema, total, last_lsn,
+                                   stream_batch_id)
         self._current[table_id] = committed
         return committed
+
+    def _count_parts(self, data_path: str, schema: T.StructType, write_id: str, rows: int,
+                     dates: list[str | None]) -> list[ReplicaPart]:
+        """Parts of one write with their row counts; counting reads only Parquet footers."""
+        dirs = {d: f"{SYNC_DATE}={d if d is not None else NULL_PARTITION}/{WRITE_COLUMN}={write_id}" for d in dates}
+        if len(dirs) == 1:
+            ((d, path),) = dirs.items()
+            return [ReplicaPart(path, d, int(rows))]
+        if not dirs:
+            return []
+        counts = (
+            self.spark.read.option("basePath", data_path).schema(schema)
+            .parquet(*[f"{data_path}/{p}" for p in dirs.values()])
+            .groupBy(SYNC_DATE).count().collect()
+        )
+        return [ReplicaPart(dirs[_date_text(r[0])], _date_text(r[0]), int(r["count"])) for r in counts]

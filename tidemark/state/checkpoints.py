@@ -98,11 +98,26 @@ class CheckpointLog:
         the cached state exact.
         """
         if table_id not in self._state:
-            rows = self.history().where(F.col("table_id") == table_id)
-            row = read_checkpoints(rows).first()
-            top = rows.agg(F.max("version").alias("v")).first()
-            current = Checkpoint(row["table_id"], row["version"], row["last_lsn"]) if row is not None else None
-            self._state[table_id] = (current, int(top["v"]) if top and top["v"] is not None else 0)
+            newest = F.struct(
+                F.col("version").isNotNull(), "version", F.col("written_at").isNotNull(), "written_at",
+                F.col("last_lsn").isNotNull(), "last_lsn",
+            )
+            row = (
+                self.history()
+                .where(F.col("table_id") == table_id)
+                .agg(
+                    F.count(F.lit(1)).alias("n"),
+                    F.max("version").alias("top"),
+                    F.max_by(F.struct("version", "last_lsn"), newest).alias("newest"),
+                )
+                .select("n", "top", "newest.version", canonical_position("newest.last_lsn").alias("last_lsn"))
+                .first()
+            )
+            if row is None or row["n"] == 0:
+                self._state[table_id] = (None, 0)
+            else:
+                current = Checkpoint(table_id, row["version"], row["last_lsn"])
+                self._state[table_id] = (current, int(row["top"]) if row["top"] is not None else 0)
         return self._state[table_id]
 
     def current(self, table_id: str) -> Checkpoint | None:

@@ -77,12 +77,14 @@ class ChangeBatchWriter:
             + [T.StructField(START_LSN, T.StringType()), T.StructField(SEQVAL, T.StringType())]
         )
         tombstones = ctx.replicas.read_tombstones(current, tomb_schema)
-        replica, new_tombstones = apply_newer_changes(ctx.replicas.read(spec.table_id, current), tombstones,
-                                                      changes, keys)
+        touched = ctx.replicas.touched_dates(current, keys, changes)
+        keep = [part for part in current.parts if part.date not in touched]
+        target = ctx.replicas.read(spec.table_id, current, dates=touched)
+        replica, new_tombstones = apply_newer_changes(target, tombstones, changes, keys)
         newest = changes.agg(F.max(START_LSN).alias("m")).first()["m"]
         last_lsn = max(p for p in (current.last_lsn, newest) if p is not None)
         version = ctx.replicas.write(spec.table_id, replica, written_at=run_time, last_lsn=last_lsn,
-                                     tombstones=new_tombstones, stream_batch_id=batch_id)
+                                     tombstones=new_tombstones, stream_batch_id=batch_id, keep=keep)
         ctx.checkpoints.commit(spec.table_id, last_lsn, run_time, data_path=version.data_path,
                                stream_batch_id=batch_id)
 
