@@ -272,3 +272,35 @@ def quarantine_summary(rejected: DataFrame) -> DataFrame:
 def delete_rows(changes: DataFrame) -> DataFrame:
     _, _, op = _envelope(changes)
     return changes.where(q(op) == OP_DELETE)
+
+
+def pending_changes(spark: SparkSession, plan: DataFrame, feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Change rows waiting for each planned table, for sizing its next run.
+
+    ``plan`` has ``connection_id, source_table, target_dataset, target_table,
+    from_lsn, to_lsn`` (see :func:`tidemark.plans.pending.pending_ranges`;
+    ``from_lsn`` NULL means from the oldest position). ``feeds`` maps source
+    tables to raw change tables. The plan holds one row per table, so it is
+    collected, and each range is read with its bounds pushed into the scan;
+    before-images are left out and replays count once.
+    """
+    from tidemark.functions.positions import ZERO_POSITION
+    from tidemark.sources.scans import change_range_scan
+
+    schema = T.StructType(
+        [T.StructField(c, T.StringType()) for c in ("connection_id", "target_dataset", "target_table")]
+        + [T.StructField("pending_rows", T.LongType())]
+    )
+    parts = []
+    for row in plan.collect():
+        feed = feeds.get(row["source_table"])
+        ids = [F.lit(row[c]).alias(c) for c in ("connection_id", "target_dataset", "target_table")]
+        if feed is None or row["to_lsn"] is None:
+            continue
+        ranged = change_range_scan(feed, row["from_lsn"] or ZERO_POSITION, row["to_lsn"])
+        lsn, seq, op = _envelope(ranged)
+        parts.append(ranged.select(q(lsn), q(seq), q(op)).distinct().agg(
+            F.count(F.lit(1)).cast("bigint").alias("pending_rows")).select(*ids, "pending_rows"))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return reduce(DataFrame.unionByName, parts)

@@ -176,3 +176,16 @@ def next_run_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
         scans.low_watermark(spark, cat, sorted(names)),
     )
 
+
+
+def pending_change_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct change rows each planned table would apply next, from its checkpoint to the watermark."""
+    from pyspark.sql import functions as F
+
+    cat = catalog(spark, tables_dir)
+    plan = next_run_plan(spark, tables_dir).where(F.col("action").isin("changes", "none"))
+    manifest = active_entries(cat.read("sync_manifest")).select(
+        "connection_id", "target_dataset", "target_table", "source_table").distinct()
+    plan = plan.join(manifest, ["connection_id", "target_dataset", "target_table"])
+    feeds = {name: cat.changes(name) for name in CHANGE_TABLES}
+    return profiling.pending_changes(spark, plan, feeds)
