@@ -26,7 +26,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.functions.envelope import (
     OP_DELETE,
@@ -254,7 +253,3 @@ def _new_rows(body: DataFrame, upserts: DataFrame, keys: Sequence[str]) -> DataF
         *[q(c) if c in upserts.columns else F.lit(None).cast(types[c]).alias(c) for c in body.columns]
     )
 
-
-def cast_like(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select ``schema``'s columns from ``df``, cast to its types, in its order."""
-    return df.select(*[q(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -264,16 +264,6 @@ def reconcile_replica(replica: DataFrame, snapshot: DataFrame, keys: Sequence[st
     )
 
 
-def quarantine_summary(rejected: DataFrame) -> DataFrame:
-    """Rejected rows per fault name."""
-    return rejected.select(F.explode("faults").alias("fault")).groupBy("fault").count()
-
-
-def delete_rows(changes: DataFrame) -> DataFrame:
-    _, _, op = _envelope(changes)
-    return changes.where(q(op) == OP_DELETE)
-
-
 def pending_changes(spark: SparkSession, plan: DataFrame, feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Change rows waiting for each planned table, for sizing its next run.
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.envelope import SYNC_DATE, SYNC_TIME, is_envelope
+from tidemark.functions.envelope import SYNC_DATE
 from tidemark.functions.positions import ZERO_POSITION, require_position
 from tidemark.operators.changes import clean_changes, snapshot_as_changes
 from tidemark.operators.keys import resolve_key_columns
@@ -276,6 +276,3 @@ def sync_table(ctx: SyncContext, spec: TableSpec, run_time: datetime, watermark:
     """Initial load when the table has no replica, else an incremental sync."""
     return incremental_sync(ctx, spec, run_time, watermark=watermark)
 
-
-def payload_schema(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if not is_envelope(c) and c not in (SYNC_TIME, SYNC_DATE)]

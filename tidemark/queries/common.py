@@ -10,7 +10,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.plans.manifest import TableSpec
 from tidemark.sources.catalog import FileCatalog
@@ -49,18 +48,5 @@ def catalog(spark: SparkSession, tables_dir: str) -> FileCatalog:
     return FileCatalog(spark, tables_dir)
 
 
-def manifest_spec(spark: SparkSession, tables_dir: str, connection_id: str, target_table: str,
-                  tie_break=None) -> TableSpec:
-    """A table's spec as the sync manifest configures it."""
-    row = (
-        catalog(spark, tables_dir).read("sync_manifest")
-        .where((F.col("connection_id") == connection_id) & (F.col("target_table") == target_table))
-        .first()
-    )
-    if row is None:
-        raise LookupError(f"{connection_id}.{target_table} is not in the manifest")
-    return TableSpec.from_row(row, tie_break=tie_break)
-
-
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return catalog(spark, tables_dir).read(name)

@@ -88,7 +88,7 @@ class CheckpointLog:
                 for n, t in types.items()
             ]
         )
-        self.log.append("_imported", rows, tag="seed-")
+        self.log.append("imported", rows, tag="seed-")
         self._state.clear()
 
     def _load(self, table_id: str) -> tuple[Checkpoint | None, int]:
