@@ -63,21 +63,35 @@ def change_range_scan(changes: DataFrame, lo: str, hi: str) -> DataFrame:
     return drop_end_lsn(ranged)
 
 
-def jdbc_change_range(catalog, source_table: str, lo: str, hi: str, pieces: int = 1) -> DataFrame:
-    """A change range read from the database's own change function.
+def change_function_query(source_table: str, lo: str, hi: str) -> str:
+    """The SQL that reads ``[lo, hi]`` from a table's change function, before-images left out.
 
-    Positions are validated before they are written into the query, since
-    Spark's JDBC source takes no bind parameters. With ``pieces > 1`` the range
-    is split by ``__$seqval`` modulo predicates, one JDBC partition each.
+    Positions are validated and written as binary literals; the capture
+    instance name must be a plain identifier, since it is part of the
+    function's name.
     """
+    import re
+
     from tidemark.sources.catalog import change_table_name
 
     lo_hex, hi_hex = require_position(lo), require_position(hi)
     instance = change_table_name(source_table)[: -len("_ct")]
-    query = (
+    if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", instance):
+        raise ValueError(f"not a plain capture instance name: {instance!r}")
+    return (
         f"SELECT * FROM cdc.fn_cdc_get_all_changes_{instance}"
         f"(CONVERT(BINARY(10), '0x{lo_hex}', 1), CONVERT(BINARY(10), '0x{hi_hex}', 1), N'all')"
     )
+
+
+def jdbc_change_range(catalog, source_table: str, lo: str, hi: str, pieces: int = 1) -> DataFrame:
+    """A change range read from the database's own change function.
+
+    Positions are validated before they are written into the query, since
+    Spark's JDBC source takes no bind parameters. With ``pieces > 1`` the range
+    is split by ``__$seqval`` modulo predicates, one JDBC partition each.
+    """
+    query = change_function_query(source_table, lo, hi)
     reader = catalog._reader().option("dbtable", f"({query}) AS changes")
     if pieces <= 1:
         return reader.load()
