@@ -294,3 +294,25 @@ def pending_changes(spark: SparkSession, plan: DataFrame, feeds: Mapping[str, Da
     if not parts:
         return spark.createDataFrame([], schema)
     return reduce(DataFrame.unionByName, parts)
+
+
+def changes_by_day(tables: Mapping[str, DataFrame], time_column: str = "modified_at") -> DataFrame:
+    """Distinct changes per table, day of change and operation: ``source_table, change_date, operation, rows``.
+
+    Before-images are left out and replays count once. The day is the date of
+    the row's own change time, so late or back-dated rows count on their day.
+    """
+    parts = []
+    for name, changes in tables.items():
+        lsn, seq, op = _envelope(changes)
+        distinct = (
+            changes.where(~q(op).eqNullSafe(OP_UPDATE_BEFORE))
+            .select(F.to_date(q(time_column)).alias("change_date"), q(op).alias("operation"), q(lsn), q(seq))
+            .distinct()
+        )
+        parts.append(
+            distinct.groupBy("change_date", "operation")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+            .select(F.lit(name).alias("source_table"), "change_date", F.col("operation").cast("int"), "rows")
+        )
+    return reduce(DataFrame.unionByName, parts)

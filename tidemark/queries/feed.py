@@ -189,3 +189,8 @@ def pending_change_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     plan = plan.join(manifest, ["connection_id", "target_dataset", "target_table"])
     feeds = {name: cat.changes(name) for name in CHANGE_TABLES}
     return profiling.pending_changes(spark, plan, feeds)
+
+
+def change_volume_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct changes per change table, day of change and operation, for monitoring load."""
+    return profiling.changes_by_day({n: df for n, (df, _) in _change_tables(spark, tables_dir).items()})
