@@ -11,6 +11,7 @@ import hashlib
 import re
 import uuid
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -37,8 +38,13 @@ class RecordLog:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def read(self, table_id: str | None = None) -> DataFrame:
-        pattern = f"{self.root}/{path_safe(table_id) if table_id else '*'}/*"
+    def read(self, table_id: str | None = None, also: tuple[str, ...] = ()) -> DataFrame:
+        """Records of one table (plus the named extra folders), or of all tables."""
+        folders = [path_safe(table_id)] if table_id else ["*"]
+        patterns = [f"{self.root}/{folder}/*" for folder in folders + list(also)]
+        return reduce(DataFrame.unionByName, [self.read_pattern(p) for p in patterns])
+
+    def read_pattern(self, pattern: str) -> DataFrame:
         try:
             return self.spark.read.schema(self.schema).parquet(pattern)
         except AnalysisException as exc:

@@ -36,6 +36,9 @@ CHECKPOINT_SCHEMA = T.StructType(
 
 HISTORY_COLUMNS = ("table_id", "version", "last_lsn", "written_at")
 
+# Folder of the log holding imported history rows of any table.
+IMPORTED = "imported"
+
 
 def read_checkpoints(history: DataFrame) -> DataFrame:
     """Current checkpoint per table: ``table_id, version, last_lsn``.
@@ -88,7 +91,7 @@ class CheckpointLog:
                 for n, t in types.items()
             ]
         )
-        self.log.append("imported", rows, tag="seed-")
+        self.log.append(IMPORTED, rows, tag="seed-")
         self._state.clear()
 
     def _load(self, table_id: str) -> tuple[Checkpoint | None, int]:
@@ -103,7 +106,7 @@ class CheckpointLog:
                 F.col("last_lsn").isNotNull(), "last_lsn",
             )
             row = (
-                self.history()
+                self.log.read(table_id, also=(IMPORTED,))
                 .where(F.col("table_id") == table_id)
                 .agg(
                     F.count(F.lit(1)).alias("n"),
