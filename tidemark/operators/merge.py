@@ -138,57 +138,77 @@ def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     :class:`SchemaDriftError` before anything is computed. A ``sync_date``
     column on the target is re-derived from ``sync_time``.
     """
-    _check_drift(target, changes)
-    body, derived = _split_derived(target)
     op = operation_column(changes)
-    decided = latest_per_key(changes, keys).where(q(op).isNotNull())
-    missing = [c for c in body.columns if c not in changes.columns]
+    return merge_latest(target, latest_per_key(changes, keys).where(q(op).isNotNull()), keys)
+
+
+def merge_latest(target: DataFrame, latest: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge changes that are already one per key with a known operation (see :func:`apply_changes`)."""
+    _check_drift(target, latest)
+    body, derived = _split_derived(target)
+    op = operation_column(latest)
+    missing = [c for c in body.columns if c not in latest.columns]
     if not missing:
-        kept = body.join(decided.select(*[q(k) for k in keys]), list(keys), "left_anti")
-        upserts = decided.where(q(op) != OP_DELETE).select(*[q(c) for c in body.columns])
+        kept = body.join(latest.select(*[q(k) for k in keys]), list(keys), "left_anti")
+        upserts = latest.where(q(op) != OP_DELETE).select(*[q(c) for c in body.columns])
         merged = kept.unionByName(upserts)
     else:
-        updated = _overlay(body, decided, keys, drop_deleted=True)
-        merged = updated.unionByName(_new_rows(body, decided.where(q(op) != OP_DELETE), keys))
+        updated = _overlay(body, latest, keys, drop_deleted=True)
+        merged = updated.unionByName(_new_rows(body, latest.where(q(op) != OP_DELETE), keys))
     return _restore_derived(merged, derived)
 
 
-def apply_newer_changes(
+def newer_changes(
     target: DataFrame,
     tombstones: DataFrame,
     changes: DataFrame,
     keys: Sequence[str],
-) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch, applying a key's change only if it is newer than what the
-    replica already reflects.
+) -> DataFrame:
+    """The newest change per key of a batch, kept only if it is newer than what
+    the replica already reflects: the key's row position, or its tombstone's.
 
-    ``tombstones`` holds ``keys`` plus the position of each deleted key. A late
-    row, or a batch delivered twice, then changes nothing. Returns the new
-    replica and the new tombstones. Only the rows of keys in the batch are
-    compared: the replica side is semi-joined with the batch's keys first.
+    ``tombstones`` holds ``keys`` plus the position of each deleted key. Only
+    the replica rows of keys in the batch are compared: the replica side is
+    semi-joined with the batch's keys first.
     """
     lsn, seq = position_columns(changes)
     op = operation_column(changes)
     key_cols = [q(k) for k in keys]
     decided = latest_per_key(changes, keys).where(q(op).isNotNull())
-    batch_keys = decided.select(*key_cols)
     known = (
         target.select(*key_cols, q(START_LSN).alias(_OLD + "lsn"), q(SEQVAL).alias(_OLD + "seq"))
         .unionByName(tombstones.select(*key_cols, q(START_LSN).alias(_OLD + "lsn"), q(SEQVAL).alias(_OLD + "seq")))
-        .join(batch_keys, list(keys), "left_semi")
+        .join(decided.select(*key_cols), list(keys), "left_semi")
     )
     known = latest_per_key_by(known, keys, _OLD + "lsn", _OLD + "seq")
     compared = decided.join(known, list(keys), "left")
     old_lsn, old_seq = F.col(_OLD + "lsn"), F.col(_OLD + "seq")
     newer = old_lsn.isNull() | (q(lsn) > old_lsn) | ((q(lsn) == old_lsn) & (q(seq) > old_seq))
-    fresh = compared.where(newer).drop(_OLD + "lsn", _OLD + "seq")
-    replica = apply_changes(target, fresh, keys)
-    tomb_cols = [*keys, START_LSN, SEQVAL]
-    new_tombstones = (
+    return compared.where(newer).drop(_OLD + "lsn", _OLD + "seq")
+
+
+def next_tombstones(tombstones: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Tombstones after applying ``fresh`` (one change per key): deleted keys with their position."""
+    op = operation_column(fresh)
+    key_cols = [q(k) for k in keys]
+    return (
         tombstones.join(fresh.select(*key_cols), list(keys), "left_anti")
-        .unionByName(fresh.where(q(op) == OP_DELETE).select(*[q(c) for c in tomb_cols]))
+        .unionByName(fresh.where(q(op) == OP_DELETE).select(*[q(c) for c in [*keys, START_LSN, SEQVAL]]))
     )
-    return replica, new_tombstones
+
+
+def apply_newer_changes(
+    target: DataFrame,
+    tombstones: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+) -> tuple[DataFrame, DataFrame]:
+    """Merge a batch, applying a key's change only if it is newer than what the
+    replica already reflects; a late row, or a batch delivered twice, then
+    changes nothing. Returns the new replica and the new tombstones.
+    """
+    fresh = newer_changes(target, tombstones, changes, keys)
+    return merge_latest(target, fresh, keys), next_tombstones(tombstones, fresh, keys)
 
 
 def latest_per_key_by(df: DataFrame, keys: Sequence[str], lsn: str, seq: str) -> DataFrame:

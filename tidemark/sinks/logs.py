@@ -54,7 +54,7 @@ class RecordLog:
 
     def append(self, table_id: str, rows: DataFrame, tag: str = "") -> str:
         path = f"{self.root}/{path_safe(table_id)}/{tag}{unique_suffix()}"
-        rows.select(*[f.name for f in self.schema.fields]).coalesce(1).write.mode("errorifexists").parquet(path)
+        rows.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(path)
         return path
 
     def append_rows(self, table_id: str, rows: list[tuple], tag: str = "") -> str:

@@ -43,10 +43,12 @@ class StagingTable:
         metrics = [F.count(F.lit(1)).alias("rows")]
         if "faults" in rows.columns:
             metrics.append(F.count(F.when(F.size("faults") > 0, 1)).alias("faulty"))
+        if "cdc_start_lsn" in rows.columns:
+            metrics.append(F.max("cdc_start_lsn").alias("max_lsn"))
         rows.observe(observed, *metrics).write.mode(mode).parquet(self.path)
         values = observed.get
         count = int(values.get("rows", 0))
-        self.observed = {k: int(v or 0) for k, v in values.items()}
+        self.observed = {k: (v if k == "max_lsn" else int(v or 0)) for k, v in values.items()}
         self.batch_rows.append(count)
         return count
 

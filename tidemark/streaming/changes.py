@@ -6,10 +6,12 @@ that export jobs add files to) and every micro-batch is merged by a
 applies whatever is new and then stops.
 
 A stream may deliver rows out of log order and may deliver a row twice, so
-each micro-batch is merged with :func:`~tidemark.operators.merge.apply_newer_changes`:
-a key's change is applied only when it is newer than the position the replica
-already holds for that key, and deleted keys keep a tombstone with their
-delete position. The final replica is then the same whatever the batch sizes
+each micro-batch is merged position-aware (see
+:func:`~tidemark.operators.merge.apply_newer_changes`): a key's change is
+applied only when it is newer than the position the replica already holds for
+that key, and deleted keys keep a tombstone with their delete position. The
+newer changes are staged once, so the replica and the tombstones are both
+derived from a written table rather than recomputed. The final replica is then the same whatever the batch sizes
 or the order of arrival.
 
 Exactly-once effect: the replica version is committed (with the micro-batch
@@ -24,14 +26,13 @@ from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.envelope import SEQVAL, START_LSN
 from tidemark.operators.changes import clean_changes, drop_before_images, drop_end_lsn
 from tidemark.operators.keys import resolve_key_columns
-from tidemark.operators.merge import apply_newer_changes
+from tidemark.operators.merge import merge_latest, newer_changes, next_tombstones
 from tidemark.plans.manifest import TableSpec
 from tidemark.plans.sync import SyncContext
 from tidemark.sinks.staging import StagingTable
@@ -80,8 +81,12 @@ class ChangeBatchWriter:
         touched = ctx.replicas.touched_dates(current, keys, changes)
         keep = [part for part in current.parts if part.date not in touched]
         target = ctx.replicas.read(spec.table_id, current, dates=touched)
-        replica, new_tombstones = apply_newer_changes(target, tombstones, changes, keys)
-        newest = changes.agg(F.max(START_LSN).alias("m")).first()["m"]
+        newest = staging.observed.get("max_lsn")
+        fresh_table = StagingTable(ctx.spark, ctx.staging_root, spec.table_id + ".newer")
+        if fresh_table.stage(newer_changes(target, tombstones, changes, keys), first=True) == 0:
+            return
+        fresh = fresh_table.read()
+        replica, new_tombstones = merge_latest(target, fresh, keys), next_tombstones(tombstones, fresh, keys)
         last_lsn = max(p for p in (current.last_lsn, newest) if p is not None)
         version = ctx.replicas.write(spec.table_id, replica, written_at=run_time, last_lsn=last_lsn,
                                      tombstones=new_tombstones, stream_batch_id=batch_id, keep=keep)
