@@ -1,4 +1,4 @@
-"""Every query with a reference SQL file returns the same rows as that SQL run by DuckDB."""
+"""Every query with a SQL file stating its result returns the same rows as that SQL run by DuckDB."""
 
 from pathlib import Path
 

@@ -1,4 +1,4 @@
-"""Reports without reference SQL, checked against exact or brute-force answers."""
+"""Reports without a SQL statement of their result, checked against exact or brute-force answers."""
 
 from datetime import datetime
 

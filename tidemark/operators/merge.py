@@ -13,8 +13,7 @@ Spark broadcasts it only when its measured size is under the broadcast
 threshold and otherwise shuffles both sides, so the replica is read once and
 never collected.
 
-Semantics follow the replicator this library replaces: the replica's own
-positions are not compared (an older batch overwrites a newer row), deletes
+Batch semantics: the replica's own positions are not compared (an older batch overwrites a newer row), deletes
 leave no tombstone, a NULL operation that wins matches nothing, and NULL keys
 never match. :func:`apply_newer_changes` is the position-aware variant for
 streams, where batches may arrive out of log order.
