@@ -11,7 +11,6 @@ import hashlib
 import re
 import uuid
 from datetime import datetime, timezone
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -40,9 +39,12 @@ class RecordLog:
 
     def read(self, table_id: str | None = None, also: tuple[str, ...] = ()) -> DataFrame:
         """Records of one table (plus the named extra folders), or of all tables."""
-        folders = [path_safe(table_id)] if table_id else ["*"]
-        patterns = [f"{self.root}/{folder}/*" for folder in folders + list(also)]
-        return reduce(DataFrame.unionByName, [self.read_pattern(p) for p in patterns])
+        if not table_id:
+            return self.read_pattern(f"{self.root}/*/*")
+        folders = [path_safe(table_id), *also]
+        # one glob over all folders: it matches whichever of them exist
+        choice = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
+        return self.read_pattern(f"{self.root}/{choice}/*")
 
     def read_pattern(self, pattern: str) -> DataFrame:
         try:
