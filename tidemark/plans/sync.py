@@ -37,7 +37,6 @@ from tidemark.plans.manifest import TableSpec
 from tidemark.sinks.logs import path_safe, unique_suffix
 from tidemark.sinks.replica import ReplicaStore, ReplicaVersion
 from tidemark.sinks.staging import StagingTable
-from tidemark.sources.scans import change_range_scan, table_bounds
 from tidemark.state.checkpoints import CheckpointLog
 
 
@@ -130,7 +129,7 @@ def initial_load(
     keys = resolve_key_columns(spec.primary_key, snapshot.columns)
     if watermark is None:
         changes = ctx.catalog.find(spec.change_table_name)
-        watermark = (table_bounds(changes)[1] if changes is not None else None) or ZERO_POSITION
+        watermark = (ctx.catalog.bounds(spec.source_table)[1] if changes is not None else None) or ZERO_POSITION
     watermark = require_position(watermark)
     checkpoint = ZERO_POSITION if replay_log else watermark
     rows = initial_replica(snapshot, keys, run_time, spec.tie_break)
@@ -163,10 +162,9 @@ def incremental_sync(
     if current is None:
         return initial_load(ctx, spec, run_time, watermark=watermark)
     keys = resolve_key_columns(spec.primary_key, current.schema.fieldNames())
-    changes = ctx.catalog.changes(spec.source_table)
     low = None
     if watermark is None:
-        low, watermark = table_bounds(changes)
+        low, watermark = ctx.catalog.bounds(spec.source_table)
         watermark = watermark or ZERO_POSITION
     hi = require_position(watermark)
     checkpoint = ctx.checkpoints.current(spec.table_id)
@@ -177,11 +175,11 @@ def incremental_sync(
         raise CheckpointAheadError(f"{spec.table_id}: checkpoint {last} is past the log's end {hi}")
     if last is None:
         if low is None:
-            low = table_bounds(changes)[0]
+            low = ctx.catalog.bounds(spec.source_table)[0]
         lo = low or hi
     else:
         lo = last
-    ranged = change_range_scan(changes, lo, hi)
+    ranged = ctx.catalog.change_range(spec.source_table, lo, hi)
     cleaned = clean_changes(ranged, run_time)
     replica_columns = [c for c in current.schema.fieldNames() if c != SYNC_DATE]
     extra = [c for c in cleaned.columns if c not in replica_columns]
@@ -213,8 +211,8 @@ def incremental_sync(
                       replica=version, quarantined_rows=quarantined, quarantine_path=quarantine_path)
 
 
-def split_positions(changes: DataFrame, lo: str, hi: str, ranges: int) -> list[str]:
-    """Upper bounds of ``ranges`` consecutive ranges covering ``[lo, hi]``.
+def split_positions(ranged: DataFrame, lo: str, hi: str, ranges: int) -> list[str]:
+    """Upper bounds of ``ranges`` consecutive ranges covering ``[lo, hi]``, given the raw changes of that range.
 
     Bounds are approximate quantiles of the positions in the range, computed
     with one distributed ``percentile_approx`` over the first seven bytes of
@@ -223,7 +221,6 @@ def split_positions(changes: DataFrame, lo: str, hi: str, ranges: int) -> list[s
     """
     if ranges <= 1:
         return [hi]
-    ranged = change_range_scan(changes, lo, hi)
     lsn = [c for c in ranged.columns if c.endswith("start_lsn")][0]
     prefix = F.conv(F.hex(F.substring(F.col(lsn), 1, 7)), 16, 10).cast("long")
     fractions = [i / ranges for i in range(1, ranges)]
@@ -255,14 +252,17 @@ def catch_up_sync(
     """
     if ctx.replicas.current(spec.table_id) is None:
         raise LookupError(f"{spec.table_id} has no replica to catch up")
-    changes = ctx.catalog.changes(spec.source_table)
-    low, high = table_bounds(changes)
+    low, high = ctx.catalog.bounds(spec.source_table)
     if high is None:
         return [incremental_sync(ctx, spec, run_time, watermark=ZERO_POSITION)]
     checkpoint = ctx.checkpoints.current(spec.table_id)
     start = checkpoint.last_lsn if checkpoint and checkpoint.last_lsn else low
     if bounds is None:
-        bounds = split_positions(changes, start, high, ranges) if start < high else [high]
+        if start < high:
+            ranged = ctx.catalog.change_range(spec.source_table, start, high)
+            bounds = split_positions(ranged, start, high, ranges)
+        else:
+            bounds = [high]
     results = []
     for bound in sorted(require_position(b) for b in bounds):
         current = ctx.checkpoints.current(spec.table_id)

@@ -28,6 +28,16 @@ def change_table_name(source_table: str) -> str:
     return source_table.replace(".", "_") + "_ct"
 
 
+def capture_instance(source_table: str) -> str:
+    """``dbo.receipts`` -> ``dbo_receipts``, checked to be a plain identifier before it goes into SQL."""
+    import re
+
+    instance = source_table.replace(".", "_")
+    if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", instance):
+        raise ValueError(f"not a plain capture instance name: {instance!r}")
+    return instance
+
+
 @dataclass
 class FileCatalog:
     """Tables stored as ``<root>/<name><suffix>`` in one Spark file format."""
@@ -64,6 +74,18 @@ class FileCatalog:
     def stream_path(self, source_table: str) -> str:
         return self.path(change_table_name(source_table))
 
+    def bounds(self, source_table: str) -> tuple[str | None, str | None]:
+        """Oldest and newest well-formed start positions of the table's change table."""
+        from tidemark.sources.scans import table_bounds
+
+        return table_bounds(self.changes(source_table))
+
+    def change_range(self, source_table: str, lo: str, hi: str) -> DataFrame:
+        """Changes with ``lo <= start position <= hi``, before-images left out."""
+        from tidemark.sources.scans import change_range_scan
+
+        return change_range_scan(self.changes(source_table), lo, hi)
+
 
 @dataclass
 class JdbcCatalog:
@@ -120,6 +142,24 @@ class JdbcCatalog:
     def changes(self, source_table: str) -> DataFrame:
         return self.read("cdc." + change_table_name(source_table))
 
+    def bounds(self, source_table: str) -> tuple[str | None, str | None]:
+        """The capture instance's oldest available position and the database's newest one."""
+        instance = capture_instance(source_table)
+        query = (
+            f"SELECT CONVERT(VARCHAR(22), sys.fn_cdc_get_min_lsn('{instance}'), 2) AS lo, "
+            f"CONVERT(VARCHAR(22), sys.fn_cdc_get_max_lsn(), 2) AS hi"
+        )
+        row = self._reader().option("query", query).load().first()
+        if row is None:
+            return None, None
+        return (row["lo"].lower() if row["lo"] else None), (row["hi"].lower() if row["hi"] else None)
+
+    def change_range(self, source_table: str, lo: str, hi: str) -> DataFrame:
+        """Changes read from the database's change function, bounds inlined after validation."""
+        from tidemark.sources.scans import jdbc_change_range
+
+        return jdbc_change_range(self, source_table, lo, hi)
+
 
 def quote_ident(name: str) -> str:
     """An identifier quoted for ANSI SQL, with embedded quotes doubled."""

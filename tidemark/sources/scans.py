@@ -70,14 +70,10 @@ def change_function_query(source_table: str, lo: str, hi: str) -> str:
     instance name must be a plain identifier, since it is part of the
     function's name.
     """
-    import re
-
-    from tidemark.sources.catalog import change_table_name
+    from tidemark.sources.catalog import capture_instance
 
     lo_hex, hi_hex = require_position(lo), require_position(hi)
-    instance = change_table_name(source_table)[: -len("_ct")]
-    if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", instance):
-        raise ValueError(f"not a plain capture instance name: {instance!r}")
+    instance = capture_instance(source_table)
     return (
         f"SELECT * FROM cdc.fn_cdc_get_all_changes_{instance}"
         f"(CONVERT(BINARY(10), '0x{lo_hex}', 1), CONVERT(BINARY(10), '0x{hi_hex}', 1), N'all')"
