@@ -194,7 +194,7 @@ class ReplicaStore:
         table_dir = f"{self.root}/replicas/{path_safe(table_id)}"
         data_path = previous.data_path if previous else f"{table_dir}/data"
         write_id = f"v{version}-{unique_suffix()}"
-        observed = Observation("replica_rows")
+        observed = Observation(f"replica_rows_{write_id}")
         (
             rows.withColumn(WRITE_COLUMN, F.lit(write_id))
             .observe(observed, F.count(F.lit(1)).alias("rows"), F.collect_set(SYNC_DATE).alias("dates"))

@@ -39,7 +39,7 @@ class StagingTable:
         else:
             mode = "append"
             rows = rows.select(*self.schema.fieldNames())
-        observed = Observation("staged_rows")
+        observed = Observation("staged_rows_" + self.path.rsplit("/", 1)[-1] + f"_{len(self.batch_rows)}")
         metrics = [F.count(F.lit(1)).alias("rows")]
         if "faults" in rows.columns:
             metrics.append(F.count(F.when(F.size("faults") > 0, 1)).alias("faulty"))
