@@ -282,3 +282,17 @@ def test_sync_rewrites_only_touched_date_partitions(spark, tmp_path):
                ctx.replicas.read("c1.ds.items").groupBy("sync_date").agg({"*": "count"}).withColumnRenamed(
                    "count(1)", "n").collect()}
     assert by_date == {T0.date().isoformat(): 2, T2.date().isoformat(): 2}
+
+
+def test_checkpoint_behind_a_retention_bound_fails(spark, tables, tmp_path):
+    from tidemark.plans.sync import CheckpointBehindRetentionError
+
+    retained = FileCatalog(spark, tables.root, retention_bounded=True)
+    ctx = SyncContext.under(spark, retained, str(tmp_path / "behind"))
+    initial_load(ctx, spec(), T0, watermark=format(50, "020x"))
+    with pytest.raises(CheckpointBehindRetentionError):
+        incremental_sync(ctx, spec(), T1)
+    replayed = SyncContext.under(spark, retained, str(tmp_path / "replayed"))
+    assert initial_load(replayed, spec(), T0, replay_log=True).to_lsn == format(100, "020x")
+    incremental_sync(replayed, spec(), T1)
+    assert live(replayed) == {1: "a1", 3: "c2", 4: "d"}

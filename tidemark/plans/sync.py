@@ -44,6 +44,10 @@ class CheckpointAheadError(RuntimeError):
     """A checkpoint names a position past the end of the change log."""
 
 
+class CheckpointBehindRetentionError(RuntimeError):
+    """A checkpoint is older than the oldest change the source still keeps, so changes were lost."""
+
+
 @dataclass
 class SyncContext:
     """Where a job reads from and writes to."""
@@ -121,9 +125,10 @@ def initial_load(
 
     ``watermark`` is the position to checkpoint; by default the newest position
     of the table's change table (position zero if it has none), read before the
-    snapshot. With ``replay_log`` the checkpoint is position zero instead, so
-    the next incremental run replays the whole retained log over the snapshot:
-    use it when the snapshot is not known to match a log position.
+    snapshot. With ``replay_log`` the checkpoint is position zero instead (the
+    oldest retained position for a source that discards old changes), so the
+    next incremental run replays the whole retained log over the snapshot: use
+    it when the snapshot is not known to match a log position.
     """
     snapshot = ctx.catalog.snapshot(spec.source_table)
     keys = resolve_key_columns(spec.primary_key, snapshot.columns)
@@ -131,7 +136,10 @@ def initial_load(
         changes = ctx.catalog.find(spec.change_table_name)
         watermark = (ctx.catalog.bounds(spec.source_table)[1] if changes is not None else None) or ZERO_POSITION
     watermark = require_position(watermark)
-    checkpoint = ZERO_POSITION if replay_log else watermark
+    checkpoint = watermark
+    if replay_log:
+        oldest = ctx.catalog.bounds(spec.source_table)[0] if getattr(ctx.catalog, "retention_bounded", False) else None
+        checkpoint = oldest or ZERO_POSITION
     rows = initial_replica(snapshot, keys, run_time, spec.tie_break)
     version = ctx.replicas.write(spec.table_id, rows, written_at=run_time, last_lsn=checkpoint)
     ctx.checkpoints.commit(spec.table_id, checkpoint, run_time, data_path=version.data_path)
@@ -173,6 +181,11 @@ def incremental_sync(
         return SyncResult(spec.table_id, "none", rows=current.rows, from_lsn=last, to_lsn=hi, replica=current)
     if last is not None and last > hi:
         raise CheckpointAheadError(f"{spec.table_id}: checkpoint {last} is past the log's end {hi}")
+    if last is not None and getattr(ctx.catalog, "retention_bounded", False):
+        oldest = low if low is not None else ctx.catalog.bounds(spec.source_table)[0]
+        if oldest is not None and last < oldest:
+            raise CheckpointBehindRetentionError(
+                f"{spec.table_id}: checkpoint {last} is older than the oldest retained change {oldest}")
     if last is None:
         if low is None:
             low = ctx.catalog.bounds(spec.source_table)[0]

@@ -47,6 +47,8 @@ class FileCatalog:
     fmt: str = "parquet"
     suffix: str = ".parquet"
     options: dict[str, str] = field(default_factory=dict)
+    # An exported file's oldest row is not a retention bound: older changes were simply not exported.
+    retention_bounded: bool = False
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}{self.suffix}"
@@ -103,6 +105,8 @@ class JdbcCatalog:
     fetch_size: int = 10_000
     num_partitions: int = 8
     partition_columns: dict[str, str] = field(default_factory=dict)
+    # The database discards changes older than its oldest available position.
+    retention_bounded: bool = True
 
     def _reader(self):
         return self.spark.read.format("jdbc").options(**self.options).option("fetchsize", str(self.fetch_size))
