@@ -40,7 +40,12 @@ def capture_instance(source_table: str) -> str:
 
 @dataclass
 class FileCatalog:
-    """Tables stored as ``<root>/<name><suffix>`` in one Spark file format."""
+    """Tables stored as ``<root>/<name><suffix>`` in one Spark file format.
+
+    A table's files are listed once per catalog object: the bounds, the
+    change range and the merge of one run all read the same listing. Use a
+    new catalog for each run so that files added since are seen.
+    """
 
     spark: SparkSession
     root: str
@@ -49,13 +54,18 @@ class FileCatalog:
     options: dict[str, str] = field(default_factory=dict)
     # An exported file's oldest row is not a retention bound: older changes were simply not exported.
     retention_bounded: bool = False
+    _frames: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}{self.suffix}"
 
     def read(self, name: str) -> DataFrame:
+        if name in self._frames:
+            return self._frames[name]
         try:
-            return self.spark.read.format(self.fmt).options(**self.options).load(self.path(name))
+            frame = self.spark.read.format(self.fmt).options(**self.options).load(self.path(name))
+            self._frames[name] = frame
+            return frame
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
                 raise TableNotFoundError(name) from None
