@@ -22,7 +22,7 @@ RAW = T.StructType(
 
 
 def change(id_, v, lsn, op):
-    return (id_, v, bytearray(lsn.to_bytes(10, "big")), bytearray(1), op, bytearray(b"\x01"))
+    return (id_, v, bytearray(lsn.to_bytes(10, "big")), bytearray(10), op, bytearray(b"\x01"))
 
 
 FILES = [

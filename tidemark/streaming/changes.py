@@ -26,6 +26,7 @@ from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,8 +34,10 @@ from tidemark.functions.envelope import SEQVAL, START_LSN
 from tidemark.operators.changes import clean_changes, drop_before_images, drop_end_lsn
 from tidemark.operators.keys import resolve_key_columns
 from tidemark.operators.merge import merge_latest, newer_changes, next_tombstones
+from tidemark.operators.profiling import FAULTS, fault_names
 from tidemark.plans.manifest import TableSpec
 from tidemark.plans.sync import SyncContext
+from tidemark.sinks.logs import path_safe, unique_suffix
 from tidemark.sinks.staging import StagingTable
 
 
@@ -50,10 +53,12 @@ class ChangeBatchWriter:
         ctx: SyncContext,
         spec: TableSpec,
         run_time: datetime | Callable[[], datetime] = utc_now,
+        validate: bool = True,
     ):
         self.ctx = ctx
         self.spec = spec
         self.run_time = run_time
+        self.validate = validate
 
     def _time(self) -> datetime:
         return self.run_time() if callable(self.run_time) else self.run_time
@@ -67,11 +72,18 @@ class ChangeBatchWriter:
             return
         keys = resolve_key_columns(spec.primary_key, current.schema.fieldNames())
         run_time = self._time()
-        cleaned = clean_changes(drop_end_lsn(drop_before_images(batch)), run_time)
+        raw = drop_end_lsn(drop_before_images(batch))
+        if self.validate:
+            raw = raw.withColumn(FAULTS, fault_names(raw, keys))
         staging = StagingTable(ctx.spark, ctx.staging_root, spec.table_id)
-        if staging.stage(cleaned, first=True) == 0:
+        if staging.stage(clean_changes(raw, run_time), first=True) == 0:
             return
         changes = staging.read()
+        if self.validate:
+            if staging.observed.get("faulty", 0):
+                quarantine = f"{ctx.staging_root}/_quarantine/{path_safe(spec.table_id)}/batch-{batch_id}-{unique_suffix()}"
+                changes.where(F.size(FAULTS) > 0).write.mode("errorifexists").parquet(quarantine)
+            changes = changes.where(F.size(FAULTS) == 0).drop(FAULTS)
         key_types = {f.name: f.dataType for f in current.schema.fields}
         tomb_schema = T.StructType(
             [T.StructField(k, key_types[k]) for k in keys]
