@@ -58,6 +58,21 @@ def text_column(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.
     return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
+def list_column(values: pa.Array, counts: np.ndarray) -> pa.Array:
+    """A column of lists from all their values in order and the size of each list."""
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), values)
+
+
+def runs(marked: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, start and end within the row of every maximal run of marked units; runs end with their row."""
+    edge = np.zeros(len(marked) + 1, bool)
+    edge[offsets] = True
+    begin = np.flatnonzero(marked & (~np.append(False, marked)[: len(marked)] | edge[:-1]))
+    end = np.flatnonzero(marked & (~np.append(marked[1:], False)[: len(marked)] | edge[1:])) + 1
+    row = np.searchsorted(offsets, begin, "right") - 1
+    return row, begin - offsets[row], end - offsets[row]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spreads every input bit over the 64 bits of a hash."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -97,23 +112,59 @@ def word_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(sums * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
-def _over_windows(x: np.ndarray, length: int, combine) -> np.ndarray:
-    """``combine`` over every ``length`` consecutive values, by doubling; windows may overlap themselves."""
-    width = 1
-    while width < length:
-        step = min(width, length - width)
-        x = combine(x[: max(len(x) - step, 0)], x[step:])
-        width += step
-    return x
+class Sequence:
+    """Codes of consecutive units; the hash of any stretch of them takes a few operations."""
+
+    def __init__(self, codes: np.ndarray):
+        power, self.inverse = _power(len(codes) + 1)
+        self.sums = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(codes * power[: len(codes)], out=self.sums[1:])
 
+    def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.sums[end] - self.sums[start]) * self.inverse[start])
 
-def gram_codes(codes: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of every ``length`` consecutive codes."""
-    return _over_windows(codes, length, lambda a, b: mix(a * np.uint64(_BASE) + b))
+    def least_grams(self, gram: int, length: int, position_bits: int, block: int = 1 << 15) -> np.ndarray:
+        """For every ``length`` consecutive units the least hash of ``gram`` units among them, its low bits replaced by the position."""
+        size = len(self.sums) - length
+        least, low = np.zeros(max(size, 0), np.uint64), np.uint64((1 << position_bits) - 1)
+        for first in range(0, size, block):  # a block stays in the processor's cache
+            sums = self.sums[first : first + block + length]
+            marked = mix((sums[gram:] - sums[:-gram]) * self.inverse[first : first + len(sums) - gram])
+            marked = (marked & ~low) | np.arange(first, first + len(marked), dtype=np.uint64)
+            width = 1
+            while width < length - gram + 1:
+                step = min(width, length - gram + 1 - width)
+                marked = np.minimum(marked[:-step], marked[step:])
+                width += step
+            least[first : first + block] = marked[: size - first]
+        return least
 
 
-def sliding_minimum(x: np.ndarray, length: int) -> np.ndarray:
-    return _over_windows(x, length, np.minimum)
+def ordered(ranks: np.ndarray, width: int, length: int) -> np.ndarray:
+    """Keys that order all positions by their next ``length`` units, from ranks by the next ``width``.
+
+    Positions with fewer than ``length`` units after them are left out.
+    """
+    while width < length:
+        bits = max(1, int(ranks.max()).bit_length()) if len(ranks) else 1
+        total = min(length, width * (63 // bits))
+        size = max(len(ranks) - (total - width), 0)
+        keys = np.zeros(size, np.int64)
+        for step in range(0, total, width):
+            step = min(step, total - width)
+            keys = (keys << bits) | ranks[step : step + size]
+        if total == length:
+            return keys
+        ranks, width = dense(keys), total
+    return ranks
+
+
+def dense(keys: np.ndarray) -> np.ndarray:
+    """Ranks of the keys; equal keys share one."""
+    order = np.argsort(keys)
+    ranks = np.empty(len(keys), np.int64)
+    ranks[order] = np.cumsum(np.diff(keys[order], prepend=keys[order[:1]]) != 0)
+    return ranks
 
 
 def window_starts(offsets: np.ndarray, length: int) -> np.ndarray:

@@ -30,10 +30,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tidemark.llm.arrays import gram_codes, mix, ranges, sliding_minimum, text_bytes, text_column, window_starts
+from tidemark.llm.arrays import Sequence, mix, ranges, text_bytes, text_column
 
-_POSITION_BITS = np.uint64(28)
-_POSITIONS = np.uint64((1 << 28) - 1)
+_POSITION_BITS = 28
 #: Different surroundings in all slices together from which an anchor counts as common.
 COMMON = 4096
 
@@ -95,41 +94,29 @@ def _in_order(table: pa.Table, name: str) -> pa.Table:
     return table.take(pa.array(np.argsort(_ids(table, name), kind="stable")))
 
 
-def _anchors(codes: np.ndarray, offsets: np.ndarray, units: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start of each window, with the position and the hash of its anchor."""
-    starts = window_starts(offsets, units.length)
-    if not len(starts):
-        return starts, starts, np.zeros(0, np.uint64)
-    grams = gram_codes(codes, units.gram)
-    marked = (grams & ~_POSITIONS) | np.arange(len(grams), dtype=np.uint64)
-    least = sliding_minimum(marked, units.length - units.gram + 1)[starts]
-    at = (least & _POSITIONS).astype(np.int64)
-    return starts, at, grams[at]
-
-
-def _stretches(starts: np.ndarray, at: np.ndarray, key: np.ndarray) -> np.ndarray:
-    """Indices at which a new stretch begins: consecutive windows with one anchor, in one place."""
-    new = np.ones(len(starts), bool)
-    new[1:] = (np.diff(starts) != 1) | (np.diff(at) != 0) | (key[1:] != key[:-1])
-    return np.flatnonzero(new)
-
-
-def _stretch_hashes(codes, starts, key, begin, count, units: Units) -> np.ndarray:
-    whole = gram_codes(codes, units.length)
-    first = starts[begin]
-    return mix(mix(whole[first] + key[begin]) ^ (whole[first + count - 1] + count.astype(np.uint64)))
+def _stretches(text: Sequence, offsets: np.ndarray, units: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First window and number of windows of every stretch with one anchor in one place, and the anchor's hash."""
+    least = text.least_grams(units.gram, units.length, _POSITION_BITS)
+    beyond = offsets[1:] - units.length + 1
+    edges = np.concatenate([np.flatnonzero(least[1:] != least[:-1]) + 1, offsets[:-1], beyond[beyond > offsets[:-1]], [len(least)]])
+    edges = np.unique(edges[edges <= len(least)])
+    start, count = edges[:-1], np.diff(edges)
+    row = np.searchsorted(offsets, start, "right") - 1
+    inside = start < beyond[np.minimum(row, len(beyond) - 1)]
+    start, count = start[inside], count[inside]
+    at = (least[start] & np.uint64((1 << _POSITION_BITS) - 1)).astype(np.int64)
+    return start, count, text.hashes(at, at + units.gram)
 
 
 def _report_anchors(units: Units, text: str, shards: int):
     def report(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         data, offsets = text_bytes(table[text])
         codes, offsets, _, _ = units.split(data, offsets)
-        starts, at, anchor = _anchors(codes, offsets, units)
-        if not len(starts):
+        sequence = Sequence(codes)
+        start, count, anchor = _stretches(sequence, offsets, units)
+        if not len(start):
             return _empty(_ANCHORS)
-        begin = _stretches(starts, at, anchor)
-        count = np.diff(np.append(begin, len(starts)))
-        pairs = np.stack([anchor[begin], _stretch_hashes(codes, starts, anchor, begin, count, units)], 1)
+        pairs = np.stack([anchor, sequence.hashes(start, start + count + units.length - 1)], 1)
         pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
         fresh = np.ones(len(pairs), bool)
         fresh[1:] = (pairs[1:] != pairs[:-1]).any(1)
@@ -179,26 +166,23 @@ def _answer_anchors(table: pa.Table) -> pa.Table:
     return _rows(_ANSWERS, rows) if rows else _empty(_ANSWERS)
 
 
-def _contested(codes, offsets, answers: pa.Table, units: Units):
-    """The stretches of a slice whose anchors occur again: window starts, indices at which stretches begin, their sizes, keys and hashes."""
-    starts, at, key = _anchors(codes, offsets, units)
+def _contested(codes: np.ndarray, offsets: np.ndarray, answers: pa.Table, units: Units):
+    """The stretches whose anchors occur again: first window, number of windows, key that picks the shard, hash of all units."""
     known = answers.filter(pa.compute.equal(answers["kind"], 0))
     again, common = _flat(known, "a").view(np.uint64), _flat(known, "b")
-    if not len(again) or not len(starts):
+    if not len(again):
         return None
+    sequence = Sequence(codes)
+    start, count, key = _stretches(sequence, offsets, units)
     order = np.argsort(again)
     again, common = again[order], common[order].astype(bool)
     place = np.minimum(np.searchsorted(again, key), len(again) - 1)
     kept = again[place] == key
-    starts, at, key, common = starts[kept], at[kept], key[kept], common[place[kept]]
-    if not len(starts):
-        return None
-    if common.any():
-        key = np.where(common, gram_codes(codes, units.length)[starts], key)
-        at = np.where(common, -starts, at)
-    begin = _stretches(starts, at, key)
-    count = np.diff(np.append(begin, len(starts)))
-    return starts, begin, count, key[begin], _stretch_hashes(codes, starts, key, begin, count, units)
+    start, count, key, common = start[kept], count[kept], key[kept], common[place[kept]]
+    single = ranges(start[common], count[common])
+    start, count = np.append(start[~common], single), np.append(count[~common], np.ones(len(single), np.int64))
+    hashes = sequence.hashes(start, start + count + units.length - 1)
+    return start, count, np.append(key[~common], hashes[len(hashes) - len(single) :]), hashes
 
 
 def _send_stretches(units: Units, name: str, text: str, shards: int):
@@ -211,9 +195,11 @@ def _send_stretches(units: Units, name: str, text: str, shards: int):
         found = _contested(codes, offsets, answers, units)
         if found is None:
             return _empty(_STRETCHES)
-        starts, begin, count, keys, hashes = found
+        start, count, keys, hashes = found
+        by_place = np.argsort(start, kind="stable")
+        start, count, keys, hashes = start[by_place], count[by_place], keys[by_place], hashes[by_place]
         _, one, copies = np.unique(hashes, return_index=True, return_counts=True)
-        first, count = starts[begin[one]], count[one]
+        first, count = start[one], count[one]
         row = np.searchsorted(offsets, first, "right") - 1
         from_byte, to_byte = low[first], high[first + count + units.length - 2]
         out = []
@@ -237,17 +223,23 @@ def _answer_stretches(units: Units):
         ids, at, stretch = _flat(table, "id"), _flat(table, "at"), _flat(table, "stretch")
         owner = np.repeat(table["slice"].to_numpy(), table["id"].combine_chunks().value_lengths().to_numpy())
         data, _ = text_bytes(table["text"])
-        # in the order of ids and places, an earlier position in the shard is an earlier copy
+        # in the order of ids and places, an earlier position in the shard is an earlier copy; equal stretches go in once
         order = np.lexsort((at, ids))
+        _, one, which, copies = np.unique(stretch[order], return_index=True, return_inverse=True, return_counts=True)
+        rank = np.argsort(np.argsort(one))
+        which, copies = rank[which], copies[np.argsort(rank)]
+        asked, by_which = owner[order], np.argsort(which, kind="stable")
+        order = order[np.sort(one)]
+        again = np.bincount(which, several[np.lexsort((at, ids))]) + (copies > 1) > 0
         data = data[ranges((np.cumsum(sizes) - sizes)[order], sizes[order])]
-        several, ids, at, stretch, owner = (x[order] for x in (several, ids, at, stretch, owner))
+        ids, at, stretch = ids[order], at[order], stretch[order]
         codes, offsets, _, _ = units.split(data, np.append(0, np.cumsum(sizes[order])))
-        starts, first, copies = units.index(data, codes, offsets, units.length)
+        starts, first, equal = units.index(data, codes, offsets, units.length)
         row = np.searchsorted(offsets, starts, "right") - 1
         copied = np.zeros(len(codes) + 1, bool)
-        copied[first[several[row] > 0]] = True
-        again = (copies > 1) | copied[first]
-        starts, first, row = starts[again], first[again], row[again]
+        copied[first[again[row]]] = True
+        known = (equal > 1) | copied[first]
+        starts, first, row = starts[known], first[known], row[known]
         if not len(starts):
             return _empty(_ANSWERS)
         # consecutive windows whose first copies are consecutive too make one entry
@@ -259,9 +251,15 @@ def _answer_stretches(units: Units):
         count = np.diff(np.append(begin, len(starts)))
         row, origin, starts, first = row[begin], origin[begin], starts[begin], first[begin]
         columns = {"a": stretch[row], "b": starts - offsets[row], "c": count, "d": ids[origin], "e": at[origin] + first - offsets[origin]}
-        by_slice = np.argsort(owner[row], kind="stable")
-        found, cuts = np.unique(owner[row][by_slice], return_index=True)
-        return _rows(_ANSWERS, [{"slice": int(s), "kind": 1, **{k: _column(v[part]) for k, v in columns.items()}} for s, part in zip(found, np.split(by_slice, cuts[1:]), strict=True)])
+        # to every slice that sent the stretch
+        sent = np.bincount(which)
+        entry = np.repeat(np.arange(len(row)), sent[row])
+        to = asked[by_which][ranges((np.cumsum(sent) - sent)[row], sent[row])]
+        by_slice = np.argsort(to, kind="stable")
+        found, cuts = np.unique(to[by_slice], return_index=True)
+        by_slice = entry[by_slice]
+        by_slice_parts = np.split(by_slice, cuts[1:])
+        return _rows(_ANSWERS, [{"slice": int(s), "kind": 1, **{k: _column(v[part]) for k, v in columns.items()}} for s, part in zip(found, by_slice_parts, strict=True)])
 
     return answer
 
@@ -272,13 +270,13 @@ def _found(codes, offsets, answers: pa.Table, units: Units) -> Repeats:
     known = answers.filter(pa.compute.equal(answers["kind"], 1))
     if contested is None or not known.num_rows:
         return Repeats(none, none, none, none, none)
-    starts, begin, _, _, hashes = contested
+    begin, _, _, hashes = contested
     stretch, at, count, first_id, first_start = (_flat(known, c) for c in "abcde")
     order = np.argsort(hashes.view(np.int64), kind="stable")
     hashes, begin = hashes.view(np.int64)[order], begin[order]
     low, high = np.searchsorted(hashes, stretch, "left"), np.searchsorted(hashes, stretch, "right")
     entry = np.repeat(np.arange(len(stretch)), high - low)
-    start = starts[begin[ranges(low, high - low)]] + at[entry]
+    start = begin[ranges(low, high - low)] + at[entry]
     row = np.searchsorted(offsets, start, "right") - 1
     return Repeats(row, start - offsets[row], count[entry], first_id[entry], first_start[entry])
 

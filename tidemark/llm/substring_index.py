@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tidemark.llm.arrays import covered, ranges, separators, text_column, window_starts, word_codes, words
+from tidemark.llm.arrays import covered, ordered, ranges, separators, text_column, window_starts, word_codes, words
 from tidemark.llm.repeats import Repeats, Units, map_repeats
 
 WHITE_SPACE = separators((0x20, 0x20), (0x09, 0x0D))
@@ -25,18 +25,8 @@ class FMIndex:
     """Counts and locates sequences of up to ``depth`` symbols; symbols are whole numbers from 0."""
 
     def __init__(self, symbols: np.ndarray, depth: int):
-        size = len(symbols)
-        ranks, width = symbols, 1
-        while width < depth:
-            step = min(width, depth - width)
-            after = np.zeros(size, np.int64)
-            after[: size - step] = ranks[step:] + 1
-            keys = (ranks << 32) | after
-            order = np.argsort(keys)
-            ranks = np.empty(size, np.int64)
-            ranks[order] = np.cumsum(np.diff(keys[order], prepend=keys[order[:1]]) != 0)
-            width += step
-        self.suffixes = np.argsort(ranks, kind="stable")
+        padded = np.append(symbols, np.zeros(depth - 1, np.int64))
+        self.suffixes = np.argsort(ordered(padded, 1, depth), kind="stable")
         self.before = np.append(0, np.cumsum(np.bincount(symbols)))
         self._build(symbols[self.suffixes - 1])
 
@@ -51,26 +41,33 @@ class FMIndex:
             ones = np.append(0, np.cumsum(np.bitwise_count(packed), dtype=np.int64))
             self.levels.append((shift, packed, ones, len(bits) - int(ones[-1])))
             last = np.concatenate([last[bits == 0], last[bits == 1]])
+        symbols = np.arange(len(self.before) - 1)
+        self.origin = self._rank(symbols, np.zeros(len(symbols), np.int64))
 
-    def _step(self, symbol: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ranges of the suffixes that begin with the symbol and go on as those in [low, high) begin."""
-        ends, start = np.concatenate([low, high]), np.zeros(len(low), np.int64)
-        ends = np.concatenate([ends, start])
+    def _rank(self, symbol: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Places in the sorted transform; less the same for place 0, how often each symbol stands before each end."""
         for shift, packed, ones, zeros in self.levels:
             block = ends >> 6
             rest = (np.uint64(1) << (ends & 63).astype(np.uint64)) - np.uint64(1)
             one = ones[block] + np.bitwise_count(packed[block] & rest)
-            set_ = np.tile(((symbol >> shift) & 1).astype(bool), 3)
-            ends = np.where(set_, zeros + one, ends - one)
-        low, high, start = np.split(ends, 3)
-        return self.before[symbol] + low - start, self.before[symbol] + high - start
+            ends = np.where((symbol >> shift) & 1, zeros + one, ends - one)
+        return ends
 
     def search(self, symbols: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Backward search for ``symbols[start : start + length]``, for all starts at once: ranges in ``suffixes``."""
+        """Ranges in ``suffixes`` that begin like ``symbols[start : start + length]``, by backward search for all starts at once.
+
+        A search ends early when one suffix is left, which for a sequence of the
+        indexed text is the sequence itself; its range is then that of its tail.
+        """
         symbol = symbols[starts + length - 1]
         low, high = self.before[symbol], self.before[symbol + 1]
+        live = np.flatnonzero(high - low > 1)
         for i in range(length - 2, -1, -1):
-            low, high = self._step(symbols[starts + i], low, high)
+            symbol = symbols[starts[live] + i]
+            ends = self._rank(np.tile(symbol, 2), np.concatenate([low[live], high[live]]))
+            base = self.before[symbol] - self.origin[symbol]
+            low[live], high[live] = base + ends[: len(live)], base + ends[len(live) :]
+            live = live[high[live] - low[live] > 1]
         return low, high
 
 
@@ -85,14 +82,15 @@ def matching_windows(data: np.ndarray, codes: np.ndarray, offsets: np.ndarray, l
     symbols[place] = np.unique(codes, return_inverse=True)[1] + 1
     index = FMIndex(symbols, length)
     low, high = index.search(symbols, place[starts], length)
-    found, which = np.unique(low, return_inverse=True)
-    end = np.zeros(len(found), np.int64)
-    end[which] = high
-    at = np.append(index.suffixes, 0)
-    first = np.minimum.reduceat(at, np.stack([found, end], 1).ravel())[::2]
-    text_place = np.zeros(len(symbols), np.int64)
-    text_place[place] = np.arange(len(codes))
-    return starts, text_place[first][which], high - low
+    first, copied = starts.copy(), np.flatnonzero(high - low > 1)
+    if len(copied):
+        found, one, which = np.unique(low[copied], return_index=True, return_inverse=True)
+        at = np.append(index.suffixes, 0)
+        least = np.minimum.reduceat(at, np.stack([found, high[copied][one]], 1).ravel())[::2]
+        text_place = np.zeros(len(symbols), np.int64)
+        text_place[place] = np.arange(len(codes))
+        first[copied] = text_place[least][which]
+    return starts, first, high - low
 
 
 def word_units(length: int) -> Units:

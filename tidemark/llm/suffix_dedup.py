@@ -14,35 +14,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.arrays import BYTE_CODES, covered, text_column, window_starts
+from tidemark.llm.arrays import BYTE_CODES, covered, list_column, runs, text_column, window_starts
 from tidemark.llm.repeats import Repeats, Units, map_repeats
 
 
-def _dense(keys: np.ndarray) -> np.ndarray:
-    """Ranks of the keys; equal keys share one."""
-    order = np.argsort(keys)
-    ranks = np.empty(len(keys), np.int64)
-    ranks[order] = np.cumsum(np.diff(keys[order], prepend=keys[order[:1]]) != 0)
-    return ranks
-
-
 def suffix_array(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The given suffixes in the order of their first ``length`` bytes, equal ones by position, and whether each equals its predecessor."""
-    if length <= 8:
-        width, keys = length, np.zeros(max(len(data) - length + 1, 0), np.uint64)
-    else:
-        width, keys = 8, np.zeros(max(len(data) - 7, 0), np.uint64)
-    for i in range(width):
-        keys = (keys << np.uint64(8)) | data[i : i + len(keys)]
-    while width < length:
-        ranks, step = _dense(keys), min(width, length - width)
-        keys = (ranks[:-step] << 32) | ranks[step:]
-        width += step
-    keys = keys[starts]
-    order = np.argsort(keys, kind="stable")
-    equal = np.zeros(len(order), bool)
-    equal[1:] = keys[order[1:]] == keys[order[:-1]]
-    return starts[order], equal
+    """The given suffixes in the order of their first ``length`` bytes, equal ones by position, and whether each equals its predecessor.
+
+    Sorts by a few bytes at a time, and goes on only with suffixes that still
+    tie; ``group`` is the place of the first suffix that a suffix ties with.
+    """
+    padded = np.append(data, np.zeros(8, np.uint8))
+    four = np.zeros(len(data), np.int64)
+    for i in range(4):
+        four = (four << 8) | padded[i : i + len(data)]
+    suffixes, tied = starts.copy(), np.arange(len(starts))
+    group = np.zeros(len(starts), np.int64)
+    for depth in [*range(0, length - 4, 4), max(length - 4, 0), None]:
+        ties = suffixes[tied]
+        if depth is None:
+            keys = (group[tied] << 32) | ties
+        elif length < 4:
+            keys = four[ties] >> 8 * (4 - length)
+        else:
+            keys = (group[tied] << 32) | four[ties + depth]
+        order = np.argsort(keys)
+        suffixes[tied], keys = ties[order], keys[order]
+        if depth is not None:
+            new = np.append(True, keys[1:] != keys[:-1])
+            group[tied] = np.maximum.accumulate(np.where(new, tied, 0))
+            alone = new & np.append(new[1:], True)
+            tied = tied[~alone]
+        if not len(tied):
+            break
+    return suffixes, group != np.arange(len(starts))
 
 
 def previous_factors(data: np.ndarray, codes: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -90,20 +95,14 @@ def remove_repeated_bytes(documents: DataFrame, id_column: str = "doc_id", text_
         later = (found.first_id < ids[found.row]) | ((found.first_id == ids[found.row]) & (found.first_start < found.start))
         chosen = later if keep_first else np.ones(len(start), bool)
         gone = covered(start[chosen], (start + found.count + length - 1)[chosen], len(data))
-        edge = np.zeros(len(data) + 1, bool)
-        edge[rows] = True
-        before = np.append(False, gone)[: len(data)]
-        begin = np.flatnonzero(gone & (~before | edge[:-1]))
-        end = np.flatnonzero(gone & (~np.append(gone[1:], False) | edge[1:])) + 1
-        row = np.searchsorted(rows, begin, "right") - 1
+        row, begin, end = runs(gone, rows)
         kept = np.append(0, np.cumsum(~gone))[rows]
-        cuts = pa.StructArray.from_arrays([pa.array(begin - rows[row]), pa.array(end - rows[row])], ["start", "end"])
-        firsts = np.searchsorted(begin, rows)
+        cuts = pa.StructArray.from_arrays([pa.array(begin), pa.array(end)], ["start", "end"])
         return pa.table({
             id_column: table[id_column].cast(pa.int64()),
             "n_bytes": pa.array(np.diff(rows)),
             "kept": text_column(data[~gone], kept, pa.binary()),
-            "cuts": pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), cuts),
+            "cuts": list_column(cuts, np.bincount(row, minlength=table.num_rows)),
         })
 
     return map_repeats(documents.select(id_column, text_column_name), id_column, text_column_name, byte_units(length), cut, schema)
