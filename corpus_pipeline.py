@@ -1,5 +1,66 @@
-"""Turns raw documents into training sequences, stage by stage."""
+"""Turns raw documents into training sequences, stage by stage.
+
+Toxic documents go, one document of each group of near copies stays, passages
+that an earlier document has are cut, documents with benchmark passages go, and
+the rest is packed into sequences. Each stage is written as Parquet in the
+cluster's shared folder and read again, so a lost executor costs one stage at
+most.
+"""
 
 from __future__ import annotations
 
-STAGES = []
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidemark.llm.decontamination import mark_benchmark_passages
+from tidemark.llm.packing import pack_documents
+from tidemark.llm.similarity_join import similar_documents
+from tidemark.llm.substring_index import remove_earlier_passages
+from tidemark.llm.toxicity import score_labelled_corpus
+from tidemark.session import new_run_root
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the classifier chain doesn't find toxic."""
+    return score_labelled_corpus(docs, sf_dir).where("toxicity.toxic < 0.5").select(docs.columns)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The document with the least id of each group of similar ones; documents without words or id stay."""
+    later = similar_documents(docs).where("class_id < doc_id").select("doc_id")
+    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without the passages that earlier ones have; what had nothing else goes."""
+    cut = remove_earlier_passages(docs).where("repeats.n_removed = 0 or repeats.n_removed < repeats.n_words")
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents in which no benchmark passage stands."""
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return mark_benchmark_passages(docs, benchmark).where(F.size("contamination.hits") == 0).select(docs.columns)
+
+
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Training sequences of the remaining texts."""
+    return pack_documents(docs)
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near copies", drop_near_copies),
+    ("repeated passages", cut_repeated_passages),
+    ("benchmark leaks", drop_benchmark_leaks),
+    ("packing", pack),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Applies all stages to the documents of a table folder and returns the sequences."""
+    docs, place = spark.read.parquet(f"{sf_dir}/documents.parquet"), new_run_root(spark, "corpus")
+    for number, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, sf_dir).write.parquet(f"{place}/{number}")
+        docs = spark.read.parquet(f"{place}/{number}")
+    return docs
