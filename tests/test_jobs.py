@@ -258,7 +258,7 @@ def test_faulty_change_rows_are_quarantined(spark, tmp_path):
     result = incremental_sync(ctx, spec(), T1)
     assert result.quarantined_rows == 3
     assert live(ctx) == {1: "a1", 3: "c2", 4: "d"}
-    quarantined = {r["ID"]: sorted(r["faults"]) for r in spark.read.parquet(result.quarantine_path).collect()}
+    quarantined = {r["ID"]: sorted(r["tidemark_faults"]) for r in spark.read.parquet(result.quarantine_path).collect()}
     assert quarantined == {None: ["null_key"], 5: ["bad_operation"], 6: ["bad_position"]}
 
 

@@ -80,7 +80,7 @@ def test_split_valid_changes_names_every_fault(spark):
     df = spark.createDataFrame(rows, "pr_key bigint, ct_start_lsn binary, ct_seqval binary, ct_operation int")
     valid, rejected = split_valid_changes(df, ["pr_key"])
     assert [r["pr_key"] for r in valid.collect()] == [1]
-    faults = {r["pr_key"]: sorted(r["faults"]) for r in rejected.collect()}
+    faults = {r["pr_key"]: sorted(r["tidemark_faults"]) for r in rejected.collect()}
     assert faults == {
         None: ["null_key"],
         2: ["bad_operation", "bad_position", "bad_seqval"],

@@ -22,7 +22,7 @@ POSITION_DIGITS = 2 * POSITION_BYTES
 ZERO_POSITION = "0" * POSITION_DIGITS
 
 _HEX_POSITION = re.compile(r"[0-9a-fA-F]{%d}" % POSITION_DIGITS)
-HEX_POSITION_PATTERN = r"^[0-9a-fA-F]{%d}$" % POSITION_DIGITS
+HEX_POSITION_PATTERN = r"\A[0-9a-fA-F]{%d}\z" % POSITION_DIGITS
 
 
 class PositionError(ValueError):

@@ -186,14 +186,15 @@ def newer_changes(
     return compared.where(newer).drop(_OLD + "lsn", _OLD + "seq")
 
 
+def deleted_positions(latest: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Tombstones of a batch (one change per key): its deleted keys with the position of each delete."""
+    return latest.where(q(operation_column(latest)) == OP_DELETE).select(*[q(c) for c in [*keys, START_LSN, SEQVAL]])
+
+
 def next_tombstones(tombstones: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Tombstones after applying ``fresh`` (one change per key): deleted keys with their position."""
-    op = operation_column(fresh)
-    key_cols = [q(k) for k in keys]
-    return (
-        tombstones.join(fresh.select(*key_cols), list(keys), "left_anti")
-        .unionByName(fresh.where(q(op) == OP_DELETE).select(*[q(c) for c in [*keys, START_LSN, SEQVAL]]))
-    )
+    kept = tombstones.join(fresh.select(*[q(k) for k in keys]), list(keys), "left_anti")
+    return kept.unionByName(deleted_positions(fresh, keys))
 
 
 def apply_newer_changes(

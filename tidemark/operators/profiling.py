@@ -111,7 +111,10 @@ def snapshot_duplicate_keys(snapshot: DataFrame, key: str) -> DataFrame:
 
     Rows are compared on every column, NULL equal to NULL.
     """
-    per_row = snapshot.groupBy(*[q(c) for c in snapshot.columns]).agg(F.count(F.lit(1)).alias("__n"))
+    repeated = snapshot.groupBy(q(key)).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select(q(key).alias("__key"))
+    # only the rows of repeated keys are compared whole
+    rows = snapshot.join(repeated, q(key).eqNullSafe(F.col("__key")), "left_semi")
+    per_row = rows.groupBy(*[q(c) for c in snapshot.columns]).agg(F.count(F.lit(1)).alias("__n"))
     return (
         per_row.groupBy(q(key))
         .agg(F.sum("__n").cast("bigint").alias("copies"), F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
@@ -130,7 +133,8 @@ def envelope_faults(changes: DataFrame, keys: Sequence[str]) -> dict[str, F.Colu
     }
 
 
-FAULTS = "faults"
+#: Column that names the failed checks of a row; sources may not have one of this name.
+FAULTS = "tidemark_faults"
 
 
 def fault_names(changes: DataFrame, keys: Sequence[str]) -> F.Column:
@@ -139,12 +143,30 @@ def fault_names(changes: DataFrame, keys: Sequence[str]) -> F.Column:
     return F.filter(F.array(*[F.when(c, F.lit(name)) for name, c in faults.items()]), lambda x: x.isNotNull())
 
 
+def flag_faults(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with the names of the checks they fail in ``tidemark_faults``."""
+    if FAULTS in changes.columns:
+        raise ValueError(f"column name {FAULTS} is reserved for the checks of change rows")
+    return changes.withColumn(FAULTS, fault_names(changes, keys))
+
+
 def split_valid_changes(changes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """(rows passing every check, failing rows with a ``faults`` array naming the checks)."""
-    flagged = changes.withColumn(FAULTS, fault_names(changes, keys))
+    """(rows passing every check, failing rows with ``tidemark_faults`` naming the checks)."""
+    flagged = flag_faults(changes, keys)
     return flagged.where(F.size(FAULTS) == 0).drop(FAULTS), flagged.where(F.size(FAULTS) > 0)
 
 
+def quarantine_report(failing: DataFrame, source_table: str, keys: Sequence[str]) -> DataFrame:
+    """Rows set aside by ``split_valid_changes``, in columns that all tables share."""
+    lsn, seq, op = _envelope(failing)
+    text = lambda c: F.lower(F.hex(q(c)))
+    return failing.select(
+        F.lit(source_table).alias("source_table"), F.array(*[q(k).cast("string") for k in keys]).alias("key_values"),
+        text(lsn).alias("ct_start_lsn"), text(seq).alias("ct_seqval"), q(op).alias("ct_operation"),
+        F.col(FAULTS).alias("failed_checks"),
+    )
+
+
 def validate_change_feed(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """Fault counts per change table: ``source_table, rows, bad_position, bad_seqval,
     bad_operation, null_key``; a row counts in every check it fails."""
@@ -182,8 +204,7 @@ def detect_schema_drift(spark: SparkSession, manifest: DataFrame, catalog) -> Da
     )
     rows = []
     for e in sorted(entries, key=lambda r: (r["connection_id"], r["target_table"], r["source_table"])):
-        snapshot = catalog.find(e["source_table"].split(".", 1)[-1])
-        changes = catalog.find(e["source_table"].replace(".", "_") + "_ct")
+        snapshot, changes = catalog.find_snapshot(e["source_table"]), catalog.find_changes(e["source_table"])
         if snapshot is None or changes is None:
             continue
         added, missing = schema_drift(snapshot.columns, changes.columns)
@@ -269,7 +290,7 @@ def pending_changes(spark: SparkSession, plan: DataFrame, feeds: Mapping[str, Da
 
     ``plan`` has ``connection_id, source_table, target_dataset, target_table,
     from_lsn, to_lsn`` (see :func:`tidemark.plans.pending.pending_ranges`;
-    ``from_lsn`` NULL means from the oldest position). ``feeds`` maps source
+    ``from_lsn`` NULL means from the oldest position, ``action`` 'none' that nothing waits). ``feeds`` maps source
     tables to raw change tables. The plan holds one row per table, so it is
     collected, and each range is read with its bounds pushed into the scan;
     before-images are left out and replays count once.
@@ -287,6 +308,9 @@ def pending_changes(spark: SparkSession, plan: DataFrame, feeds: Mapping[str, Da
         ids = [F.lit(row[c]).alias(c) for c in ("connection_id", "target_dataset", "target_table")]
         if feed is None or row["to_lsn"] is None:
             continue
+        if row["action"] == "none":
+            parts.append(spark.range(1).select(*ids, F.lit(0).cast("bigint").alias("pending_rows")))
+            continue
         ranged = change_range_scan(feed, row["from_lsn"] or ZERO_POSITION, row["to_lsn"])
         lsn, seq, op = _envelope(ranged)
         parts.append(ranged.select(q(lsn), q(seq), q(op)).distinct().agg(

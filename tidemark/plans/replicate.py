@@ -8,8 +8,9 @@ One failing table is reported and does not stop the others.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,6 @@ from tidemark.operators.keys import resolve_key_columns
 from tidemark.plans.manifest import TableSpec, active_entries
 from tidemark.plans.sync import SyncContext, SyncResult, sync_table
 from tidemark.sources.catalog import TableNotFoundError
-from tidemark.sources.scans import high_watermarks
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -41,18 +41,18 @@ class ReplicationFailed(RuntimeError):
     """At least one table of a run failed; the report says which."""
 
 
-def connection_watermarks(spark: SparkSession, catalog, entries: list[TableSpec]) -> dict[str, str]:
-    """Newest position per connection over the existing change tables of its entries."""
-    by_connection: dict[str, set[str]] = defaultdict(set)
+def connection_watermarks(catalogs: Mapping[str, object], entries: list[TableSpec]) -> tuple[dict[str, str], dict[TableSpec, str]]:
+    """Newest position per connection over its change tables, and why an entry's change table can't be read."""
+    marks, errors = {spec.connection_id: ZERO_POSITION for spec in entries}, {}
     for spec in entries:
-        by_connection[spec.connection_id].add(spec.source_table)
-    names = sorted({s for tables in by_connection.values() for s in tables})
-    marks = {r["source_table"]: r["high_lsn"] for r in high_watermarks(spark, catalog, names).collect()}
-    result = {}
-    for connection, tables in by_connection.items():
-        known = [marks[t] for t in tables if marks.get(t) is not None]
-        result[connection] = max(known) if known else ZERO_POSITION
-    return result
+        try:
+            newest = catalogs[spec.connection_id].bounds(spec.source_table)[1]
+            marks[spec.connection_id] = max(marks[spec.connection_id], newest or ZERO_POSITION)
+        except TableNotFoundError:
+            continue
+        except Exception as exc:
+            errors[spec] = f"{type(exc).__name__}: {exc}"
+    return marks, errors
 
 
 def replicate_tables(
@@ -67,7 +67,9 @@ def replicate_tables(
 ) -> DataFrame:
     """Sync every active manifest entry and return a report, one row per entry run.
 
-    Entries with ``active`` false are skipped (NULL counts as active); with
+    ``catalog`` is the source of all connections, or a mapping from
+    ``connection_id`` to each connection's own; an entry whose connection has
+    none fails. Entries with ``active`` false are skipped (NULL counts as active); with
     ``connection_id`` only that connection's entries run. Each entry is an
     initial load if its replica does not exist, else an incremental sync. Key
     names are checked against the source's columns before any data is read.
@@ -90,19 +92,27 @@ def replicate_tables(
             seen[target] = spec
             specs.append(spec)
     specs.sort(key=lambda s: (s.connection_id, s.target_dataset, s.target_table))
-    ctx = SyncContext.under(spark, catalog, root, checkpoints=checkpoints)
-    marks = connection_watermarks(spark, catalog, specs)
+    catalogs = catalog if isinstance(catalog, Mapping) else {spec.connection_id: catalog for spec in specs}
+    ctx = SyncContext.under(spark, None, root, checkpoints=checkpoints)
+    marks, errors = connection_watermarks(catalogs, [spec for spec in specs if spec.connection_id in catalogs])
 
     def run(spec: TableSpec) -> tuple:
         target = (spec.connection_id, spec.target_dataset, spec.target_table)
         if target in conflicts:
             return (*target, None, "failed", None, None, None, "conflicting manifest entries for this target")
+        if spec.connection_id not in catalogs:
+            return (*target, None, "failed", None, None, None, f"no source for connection {spec.connection_id}")
         mode = None
         try:
-            snapshot = catalog.snapshot(spec.source_table)
+            if spec in errors:
+                mode = "snapshot" if not ctx.replicas.exists(spec.table_id) else "changes"
+                return (*target, mode, "failed", None, None, None, errors[spec])
+            own = replace(ctx, catalog=catalogs[spec.connection_id])
+            own.catalog.refresh(spec.source_table)
+            snapshot = own.catalog.snapshot(spec.source_table)
             resolve_key_columns(spec.primary_key, snapshot.columns)
             mode = "snapshot" if not ctx.replicas.exists(spec.table_id) else "changes"
-            result: SyncResult = sync_table(ctx, spec, run_time, watermark=marks[spec.connection_id])
+            result: SyncResult = sync_table(own, spec, run_time, watermark=marks[spec.connection_id])
             return (*target, result.mode, "ok", result.rows, result.from_lsn, result.to_lsn, None)
         except TableNotFoundError as exc:
             return (*target, mode or "snapshot", "failed", None, None, None, f"table not found: {exc}")

@@ -8,8 +8,8 @@ Order of effects, which makes every job safe to rerun:
    log;
 3. only then is the watermark appended as the new checkpoint.
 
-A merge rewrites only the replica's date partitions that hold a key of the
-batch; the other partitions are carried over into the new version unchanged.
+A merge rewrites only the replica's files that hold a key of the batch; the
+other files are carried over into the new version unchanged.
 
 A failure between 2 and 3 leaves the old checkpoint, so the rerun applies the
 same range again; every change is a full row image, so re-applying it alters
@@ -27,16 +27,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.envelope import SYNC_DATE
+from tidemark.functions.envelope import OPERATION, SYNC_DATE
 from tidemark.functions.positions import ZERO_POSITION, require_position
 from tidemark.operators.changes import clean_changes, snapshot_as_changes
 from tidemark.operators.keys import resolve_key_columns
-from tidemark.operators.merge import SchemaDriftError, apply_changes, current_state
-from tidemark.operators.profiling import FAULTS, fault_names
+from tidemark.operators.merge import SchemaDriftError, current_state, deleted_positions, latest_per_key, merge_latest
+from tidemark.operators.profiling import FAULTS, flag_faults
 from tidemark.plans.manifest import TableSpec
 from tidemark.sinks.logs import path_safe, unique_suffix
 from tidemark.sinks.replica import ReplicaStore, ReplicaVersion
 from tidemark.sinks.staging import StagingTable
+from tidemark.sources.catalog import TableNotFoundError
 from tidemark.state.checkpoints import CheckpointLog
 
 
@@ -130,19 +131,23 @@ def initial_load(
     next incremental run replays the whole retained log over the snapshot: use
     it when the snapshot is not known to match a log position.
     """
+    ctx.catalog.refresh(spec.source_table)
+    oldest = None
+    if watermark is None or replay_log:
+        try:
+            oldest, newest = ctx.catalog.bounds(spec.source_table)
+        except TableNotFoundError:
+            newest = None
+        watermark = watermark or newest or ZERO_POSITION
+    checkpoint = require_position(watermark)
+    if replay_log:
+        checkpoint = (oldest if ctx.catalog.retention_bounded else None) or ZERO_POSITION
+    # rows committed from here on are in the snapshot, after the checkpoint, or both
     snapshot = ctx.catalog.snapshot(spec.source_table)
     keys = resolve_key_columns(spec.primary_key, snapshot.columns)
-    if watermark is None:
-        changes = ctx.catalog.find(spec.change_table_name)
-        watermark = (ctx.catalog.bounds(spec.source_table)[1] if changes is not None else None) or ZERO_POSITION
-    watermark = require_position(watermark)
-    checkpoint = watermark
-    if replay_log:
-        oldest = ctx.catalog.bounds(spec.source_table)[0] if getattr(ctx.catalog, "retention_bounded", False) else None
-        checkpoint = oldest or ZERO_POSITION
     rows = initial_replica(snapshot, keys, run_time, spec.tie_break)
-    version = ctx.replicas.write(spec.table_id, rows, written_at=run_time, last_lsn=checkpoint)
-    ctx.checkpoints.commit(spec.table_id, checkpoint, run_time, data_path=version.data_path)
+    version = ctx.replicas.write(spec.table_id, rows, written_at=run_time, last_lsn=checkpoint, cluster_by=keys)
+    ctx.checkpoints.commit(spec.table_id, checkpoint, run_time, data_path=version.data_path, replica_version=version.version)
     return SyncResult(spec.table_id, "snapshot", rows=version.rows, to_lsn=checkpoint, replica=version)
 
 
@@ -169,6 +174,7 @@ def incremental_sync(
     current = ctx.replicas.current(spec.table_id)
     if current is None:
         return initial_load(ctx, spec, run_time, watermark=watermark)
+    ctx.catalog.refresh(spec.source_table)
     keys = resolve_key_columns(spec.primary_key, current.schema.fieldNames())
     low = None
     if watermark is None:
@@ -181,7 +187,7 @@ def incremental_sync(
         return SyncResult(spec.table_id, "none", rows=current.rows, from_lsn=last, to_lsn=hi, replica=current)
     if last is not None and last > hi:
         raise CheckpointAheadError(f"{spec.table_id}: checkpoint {last} is past the log's end {hi}")
-    if last is not None and getattr(ctx.catalog, "retention_bounded", False):
+    if last is not None and ctx.catalog.retention_bounded:
         oldest = low if low is not None else ctx.catalog.bounds(spec.source_table)[0]
         if oldest is not None and last < oldest:
             raise CheckpointBehindRetentionError(
@@ -199,7 +205,9 @@ def incremental_sync(
     if extra:
         raise SchemaDriftError(f"{spec.table_id}: change rows have columns the replica lacks: {', '.join(extra)}")
     if validate:
-        cleaned = clean_changes(ranged.withColumn(FAULTS, fault_names(ranged, keys)), run_time)
+        if not ctx.catalog.retention_bounded:  # a database has no malformed positions
+            ranged = ranged.unionByName(ctx.catalog.unplaced_changes(spec.source_table))
+        cleaned = clean_changes(flag_faults(ranged, keys), run_time)
     staging = StagingTable(ctx.spark, ctx.staging_root, spec.table_id)
     staged = staging.stage(cleaned, first=True)
     batch = staging.read()
@@ -212,14 +220,18 @@ def incremental_sync(
             quarantined = int(staging.observed["faulty"])
         batch = batch.where(F.size(FAULTS) == 0).drop(FAULTS)
     if staged - quarantined == 0:
-        ctx.checkpoints.commit(spec.table_id, hi, run_time, data_path=current.data_path)
+        ctx.checkpoints.commit(spec.table_id, hi, run_time, data_path=current.data_path, replica_version=current.version)
         return SyncResult(spec.table_id, "changes", rows=current.rows, staged_rows=staged, from_lsn=lo, to_lsn=hi,
                           replica=current, quarantined_rows=quarantined, quarantine_path=quarantine_path)
-    touched = ctx.replicas.touched_dates(current, keys, batch)
-    keep = [part for part in current.parts if part.date not in touched]
-    merged = apply_changes(ctx.replicas.read(spec.table_id, current, dates=touched), batch, keys)
-    version = ctx.replicas.write(spec.table_id, merged, written_at=run_time, last_lsn=hi, keep=keep)
-    ctx.checkpoints.commit(spec.table_id, hi, run_time, data_path=version.data_path)
+    # the newest changes are written once; finding the touched files, merging and tombstones all read them
+    newest = StagingTable(ctx.spark, ctx.staging_root, spec.table_id + ".newest")
+    newest.stage(latest_per_key(batch, keys).where(F.col(OPERATION).isNotNull()), first=True)
+    latest = newest.read()
+    touched = ctx.replicas.touched_parts(current, keys, latest)
+    keep = [part for part in current.parts if part not in touched]
+    merged = merge_latest(ctx.replicas.read_parts(current, touched), latest, keys)
+    version = ctx.replicas.write(spec.table_id, merged, written_at=run_time, last_lsn=hi, keep=keep, deleted=deleted_positions(latest, keys))
+    ctx.checkpoints.commit(spec.table_id, hi, run_time, data_path=version.data_path, replica_version=version.version)
     return SyncResult(spec.table_id, "changes", rows=version.rows, staged_rows=staged, from_lsn=lo, to_lsn=hi,
                       replica=version, quarantined_rows=quarantined, quarantine_path=quarantine_path)
 
@@ -265,11 +277,14 @@ def catch_up_sync(
     """
     if ctx.replicas.current(spec.table_id) is None:
         raise LookupError(f"{spec.table_id} has no replica to catch up")
+    ctx.catalog.refresh(spec.source_table)
     low, high = ctx.catalog.bounds(spec.source_table)
     if high is None:
         return [incremental_sync(ctx, spec, run_time, watermark=ZERO_POSITION)]
     checkpoint = ctx.checkpoints.current(spec.table_id)
     start = checkpoint.last_lsn if checkpoint and checkpoint.last_lsn else low
+    if start > high:
+        raise CheckpointAheadError(f"{spec.table_id}: checkpoint {start} is past the log's end {high}")
     if bounds is None:
         if start < high:
             ranged = ctx.catalog.change_range(spec.source_table, start, high)

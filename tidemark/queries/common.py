@@ -36,6 +36,9 @@ DINING_TABLES = TableSpec(
     "pos_main", "dbo.dining_tables", "pos_replica", "dining_tables", ("AREA_ID", "DINNER_TABLE_ID", "WORKSTATION_ID")
 )
 
+# Dishes have no change table.
+MENU_CATALOG = TableSpec("pos_main", "dbo.menu_catalog", "pos_replica", "menu_catalog", ("ITEM_ID",))
+
 # Change tables and their resolved key columns.
 CHANGE_TABLES = {
     "dbo.receipts": ("pr_key",),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import changes as ops
@@ -10,6 +12,7 @@ from tidemark.operators.keys import resolve_key_columns
 from tidemark.plans.manifest import active_entries
 from tidemark.plans.pending import pending_ranges
 from tidemark.queries.common import CHANGE_TABLES, RANGE_HI, RANGE_LO, RECEIPTS, SYNC_TIME, catalog, read
+from tidemark.session import new_run_root
 from tidemark.sources import scans
 from tidemark.sources.catalog import snapshot_name
 from tidemark.state.checkpoints import read_checkpoints
@@ -88,8 +91,22 @@ def _change_tables(spark: SparkSession, tables_dir: str) -> dict:
 
 
 def change_feed_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Envelope and key faults per change table."""
-    return profiling.validate_change_feed(_change_tables(spark, tables_dir))
+    """Envelope and key faults per change table; failing rows go to a side table in a new shared folder."""
+    tables, place = _change_tables(spark, tables_dir), new_run_root(spark, "quarantine")
+    for name, (changes, keys) in tables.items():
+        profiling.split_valid_changes(changes, keys)[1].write.parquet(f"{place}/{name}")
+    return profiling.validate_change_feed(tables)
+
+
+def quarantined_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of each change table that a sync sets aside, read back from their side tables."""
+    tables, place = _change_tables(spark, tables_dir), new_run_root(spark, "quarantine")
+    tables["dbo.receipt_payments"] = (read(spark, tables_dir, "dbo_receipt_payments_ct"), ("payment_id",))
+    parts = []
+    for name, (changes, keys) in tables.items():
+        profiling.split_valid_changes(changes, keys)[1].write.parquet(f"{place}/{name}")
+        parts.append(profiling.quarantine_report(spark.read.parquet(f"{place}/{name}"), name, keys))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def change_counts_by_operation(spark: SparkSession, tables_dir: str) -> DataFrame:

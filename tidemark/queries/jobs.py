@@ -10,13 +10,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import profiling
+from tidemark.operators.changes import hex_encode_binary
 from tidemark.operators.keys import resolve_key_columns
 from tidemark.plans.replicate import replicate_tables
 from tidemark.plans.sync import SyncContext, SyncResult, catch_up_sync, incremental_sync, initial_load
 from tidemark.queries.common import (
     DINING_TABLES,
+    MENU_CATALOG,
     RECEIPT_LINES,
     RECEIPTS,
     SNAPSHOT_TIME,
@@ -24,6 +27,8 @@ from tidemark.queries.common import (
     catalog,
 )
 from tidemark.session import new_run_root
+from tidemark.sinks.retention import unneeded_files
+from tidemark.sources import scans
 from tidemark.state.checkpoints import HISTORY_COLUMNS, CheckpointLog
 
 
@@ -91,7 +96,8 @@ def receipts_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys where the synced receipts replica and the source snapshot disagree."""
     deployment, _ = synced_receipts(spark, tables_dir, "reconcile")
     replica = deployment.ctx.replicas.read(RECEIPTS.table_id)
-    snapshot = catalog(spark, tables_dir).snapshot(RECEIPTS.source_table)
+    # binary columns are hexadecimal text in a replica
+    snapshot = hex_encode_binary(catalog(spark, tables_dir).snapshot(RECEIPTS.source_table))
     return profiling.reconcile_replica(replica, snapshot, resolve_key_columns(RECEIPTS.primary_key, snapshot.columns))
 
 
@@ -121,6 +127,24 @@ def dining_tables_replica(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ctx.replicas.read(DINING_TABLES.table_id)
 
 
+def menu_catalog_replica(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dish list after its first load and a later run, which has no changes to read and leaves it as it is."""
+    cat, root = catalog(spark, tables_dir), new_run_root(spark, "menu")
+    manifest = cat.read("sync_manifest")
+    only = F.col("source_table") == MENU_CATALOG.source_table
+    high = scans.high_watermark(spark, cat, manifest).where(F.col("connection_id") == MENU_CATALOG.connection_id).first()
+    ctx = SyncContext.under(spark, cat, root)
+    initial_load(ctx, MENU_CATALOG, SNAPSHOT_TIME, watermark=high["high_lsn"])
+    replicate_tables(spark, manifest.where(only), cat, root, SYNC_TIME)
+    return ctx.replicas.read(MENU_CATALOG.table_id)
+
+
+def unneeded_receipts_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that could go after the receipts sync, if only the newest replica version is kept."""
+    deployment, _ = synced_receipts(spark, tables_dir, "retention")
+    return unneeded_files(deployment.ctx.replicas, keep_versions=1)
+
+
 def orphan_receipt_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Synced receipt lines whose receipt is not live in the synced receipts replica."""
     lines = receipt_lines_replica(spark, tables_dir)

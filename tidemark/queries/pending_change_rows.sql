@@ -32,7 +32,8 @@ WITH entries AS (
   QUALIFY row_number() OVER (PARTITION BY table_id ORDER BY version DESC, written_at DESC) = 1
 ), planned AS (
   SELECT e.connection_id, e.target_dataset, e.target_table, e.source_table,
-         coalesce(ck.last_lsn, m.low) AS from_lsn, h.high AS to_lsn
+         coalesce(ck.last_lsn, m.low) AS from_lsn, h.high AS to_lsn,
+         coalesce(ck.last_lsn = h.high, false) AS done
   FROM entries e
   JOIN ck ON ck.table_id = e.connection_id || '.' || e.target_dataset || '.' || e.target_table
   JOIN all_marks m USING (source_table)
@@ -41,5 +42,5 @@ WITH entries AS (
 )
 SELECT p.connection_id, p.target_dataset, p.target_table, count(c.lsn) AS pending_rows
 FROM planned p LEFT JOIN changes c
-  ON c.source_table = p.source_table AND c.lsn BETWEEN p.from_lsn AND p.to_lsn
+  ON c.source_table = p.source_table AND c.lsn BETWEEN p.from_lsn AND p.to_lsn AND NOT p.done
 GROUP BY p.connection_id, p.target_dataset, p.target_table

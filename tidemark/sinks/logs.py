@@ -54,6 +54,21 @@ class RecordLog:
                 return self.spark.createDataFrame([], self.schema)
             raise
 
+    def exists(self, path: str) -> bool:
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+    def newest(self, table_id: str) -> str | None:
+        """The last folder, by name, that a finished write left for a table; only names are listed."""
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{path_safe(table_id)}")
+        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not files.exists(folder):
+            return None
+        names = sorted((s.getPath().getName() for s in files.listStatus(folder) if s.isDirectory()), reverse=True)
+        done = (n for n in names if files.exists(jvm.org.apache.hadoop.fs.Path(folder, f"{n}/_SUCCESS")))
+        return next((f"{self.root}/{path_safe(table_id)}/{n}" for n in done), None)
+
     def append(self, table_id: str, rows: DataFrame, tag: str = "") -> str:
         path = f"{self.root}/{path_safe(table_id)}/{tag}{unique_suffix()}"
         rows.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(path)

@@ -22,15 +22,19 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from tidemark.functions.envelope import SYNC_DATE, SYNC_TIME
 from tidemark.sinks.logs import RecordLog, path_safe, unique_suffix
 
 WRITE_COLUMN = "tidemark_write"
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A file's name from its date folder on, as the scan that reads it knows it.
+_FILE = "regexp_extract(_metadata.file_path, '[^/]+/[^/]+/[^/]+$', 0)"
+# Folders of deleted keys after which the next version writes them as one.
+MOST_TOMBSTONE_FOLDERS = 50
 
 REPLICA_LOG_SCHEMA = T.StructType(
     [
@@ -38,11 +42,12 @@ REPLICA_LOG_SCHEMA = T.StructType(
         T.StructField("replica_version", T.LongType()),
         T.StructField("data_path", T.StringType()),
         T.StructField("parts_json", T.StringType()),
-        T.StructField("tombstone_path", T.StringType()),
+        T.StructField("tombstones_json", T.StringType()),
         T.StructField("schema_json", T.StringType()),
         T.StructField("rows", T.LongType()),
         T.StructField("last_lsn", T.StringType()),
         T.StructField("stream_batch_id", T.LongType()),
+        T.StructField("stream_id", T.StringType()),
         T.StructField("written_at", T.TimestampNTZType()),
     ]
 )
@@ -50,9 +55,9 @@ REPLICA_LOG_SCHEMA = T.StructType(
 
 @dataclass(frozen=True)
 class ReplicaPart:
-    """One leaf directory of a replica: the rows of one write for one sync date."""
+    """One file of a replica, named from the replica's folder; its rows have one sync date."""
 
-    dir: str
+    file: str
     date: str | None
     rows: int
 
@@ -63,11 +68,12 @@ class ReplicaVersion:
     version: int
     data_path: str
     parts: tuple[ReplicaPart, ...]
-    tombstone_path: str | None
+    tombstones: tuple[str, ...]
     schema: T.StructType
     rows: int | None
     last_lsn: str | None
     stream_batch_id: int | None
+    stream_id: str | None = None
 
     def dates(self) -> set[str | None]:
         return {p.date for p in self.parts}
@@ -79,11 +85,19 @@ def _date_text(value) -> str | None:
     return value.isoformat() if isinstance(value, (date, datetime)) else str(value)
 
 
+class StaleWriterError(RuntimeError):
+    """Another writer has committed a version since this one read the replica."""
+
+
 class ReplicaStore:
-    """Versioned replicas under one root directory."""
+    """Versioned replicas under one root directory.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``rows_per_file`` bounds how much a change of one key rewrites.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, rows_per_file: int = 2_000_000):
         self.spark = spark
+        self.rows_per_file = rows_per_file
         self.root = root.rstrip("/")
         self.log = RecordLog(spark, f"{self.root}/_replica_log", REPLICA_LOG_SCHEMA)
         self._current: dict[str, ReplicaVersion | None] = {}
@@ -92,32 +106,29 @@ class ReplicaStore:
         """The newest committed version of a table, or None if it has none.
 
         The log is read once per store; later answers come from what this
-        store has read or committed, since a table has one writer at a time.
+        store has read or committed. A commit fails if the log has moved on.
         """
         if table_id not in self._current:
             self._current[table_id] = self._read_current(table_id)
         return self._current[table_id]
 
     def _read_current(self, table_id: str) -> ReplicaVersion | None:
-        row = (
-            self.log.read(table_id)
-            .where(F.col("table_id") == table_id)
-            .orderBy(F.col("replica_version").desc())
-            .first()
-        )
-        if row is None:
+        newest = self.log.newest(table_id)
+        if newest is None:
             return None
-        parts = tuple(ReplicaPart(p["dir"], p["date"], p["rows"]) for p in json.loads(row["parts_json"]))
+        row = self.log.read_pattern(newest).first()
+        parts = tuple(ReplicaPart(p["file"], p["date"], p["rows"]) for p in json.loads(row["parts_json"]))
         return ReplicaVersion(
             table_id=row["table_id"],
             version=row["replica_version"],
             data_path=row["data_path"],
             parts=parts,
-            tombstone_path=row["tombstone_path"],
+            tombstones=tuple(json.loads(row["tombstones_json"])),
             schema=T.StructType.fromJson(json.loads(row["schema_json"])),
             rows=row["rows"],
             last_lsn=row["last_lsn"],
             stream_batch_id=row["stream_batch_id"],
+            stream_id=row["stream_id"],
         )
 
     def exists(self, table_id: str) -> bool:
@@ -129,7 +140,7 @@ class ReplicaStore:
         version: ReplicaVersion | None = None,
         dates: Iterable[str | None] | None = None,
     ) -> DataFrame:
-        """A version's rows, optionally only those of some sync dates (read part by part)."""
+        """A version's rows, optionally only those of some sync dates."""
         v = version or self.current(table_id)
         if v is None:
             raise LookupError(f"no replica for {table_id}")
@@ -139,34 +150,34 @@ class ReplicaStore:
     def read_parts(self, version: ReplicaVersion, parts: Sequence[ReplicaPart]) -> DataFrame:
         if not parts:
             return self.spark.createDataFrame([], version.schema)
-        paths = [f"{version.data_path}/{p.dir}" for p in parts]
+        paths = [f"{version.data_path}/{p.file}" for p in parts]
         df = self.spark.read.option("basePath", version.data_path).schema(version.schema).parquet(*paths)
         return df.drop(WRITE_COLUMN)
 
     def read_tombstones(self, version: ReplicaVersion, key_schema: T.StructType) -> DataFrame:
-        if version.tombstone_path is None:
+        """Keys that were deleted, with the position of each delete.
+
+        Keys that came back keep theirs, which is older than their row's
+        position and so decides nothing.
+        """
+        if not version.tombstones:
             return self.spark.createDataFrame([], key_schema)
-        return self.spark.read.schema(key_schema).parquet(version.tombstone_path)
+        return self.spark.read.schema(key_schema).parquet(*version.tombstones)
 
-    def touched_dates(self, version: ReplicaVersion, keys: Sequence[str], batch: DataFrame) -> set[str | None]:
-        """Sync dates of the version's rows whose key appears in ``batch``.
+    def touched_parts(self, version: ReplicaVersion, keys: Sequence[str], batch: DataFrame) -> list[ReplicaPart]:
+        """The version's files that hold a key of ``batch``.
 
-        Only the key and date columns are read, and the batch's distinct keys
-        are the small side of a semi join; the dates (one per day of history at
-        most) are collected.
+        Only the key columns are read, the batch's keys are the small side of a
+        semi join, and only file names reach the driver.
         """
-        if len(version.dates()) <= 1:
-            return version.dates()
+        if len(version.parts) <= 1:
+            return list(version.parts)
         quoted = [F.col(f"`{k}`") for k in keys]
-        rows = (
-            self.read(version.table_id, version)
-            .select(*quoted, SYNC_DATE)
-            .join(batch.select(*quoted).distinct(), list(keys), "left_semi")
-            .select(SYNC_DATE)
-            .distinct()
-            .collect()
-        )
-        return {_date_text(r[0]) for r in rows}
+        paths = [f"{version.data_path}/{p.file}" for p in version.parts]
+        rows = self.spark.read.option("basePath", version.data_path).schema(version.schema).parquet(*paths)
+        held = rows.select(*quoted, F.expr(_FILE).alias(WRITE_COLUMN)).join(batch.select(*quoted).distinct(), list(keys), "left_semi")
+        touched = {r[0] for r in held.select(WRITE_COLUMN).distinct().collect()}
+        return [p for p in version.parts if p.file in touched]
 
     def write(
         self,
@@ -174,14 +185,18 @@ class ReplicaStore:
         rows: DataFrame,
         written_at: datetime,
         last_lsn: str | None = None,
-        tombstones: DataFrame | None = None,
+        deleted: DataFrame | None = None,
         stream_batch_id: int | None = None,
+        stream_id: str | None = None,
+        cluster_by: Sequence[str] = (),
         keep: Sequence[ReplicaPart] = (),
     ) -> ReplicaVersion:
         """Write ``rows`` as new parts and commit them, with ``keep`` carried over, as the next version.
 
-        ``sync_date`` is derived from ``sync_time``. Row count and written
-        dates are observed during the write itself.
+        ``sync_date`` is derived from ``sync_time``. ``deleted`` holds the keys
+        that this version deletes, with their positions; they join the earlier
+        versions' tombstones. ``cluster_by`` sorts the files by ranges of keys,
+        so that later changes of neighbouring keys touch few of them.
         """
         if WRITE_COLUMN in rows.columns:
             raise ValueError(f"column name {WRITE_COLUMN} is reserved for replica storage")
@@ -194,44 +209,46 @@ class ReplicaStore:
         table_dir = f"{self.root}/replicas/{path_safe(table_id)}"
         data_path = previous.data_path if previous else f"{table_dir}/data"
         write_id = f"v{version}-{unique_suffix()}"
-        observed = Observation(f"replica_rows_{write_id}")
+        if cluster_by:
+            order = [F.col(f"`{c}`") for c in cluster_by]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(SYNC_DATE, *order)
         (
             rows.withColumn(WRITE_COLUMN, F.lit(write_id))
-            .observe(observed, F.count(F.lit(1)).alias("rows"), F.collect_set(SYNC_DATE).alias("dates"))
             .write.mode("append")
+            .option("maxRecordsPerFile", self.rows_per_file)
             .partitionBy(SYNC_DATE, WRITE_COLUMN)
             .parquet(data_path)
         )
-        written = observed.get
-        new_parts = self._count_parts(data_path, schema, write_id, written.get("rows", 0),
-                                      [_date_text(d) for d in written.get("dates") or []])
-        tomb_path = None
-        if tombstones is not None:
-            tomb_path = f"{table_dir}/tombstones/{write_id}"
-            tombstones.write.mode("errorifexists").parquet(tomb_path)
+        new_parts = self._written_parts(data_path, schema, write_id)
+        tombstones = previous.tombstones if previous else ()
+        if deleted is not None:
+            path = f"{table_dir}/tombstones/{write_id}"
+            if len(tombstones) >= MOST_TOMBSTONE_FOLDERS:
+                deleted, tombstones = self.read_tombstones(previous, deleted.schema).unionByName(deleted), ()
+            deleted.write.mode("errorifexists").parquet(path)
+            tombstones = (*tombstones, path)
         parts = tuple(keep) + tuple(new_parts)
         total = sum(p.rows for p in parts)
-        parts_json = json.dumps([{"dir": p.dir, "date": p.date, "rows": p.rows} for p in parts])
-        record = (table_id, version, data_path, parts_json, tomb_path, schema.json(), total, last_lsn,
-                  stream_batch_id, written_at)
+        parts_json = json.dumps([{"file": p.file, "date": p.date, "rows": p.rows} for p in parts])
+        record = (table_id, version, data_path, parts_json, json.dumps(tombstones), schema.json(), total, last_lsn,
+                  stream_batch_id, stream_id, written_at)
+        newest = self._read_current(table_id)
+        if (newest.version if newest else 0) >= version:
+            self._current.pop(table_id, None)
+            raise StaleWriterError(f"{table_id}: version {version} has been committed by another writer")
         self.log.append_rows(table_id, [record], tag=f"v{version:012d}-")
-        committed = ReplicaVersion(table_id, version, data_path, parts, tomb_path, schema, total, last_lsn,
-                                   stream_batch_id)
+        committed = ReplicaVersion(table_id, version, data_path, parts, tombstones, schema, total, last_lsn,
+                                   stream_batch_id, stream_id)
         self._current[table_id] = committed
         return committed
 
-    def _count_parts(self, data_path: str, schema: T.StructType, write_id: str, rows: int,
-                     dates: list[str | None]) -> list[ReplicaPart]:
-        """Parts of one write with their row counts; counting reads only Parquet footers."""
-        dirs = {d: f"{SYNC_DATE}={d if d is not None else NULL_PARTITION}/{WRITE_COLUMN}={write_id}" for d in dates}
-        if len(dirs) == 1:
-            ((d, path),) = dirs.items()
-            return [ReplicaPart(path, d, int(rows))]
-        if not dirs:
-            return []
-        counts = (
-            self.spark.read.option("basePath", data_path).schema(schema)
-            .parquet(*[f"{data_path}/{p}" for p in dirs.values()])
-            .groupBy(SYNC_DATE).count().collect()
-        )
-        return [ReplicaPart(dirs[_date_text(r[0])], _date_text(r[0]), int(r["count"])) for r in counts]
+    def _written_parts(self, data_path: str, schema: T.StructType, write_id: str) -> list[ReplicaPart]:
+        """The files of one write with their row counts; counting reads only Parquet footers."""
+        try:
+            written = self.spark.read.option("basePath", data_path).schema(schema).parquet(f"{data_path}/*/{WRITE_COLUMN}={write_id}")
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc):  # nothing to write leaves no folder
+                return []
+            raise
+        counts = written.groupBy(SYNC_DATE, F.expr(_FILE).alias(WRITE_COLUMN)).count().collect()
+        return sorted((ReplicaPart(r[1], _date_text(r[0]), int(r[2])) for r in counts), key=lambda p: p.file)

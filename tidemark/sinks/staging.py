@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.profiling import FAULTS
 from tidemark.sinks.logs import path_safe, unique_suffix
 
 
@@ -41,10 +42,12 @@ class StagingTable:
             rows = rows.select(*self.schema.fieldNames())
         observed = Observation("staged_rows_" + self.path.rsplit("/", 1)[-1] + f"_{len(self.batch_rows)}")
         metrics = [F.count(F.lit(1)).alias("rows")]
-        if "faults" in rows.columns:
-            metrics.append(F.count(F.when(F.size("faults") > 0, 1)).alias("faulty"))
+        sound = F.lit(True)
+        if FAULTS in rows.columns:
+            sound = F.size(FAULTS) == 0
+            metrics.append(F.count(F.when(~sound, 1)).alias("faulty"))
         if "cdc_start_lsn" in rows.columns:
-            metrics.append(F.max("cdc_start_lsn").alias("max_lsn"))
+            metrics.append(F.max(F.when(sound, F.col("cdc_start_lsn"))).alias("max_lsn"))
         rows.observe(observed, *metrics).write.mode(mode).parquet(self.path)
         values = observed.get
         count = int(values.get("rows", 0))

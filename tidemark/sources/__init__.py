@@ -14,7 +14,6 @@ from tidemark.sources.scans import (
     low_watermark,
     snapshot_scan,
     table_bounds,
-    table_high_watermark,
 )
 
 __all__ = [
@@ -29,5 +28,4 @@ __all__ = [
     "snapshot_name",
     "snapshot_scan",
     "table_bounds",
-    "table_high_watermark",
 ]

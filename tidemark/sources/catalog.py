@@ -42,9 +42,9 @@ def capture_instance(source_table: str) -> str:
 class FileCatalog:
     """Tables stored as ``<root>/<name><suffix>`` in one Spark file format.
 
-    A table's files are listed once per catalog object: the bounds, the
-    change range and the merge of one run all read the same listing. Use a
-    new catalog for each run so that files added since are seen.
+    A table's files are listed once for each job: its bounds, change range and
+    merge all read the same listing. ``refresh`` forgets it, so that the next
+    job sees files added since.
     """
 
     spark: SparkSession
@@ -77,15 +77,23 @@ class FileCatalog:
         except TableNotFoundError:
             return None
 
+    def refresh(self, source_table: str) -> None:
+        """List the table's files anew when it is read next."""
+        self._frames.pop(snapshot_name(source_table), None)
+        self._frames.pop(change_table_name(source_table), None)
+
+    def find_snapshot(self, source_table: str) -> DataFrame | None:
+        return self.find(snapshot_name(source_table))
+
+    def find_changes(self, source_table: str) -> DataFrame | None:
+        return self.find(change_table_name(source_table))
+
     def snapshot(self, source_table: str) -> DataFrame:
         return self.read(snapshot_name(source_table))
 
     def changes(self, source_table: str) -> DataFrame:
         return self.read(change_table_name(source_table))
 
-    def stream_path(self, source_table: str) -> str:
-        return self.path(change_table_name(source_table))
-
     def bounds(self, source_table: str) -> tuple[str | None, str | None]:
         """Oldest and newest well-formed start positions of the table's change table."""
         from tidemark.sources.scans import table_bounds
@@ -98,6 +106,12 @@ class FileCatalog:
 
         return change_range_scan(self.changes(source_table), lo, hi)
 
+    def unplaced_changes(self, source_table: str) -> DataFrame:
+        """Changes whose position is missing or malformed, which no range holds."""
+        from tidemark.sources.scans import unplaced_changes
+
+        return unplaced_changes(self.changes(source_table))
+
 
 @dataclass
 class JdbcCatalog:
@@ -124,11 +138,19 @@ class JdbcCatalog:
     def read(self, name: str) -> DataFrame:
         return self._reader().option("dbtable", quote_table(name)).load()
 
-    def find(self, name: str) -> DataFrame | None:
+    def refresh(self, source_table: str) -> None:
+        """Nothing to forget: every read asks the database."""
+
+    def find_snapshot(self, source_table: str) -> DataFrame | None:
+        return self.read(source_table)
+
+    def find_changes(self, source_table: str) -> DataFrame | None:
+        """The change table, or None for a table without capture; a failing connection raises."""
         try:
-            return self.read(name)
-        except Exception:
+            self.bounds(source_table)
+        except TableNotFoundError:
             return None
+        return self.changes(source_table)
 
     def snapshot(self, source_table: str) -> DataFrame:
         column = self.partition_columns.get(source_table)
@@ -157,7 +179,10 @@ class JdbcCatalog:
         return self.read("cdc." + change_table_name(source_table))
 
     def bounds(self, source_table: str) -> tuple[str | None, str | None]:
-        """The capture instance's oldest available position and the database's newest one."""
+        """The capture instance's oldest available position and the database's newest one.
+
+        The database answers position zero for a table that it doesn't capture.
+        """
         instance = capture_instance(source_table)
         query = (
             f"SELECT CONVERT(VARCHAR(22), sys.fn_cdc_get_min_lsn('{instance}'), 2) AS lo, "
@@ -166,13 +191,15 @@ class JdbcCatalog:
         row = self._reader().option("query", query).load().first()
         if row is None:
             return None, None
+        if row["lo"] is None or not row["lo"].strip("0"):
+            raise TableNotFoundError(change_table_name(source_table))
         return (row["lo"].lower() if row["lo"] else None), (row["hi"].lower() if row["hi"] else None)
 
     def change_range(self, source_table: str, lo: str, hi: str) -> DataFrame:
         """Changes read from the database's change function, bounds inlined after validation."""
         from tidemark.sources.scans import jdbc_change_range
 
-        return jdbc_change_range(self, source_table, lo, hi)
+        return jdbc_change_range(self, source_table, lo, hi, self.num_partitions)
 
 
 def quote_ident(name: str) -> str:

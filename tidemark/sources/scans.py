@@ -25,6 +25,7 @@ from tidemark.functions.positions import (
     require_position,
 )
 from tidemark.operators.changes import drop_end_lsn
+from tidemark.sources.catalog import TableNotFoundError
 
 
 def snapshot_scan(catalog, source_table: str) -> DataFrame:
@@ -80,24 +81,34 @@ def change_function_query(source_table: str, lo: str, hi: str) -> str:
     )
 
 
+def split_range(lo: str, hi: str, pieces: int) -> list[tuple[str, str]]:
+    """At most ``pieces`` consecutive ranges, both ends inclusive, that cover ``[lo, hi]`` without overlap."""
+    first, last = int(require_position(lo), 16), int(require_position(hi), 16)
+    step = max(1, -(-(last - first + 1) // pieces))
+    text = lambda n: format(n, f"0{2 * POSITION_BYTES}x")
+    return [(text(n), text(min(n + step - 1, last))) for n in range(first, last + 1, step)]
+
+
 def jdbc_change_range(catalog, source_table: str, lo: str, hi: str, pieces: int = 1) -> DataFrame:
     """A change range read from the database's own change function.
 
     Positions are validated before they are written into the query, since
-    Spark's JDBC source takes no bind parameters. With ``pieces > 1`` the range
-    is split by ``__$seqval`` modulo predicates, one JDBC partition each.
+    Spark's JDBC source takes no bind parameters. Each of the ``pieces`` is a
+    task that asks the function for its own part of the range.
     """
-    query = change_function_query(source_table, lo, hi)
-    reader = catalog._reader().option("dbtable", f"({query}) AS changes")
-    if pieces <= 1:
-        return reader.load()
-    predicates = [
-        f"CAST(SUBSTRING([__$seqval], 10, 1) AS INT) % {pieces} = {i}" for i in range(pieces)
-    ]
-    return catalog.spark.read.jdbc(
-        url=catalog.options["url"], table=f"({query}) AS changes", predicates=predicates,
-        properties={k: v for k, v in catalog.options.items() if k != "url"},
-    )
+    parts = []
+    for low, high in split_range(lo, hi, pieces):
+        query = change_function_query(source_table, low, high)
+        parts.append(catalog._reader().option("dbtable", f"({query}) AS changes").load())
+    return reduce(DataFrame.unionAll, parts)
+
+
+def unplaced_changes(changes: DataFrame) -> DataFrame:
+    """Changes whose start position is missing or malformed, in the columns of a change range."""
+    lsn, op = raw_column(changes, "start_lsn"), raw_column(changes, "operation")
+    c = F.col(lsn)
+    sound = F.octet_length(c) == POSITION_BYTES if isinstance(changes.schema[lsn].dataType, T.BinaryType) else c.rlike(HEX_POSITION_PATTERN)
+    return drop_end_lsn(changes.where(~F.coalesce(sound, F.lit(False)) & ~F.col(op).eqNullSafe(OP_UPDATE_BEFORE)))
 
 
 def _well_formed(changes: DataFrame) -> tuple[DataFrame, F.Column, bool]:
@@ -128,14 +139,6 @@ def table_bounds(changes: DataFrame) -> tuple[str | None, str | None]:
     return (row["lo"], row["hi"]) if row else (None, None)
 
 
-def table_high_watermark(changes: DataFrame | None) -> str:
-    """Greatest start position of a change table; an empty or absent feed is position zero."""
-    if changes is None:
-        return ZERO_POSITION
-    row = position_bound(changes, "max").first()
-    return row["lsn"] if row and row["lsn"] is not None else ZERO_POSITION
-
-
 def low_watermark(spark: SparkSession, catalog, source_tables: Iterable[str]) -> DataFrame:
     """Oldest position still available in each existing change table.
 
@@ -170,15 +173,19 @@ def high_watermark(spark: SparkSession, catalog, manifest: DataFrame) -> DataFra
 
 
 def _bounds(spark: SparkSession, catalog, source_tables: Iterable[str], agg: str, alias: str) -> DataFrame:
-    from tidemark.sources.catalog import change_table_name
-
     parts = []
     for source_table in dict.fromkeys(source_tables):
-        changes = catalog.find(change_table_name(source_table))
-        if changes is None:
+        name = F.lit(source_table).alias("source_table")
+        if catalog.retention_bounded:  # the database knows its bounds without a scan
+            try:
+                low, high = catalog.bounds(source_table)
+            except TableNotFoundError:
+                continue
+            parts.append(spark.range(1).select(name, F.lit(high if agg == "max" else low).cast("string").alias(alias)))
             continue
-        parts.append(position_bound(changes, agg).select(F.lit(source_table).alias("source_table"),
-                                                          F.col("lsn").alias(alias)))
+        changes = catalog.find_changes(source_table)
+        if changes is not None:
+            parts.append(position_bound(changes, agg).select(name, F.col("lsn").alias(alias)))
     if not parts:
         schema = T.StructType([T.StructField("source_table", T.StringType()), T.StructField(alias, T.StringType())])
         return spark.createDataFrame([], schema)

@@ -30,6 +30,7 @@ CHECKPOINT_SCHEMA = T.StructType(
         T.StructField("last_lsn", T.StringType()),
         T.StructField("written_at", T.TimestampNTZType()),
         T.StructField("data_path", T.StringType()),
+        T.StructField("replica_version", T.LongType()),
         T.StructField("stream_batch_id", T.LongType()),
     ]
 )
@@ -134,15 +135,16 @@ class CheckpointLog:
         written_at: datetime,
         data_path: str | None = None,
         stream_batch_id: int | None = None,
+        replica_version: int | None = None,
     ) -> Checkpoint:
-        """Append the next version of a table's checkpoint.
+        """Append the next version of a table's checkpoint, with the replica version that it stands for.
 
         Call only after the data the position stands for has been committed.
         """
         lsn = require_position(last_lsn)
         version = self._load(table_id)[1] + 1
         self.log.append_rows(
-            table_id, [(table_id, version, lsn, written_at, data_path, stream_batch_id)], tag=f"v{version:012d}-"
+            table_id, [(table_id, version, lsn, written_at, data_path, replica_version, stream_batch_id)], tag=f"v{version:012d}-"
         )
         committed = Checkpoint(table_id, version, lsn)
         self._state[table_id] = (committed, version)

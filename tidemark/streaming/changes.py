@@ -33,8 +33,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.envelope import SEQVAL, START_LSN
 from tidemark.operators.changes import clean_changes, drop_before_images, drop_end_lsn
 from tidemark.operators.keys import resolve_key_columns
-from tidemark.operators.merge import merge_latest, newer_changes, next_tombstones
-from tidemark.operators.profiling import FAULTS, fault_names
+from tidemark.operators.merge import deleted_positions, merge_latest, newer_changes
+from tidemark.operators.profiling import FAULTS, flag_faults
 from tidemark.plans.manifest import TableSpec
 from tidemark.plans.sync import SyncContext
 from tidemark.sinks.logs import path_safe, unique_suffix
@@ -54,11 +54,17 @@ class ChangeBatchWriter:
         spec: TableSpec,
         run_time: datetime | Callable[[], datetime] = utc_now,
         validate: bool = True,
+        stream_id: str | None = None,
     ):
         self.ctx = ctx
         self.spec = spec
         self.run_time = run_time
         self.validate = validate
+        self.stream_id = stream_id
+
+    def _stream(self, batch: DataFrame) -> str | None:
+        """Which stream a batch is of: Spark keeps the query's id in its checkpoint folder, so a restart keeps it too."""
+        return self.stream_id or batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
 
     def _time(self) -> datetime:
         return self.run_time() if callable(self.run_time) else self.run_time
@@ -68,13 +74,14 @@ class ChangeBatchWriter:
         current = ctx.replicas.current(spec.table_id)
         if current is None:
             raise LookupError(f"{spec.table_id} has no replica; load it before streaming changes")
-        if current.stream_batch_id is not None and batch_id <= current.stream_batch_id:
+        stream = self._stream(batch)
+        if current.stream_batch_id is not None and stream == current.stream_id and batch_id <= current.stream_batch_id:
             return
         keys = resolve_key_columns(spec.primary_key, current.schema.fieldNames())
         run_time = self._time()
         raw = drop_end_lsn(drop_before_images(batch))
         if self.validate:
-            raw = raw.withColumn(FAULTS, fault_names(raw, keys))
+            raw = flag_faults(raw, keys)
         staging = StagingTable(ctx.spark, ctx.staging_root, spec.table_id)
         if staging.stage(clean_changes(raw, run_time), first=True) == 0:
             return
@@ -90,20 +97,20 @@ class ChangeBatchWriter:
             + [T.StructField(START_LSN, T.StringType()), T.StructField(SEQVAL, T.StringType())]
         )
         tombstones = ctx.replicas.read_tombstones(current, tomb_schema)
-        touched = ctx.replicas.touched_dates(current, keys, changes)
-        keep = [part for part in current.parts if part.date not in touched]
-        target = ctx.replicas.read(spec.table_id, current, dates=touched)
+        touched = ctx.replicas.touched_parts(current, keys, changes)
+        keep = [part for part in current.parts if part not in touched]
+        target = ctx.replicas.read_parts(current, touched)
         newest = staging.observed.get("max_lsn")
         fresh_table = StagingTable(ctx.spark, ctx.staging_root, spec.table_id + ".newer")
         if fresh_table.stage(newer_changes(target, tombstones, changes, keys), first=True) == 0:
             return
         fresh = fresh_table.read()
-        replica, new_tombstones = merge_latest(target, fresh, keys), next_tombstones(tombstones, fresh, keys)
         last_lsn = max(p for p in (current.last_lsn, newest) if p is not None)
-        version = ctx.replicas.write(spec.table_id, replica, written_at=run_time, last_lsn=last_lsn,
-                                     tombstones=new_tombstones, stream_batch_id=batch_id, keep=keep)
+        version = ctx.replicas.write(spec.table_id, merge_latest(target, fresh, keys), written_at=run_time,
+                                     last_lsn=last_lsn, deleted=deleted_positions(fresh, keys),
+                                     stream_batch_id=batch_id, stream_id=stream, keep=keep)
         ctx.checkpoints.commit(spec.table_id, last_lsn, run_time, data_path=version.data_path,
-                               stream_batch_id=batch_id)
+                               stream_batch_id=batch_id, replica_version=version.version)
 
 
 def change_stream(spark, path: str, schema: T.StructType, max_files_per_trigger: int | None = None,
