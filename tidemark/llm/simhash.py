@@ -1,7 +1,8 @@
 """SimHash fingerprints and the search for those within a Hamming radius, in DataFrame operations only.
 
-Each word votes on 64 bits with its hash, longer words with more weight. Three
-counters of 21 bits share one 64-bit sum, so 22 sums hold all votes.
+Each word votes on 60 bits with its hash, longer words with more weight. Five
+counters of 12 bits share one sum, so 12 sums hold the votes of a few words;
+the few are chosen so that no counter can overflow.
 """
 
 from __future__ import annotations
@@ -12,38 +13,36 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BITS, _LANES, _WIDTH = 64, 22, 21
-#: Words whose votes fit in a counter, at the largest weight of 31.
-_CHUNK_BITS = 16
+_BITS, _WIDTH = 60, 12
+#: 128 words of the largest weight, 31, fit in a counter.
+_CHUNK_BITS = 7
 
 
-def add_fingerprints(texts: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
-    """Adds the 64-bit fingerprint (a whole number) of each whole text; equal texts have equal ones.
+def fingerprints(texts: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
+    """Replaces the text column by the 60-bit fingerprint (a whole number) of each whole text; equal texts have equal ones.
 
-    Words are separated by white space and ASCII punctuation, in lower case. A
-    null or wordless text has fingerprint 0. Copies of a text are read once.
-    A column called ``name`` in the input is replaced.
+    Words are separated by white space, in lower case. A null or wordless text
+    has fingerprint 0. The other columns stay; rows that are equal in all of
+    them and in their text come back once. A column called ``name`` in the
+    input is replaced.
     """
-    texts = texts.drop(name)
-    key = [F.xxhash64(text), F.hash(text, F.length(text))]
-    words = texts.select(*(k.alias(f"k{i}") for i, k in enumerate(key)), F.posexplode(F.split(F.lower(text), r"[\s\p{Punct}]+")).alias("at", "word")).where("word <> ''")
-    size = F.least(F.length("word"), F.lit(6))
-    votes = words.select("k0", "k1", F.shiftright("at", _CHUNK_BITS).alias("chunk"), F.xxhash64("word").alias("h"), F.least(size * size, F.lit(31)).cast("long").alias("w"))
-    # lane i counts bits i, i + 22 and i + 44 of the hashes
-    lanes = 1 | 1 << _WIDTH | 1 << 2 * _WIDTH
-
-    def spread(i: int) -> Column:
-        bits = [F.shiftleft(F.shiftrightunsigned("h", i + _LANES * j).bitwiseAND(F.lit(1).cast("long")), _WIDTH * j) for j in range(3) if i + _LANES * j < _BITS]
-        return reduce(Column.bitwiseOR, bits).bitwiseAND(F.lit(lanes).cast("long")) * F.col("w")
-
-    summed = votes.groupBy("k0", "k1", "chunk").agg(F.sum("w").alias("all"), *(F.sum(spread(i)).alias(f"s{i}") for i in range(_LANES)))
-    count = lambda bit: F.sum(F.shiftrightunsigned(f"s{bit % _LANES}", _WIDTH * (bit // _LANES)).bitwiseAND(F.lit((1 << _WIDTH) - 1).cast("long")))
-    total = summed.groupBy("k0", "k1").agg(F.sum("all").alias("all"), *(count(b).alias(f"b{b}") for b in range(_BITS)))
-    signs = [F.when(F.col(f"b{b}") * 2 > F.col("all"), F.shiftleft(F.lit(1).cast("long"), b)).otherwise(F.lit(0).cast("long")) for b in range(_BITS)]
-    # copies of a text have voted together, which leaves every majority as it is
-    prints = total.select("k0", "k1", reduce(Column.bitwiseOR, signs).alias(name))
-    keyed = texts.withColumns({"k0__": key[0], "k1__": key[1]})
-    return keyed.join(prints, (F.col("k0__") == F.col("k0")) & (F.col("k1__") == F.col("k1")), "left").select(*texts.columns, F.coalesce(name, F.lit(0).cast("long")).alias(name))
+    others = [c for c in texts.columns if c not in (text, name)]
+    keys = [F.col(f"`{c}`") for c in others]
+    row = next(n for n in ("row", *(f"row_{i}" for i in range(len(others) + 1))) if n not in others)
+    words = texts.select(*keys, F.xxhash64(text).alias(row), F.posexplode(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+")).alias("at__", "word__"))
+    size = F.least(F.octet_length("word__"), F.lit(6))
+    votes = words.select(*keys, row, F.shiftright("at__", _CHUNK_BITS).alias("chunk__"), F.xxhash64("word__").alias("h__"), F.least(size * size, F.lit(31)).cast("long").alias("w__"))
+    # sum i counts the votes on bits i, i + 12, i + 24, i + 36 and i + 48
+    lanes = F.lit(sum(1 << i for i in range(0, _BITS, _WIDTH))).cast("long")
+    sums = [F.sum(F.shiftrightunsigned("h__", i).bitwiseAND(lanes) * F.col("w__")).alias(f"s__{i}") for i in range(_WIDTH)]
+    summed = votes.groupBy(*keys, row, "chunk__").agg(F.sum("w__").alias("all__"), *sums)
+    packed = summed.select(*keys, row, "all__", F.posexplode(F.array(*(f"s__{i}" for i in range(_WIDTH)))).alias("i__", "s__"))
+    places = range(0, _BITS, _WIDTH)
+    counter = [F.sum(F.shiftrightunsigned("s__", p).bitwiseAND(F.lit((1 << _WIDTH) - 1).cast("long"))).alias(f"b__{p}") for p in places]
+    counted = packed.groupBy(*keys, row, "i__").agg(F.sum("all__").alias("all__"), *counter)
+    signs = [F.when(F.col(f"b__{p}") * 2 > F.col("all__"), F.lit(1 << p)).otherwise(F.lit(0)).cast("long") for p in places]
+    bits = F.call_function("shiftleft", reduce(Column.bitwiseOR, signs), F.col("i__"))
+    return counted.groupBy(*keys, row).agg(F.bit_or(bits).alias(name)).drop(row)
 
 
 def likeness(a: Column, b: Column) -> Column:
