@@ -55,21 +55,24 @@ def near_fingerprints(queries: DataFrame, prints: DataFrame, radius: int = 3, na
 
     Of ``radius + 2`` blocks of bits at least two agree, so a table for every
     pair of blocks, keyed by their bits, finds all of them; a pair of
-    fingerprints counts in the first table in which it meets. Returns
+    fingerprints counts in the first table in which it meets; a radius of up to
+    4 leaves room for the tables' numbers. Returns
     ``fingerprint``, ``near`` and ``distance``. Null fingerprints match nothing.
     """
+    if not 0 <= radius <= 4:
+        raise ValueError("the radius must be from 0 to 4")
     blocks = radius + 2
     cuts = [_BITS * i // blocks for i in range(blocks + 1)]
     masks = [((1 << high) - (1 << low)) for low, high in zip(cuts, cuts[1:])]
-    signed = lambda m: F.lit(m - (1 << 64) if m >> 63 else m).cast("long")
-    tables = [signed(masks[i] | masks[j]) for i, j in combinations(range(blocks), 2)]
+    tables = [F.lit(masks[i] | masks[j]).cast("long") for i, j in combinations(range(blocks), 2)]
 
     def filed(rows: DataFrame, out: str) -> DataFrame:
-        keys = F.array(*(F.struct(F.lit(i).alias("table"), F.col(out).bitwiseAND(mask).alias("key")) for i, mask in enumerate(tables)))
-        return rows.select(F.col(name).alias(out)).where(F.col(out).isNotNull()).distinct().select(out, F.inline(keys))
+        # the number of the table stands in the bits that fingerprints leave free
+        keys = F.array(*(F.col(out).bitwiseAND(mask) + F.lit((i << _BITS) - (1 << 64 if i > 7 else 0)).cast("long") for i, mask in enumerate(tables)))
+        return rows.select(F.col(name).alias(out)).where(F.col(out).isNotNull()).distinct().select(out, F.explode(keys).alias("key"))
 
     difference = F.col("fingerprint").bitwiseXOR(F.col("near"))
     first = F.coalesce(*(F.when(difference.bitwiseAND(mask) == 0, F.lit(i)) for i, mask in enumerate(tables)))
     a, b = filed(queries, "fingerprint").alias("a"), filed(prints, "near").alias("b")
-    meet = (F.col("a.table") == F.col("b.table")) & (F.col("a.key") == F.col("b.key")) & (F.bit_count(difference) <= radius) & (first == F.col("a.table"))
+    meet = (F.col("a.key") == F.col("b.key")) & (F.bit_count(difference) <= radius) & (first == F.shiftrightunsigned("a.key", _BITS))
     return a.join(b, meet).select("fingerprint", "near", F.bit_count(difference).alias("distance"))
