@@ -5,14 +5,14 @@ from pathlib import Path
 import pytest
 
 from compare import assert_same_rows
-from tidemark.queries import feed, jobs, merges
+from tidemark.queries import feed, jobs, merges, sales
 
 QUERY_DIR = Path(feed.__file__).parent
 SQL_FILES = sorted(QUERY_DIR.glob("*.sql"))
 
 
 def query_function(name):
-    for module in (feed, merges, jobs):
+    for module in (feed, merges, jobs, sales):
         if hasattr(module, name):
             return getattr(module, name)
     raise LookupError(name)

@@ -11,7 +11,7 @@ from tidemark.operators.changes import (
     snapshot_as_changes,
     stamp_sync_time,
 )
-from tidemark.operators.history import net_changes, state_as_of_position
+from tidemark.operators.history import net_changes, net_changes_by_day, state_as_of_position, version_history
 from tidemark.operators.keys import KeyResolutionError, resolve_key_columns
 from tidemark.operators.merge import (
     SchemaDriftError,
@@ -41,9 +41,11 @@ __all__ = [
     "merge_insert",
     "merge_update",
     "net_changes",
+    "net_changes_by_day",
     "rename_cdc_columns",
     "resolve_key_columns",
     "snapshot_as_changes",
     "stamp_sync_time",
     "state_as_of_position",
+    "version_history",
 ]

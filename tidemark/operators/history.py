@@ -2,16 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.envelope import OP_DELETE, OP_INSERT, OP_UPDATE_AFTER, OPERATION, SEQVAL, START_LSN
-from tidemark.functions.positions import ZERO_POSITION
-from tidemark.operators.changes import conform_types, hex_encode_binary, rename_cdc_columns, snapshot_as_changes
+from tidemark.functions.positions import ZERO_POSITION, canonical_position
+from tidemark.operators.changes import (
+    conform_types,
+    drop_before_images,
+    drop_end_lsn,
+    hex_encode_binary,
+    rename_cdc_columns,
+    snapshot_as_changes,
+)
 from tidemark.operators.merge import current_state, latest_per_key, q
 
+_SLICE = "__tidemark_slice"
+_NEXT = "__tidemark_next"
+_LATER = "__tidemark_later"
+
 
 def clean_without_time(raw: DataFrame) -> DataFrame:
     """Cleaned envelope and hex binaries, without a load time."""
@@ -62,3 +75,64 @@ def net_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
         .cast("bigint")
     )
     return kept.withColumn(OPERATION, net_op).drop("__first_op")
+
+
+def position_slice(bounds: Sequence[str]) -> Column:
+    """The number of the range a cleaned change falls in; each of the ascending ``bounds`` ends one, inclusive."""
+    if not bounds:
+        return F.lit(0)
+    return F.size(F.filter(F.array(*map(F.lit, bounds)), lambda bound: bound < q(START_LSN)))
+
+
+def version_history(snapshot: DataFrame, changes: DataFrame, keys: Sequence[str], bounds: Sequence[str] = ()) -> DataFrame:
+    """Every version of every row, with the positions from which and up to which it held.
+
+    The snapshot counts as inserts at position zero. A transaction's last change
+    of a key makes one version, from its position (``valid_from``) up to that of
+    the key's next change (``valid_to``, exclusive; NULL if none follows). Deletes
+    end a version and start none.
+
+    A key's changes are put in order within ranges of positions that end at
+    ``bounds``, so that several tasks share a key that changes all the time. The
+    ranges are then linked by their first positions, one row per key and range.
+    """
+    feed = snapshot_as_changes(snapshot).unionByName(drop_end_lsn(drop_before_images(changes)))
+    feed = clean_without_time(feed).withColumn(_SLICE, position_slice(bounds))
+    key_cols, place = [q(k) for k in keys], [*keys, _SLICE]
+    firsts = feed.groupBy(*key_cols, _SLICE).agg(F.min(START_LSN).alias(_LATER))
+    later = firsts.withColumn(_LATER, F.lead(_LATER).over(Window.partitionBy(*key_cols).orderBy(_SLICE)))
+    in_order = Window.partitionBy(*key_cols, _SLICE).orderBy(START_LSN, SEQVAL)
+    ordered = feed.withColumn(_NEXT, F.lead(START_LSN).over(in_order))
+    last_of_transaction = ordered.where(~F.col(_NEXT).eqNullSafe(F.col(START_LSN)) & ~q(OPERATION).eqNullSafe(OP_DELETE))
+    versions = last_of_transaction.join(later, place, "left")
+    payload = [q(c) for c in snapshot.columns]
+    return versions.select(*payload, q(START_LSN).alias("valid_from"), F.coalesce(_NEXT, _LATER).alias("valid_to"))
+
+
+def sync_day_ends(checkpoints: DataFrame, table_id: str) -> dict[date, str]:
+    """The greatest position that a table's checkpoints of each day record; one entry per day with a readable one."""
+    readable = checkpoints.where(F.col("table_id") == table_id).select(
+        F.to_date("written_at").alias("day"), canonical_position("last_lsn").alias("end"))
+    return {r["day"]: r["end"] for r in readable.dropna().groupBy("day").agg(F.max("end").alias("end")).collect()}
+
+
+def net_changes_by_day(changes: DataFrame, keys: Sequence[str], day_ends: Mapping[date, str]) -> DataFrame:
+    """Keys inserted, updated and deleted overall per sync date, zeros included.
+
+    A date covers the changes above all earlier dates' ends, up to its own. A
+    key counts once per date, as in :func:`net_changes`. Each key is reduced to
+    its first and last operation before the shuffle.
+    """
+    days = sorted(day_ends)
+    bounds = list(accumulate((day_ends[d] for d in days), max))
+    order = F.struct(START_LSN, SEQVAL)
+    per_key = changes.groupBy(position_slice(bounds).alias(_SLICE), *[q(k) for k in keys]).agg(
+        F.min_by(OPERATION, order).alias("first_op"), F.max_by(OPERATION, order).alias("last_op"))
+    inserted, deleted = F.col("first_op") == OP_INSERT, F.col("last_op") == OP_DELETE
+    counts = per_key.groupBy(_SLICE).agg(
+        F.count_if(inserted & ~deleted).alias("inserts"),
+        F.count_if(~inserted & ~deleted).alias("updates"),
+        F.count_if(~inserted & deleted).alias("deletes"),
+    )
+    dates = changes.sparkSession.createDataFrame(list(enumerate(days)), f"{_SLICE} int, sync_date date")
+    return dates.join(counts, _SLICE, "left").drop(_SLICE).fillna(0)

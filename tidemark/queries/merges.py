@@ -2,22 +2,35 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark.functions.positions import ZERO_POSITION
 from tidemark.operators import merge as m
 from tidemark.operators import profiling
 from tidemark.operators.changes import clean_changes, drop_before_images, drop_end_lsn
-from tidemark.operators.history import clean_without_time, net_changes, state_as_of_position
+from tidemark.operators.history import (
+    clean_without_time,
+    net_changes,
+    net_changes_by_day,
+    state_as_of_position,
+    sync_day_ends,
+    version_history,
+)
 from tidemark.operators.keys import resolve_key_columns
-from tidemark.plans.sync import initial_replica
+from tidemark.plans.sync import initial_replica, split_positions
 from tidemark.queries.common import (
     AS_OF_POSITION,
     DINING_TABLES,
     RANGE_HI,
     RANGE_LO,
+    RECEIPT_LINES,
     RECEIPTS,
     SNAPSHOT_TIME,
     SYNC_TIME,
+    catalog,
     read,
 )
 from tidemark.sources.scans import change_range_scan
@@ -101,3 +114,27 @@ def receipts_deleted_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     changes = read(spark, tables_dir, RECEIPTS.change_table_name)
     snapshot = read(spark, tables_dir, RECEIPTS.snapshot_name)
     return profiling.deleted_keys(changes, snapshot, _receipts_keys(changes))
+
+
+def receipts_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every receipt, with the log positions between which it held."""
+    snapshot = read(spark, tables_dir, RECEIPTS.snapshot_name)
+    changes = read(spark, tables_dir, RECEIPTS.change_table_name)
+    newest = catalog(spark, tables_dir).bounds(RECEIPTS.source_table)[1] or ZERO_POSITION
+    bounds = split_positions(changes, ZERO_POSITION, newest, ranges=32)
+    return version_history(snapshot, changes, _receipts_keys(snapshot), bounds)
+
+
+def net_changes_per_sync_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys inserted, updated and deleted overall per table and sync date, for the run report."""
+    checkpoints = read(spark, tables_dir, "sync_checkpoints")
+
+    def table_counts(spec) -> DataFrame:
+        changes = read(spark, tables_dir, spec.change_table_name)
+        newest = catalog(spark, tables_dir).bounds(spec.source_table)[1] or ZERO_POSITION
+        ends = sync_day_ends(checkpoints, spec.table_id) | {SYNC_TIME.date(): newest}
+        keys = resolve_key_columns(spec.primary_key, changes.columns)
+        counts = net_changes_by_day(clean_without_time(_whole_feed(changes)), keys, ends)
+        return counts.select(F.lit(spec.source_table).alias("source_table"), "*")
+
+    return reduce(DataFrame.unionByName, map(table_counts, (RECEIPTS, RECEIPT_LINES, DINING_TABLES)))

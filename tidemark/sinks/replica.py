@@ -1,18 +1,16 @@
-"""Replica versions made of date partitions, rewritten only where a batch touches them.
+"""Replica versions made of files, rewritten only where a batch touches them.
 
 A replica is Parquet partitioned by ``sync_date``, so readers may prune by the
 date of the load. Parquet has no row-level ``MERGE``, and writing over files
-being read would destroy them, so every write lands in new leaf directories
+being read would destroy them, so every write lands in new folders
 ``sync_date=<d>/tidemark_write=<unique id>`` below the table's data folder. A
-version is the list of leaf directories ("parts") it consists of, recorded in
-the replica log once the write has finished: a failed write is never seen, the
-previous version stays readable throughout, and the stored schema lets an
-empty replica read back fully typed.
-
-A merge rewrites only the date partitions that hold one of the batch's keys;
-every other part of the previous version is carried over by reference. Changes
-to a long-lived table mostly touch recent rows, so a sync costs what it
-changes rather than the size of the whole replica.
+version is the list of files ("parts") it consists of, recorded in the replica
+log once the write has finished: a failed write is never seen, the previous
+version stays readable throughout, and the stored schema lets an empty replica
+read back fully typed.
+
+A merge rewrites only the files that hold one of the batch's keys; every other
+part of the previous version is carried over by reference.
 """
 
 from __future__ import annotations
@@ -27,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from tidemark.functions.envelope import SYNC_DATE, SYNC_TIME
+from tidemark.functions.envelope import SEQVAL, START_LSN, SYNC_DATE, SYNC_TIME
 from tidemark.sinks.logs import RecordLog, path_safe, unique_suffix
 
 WRITE_COLUMN = "tidemark_write"
@@ -179,6 +177,17 @@ class ReplicaStore:
         touched = {r[0] for r in held.select(WRITE_COLUMN).distinct().collect()}
         return [p for p in version.parts if p.file in touched]
 
+    def changed_rows(self, old: ReplicaVersion, new: ReplicaVersion, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Rows that only the old version has, and rows that only the new one has.
+
+        Rows with the same key and position are the same. Files that both
+        versions consist of are not read.
+        """
+        both, same = set(old.parts) & set(new.parts), [*keys, START_LSN, SEQVAL]
+        gone = self.read_parts(old, [p for p in old.parts if p not in both])
+        come = self.read_parts(new, [p for p in new.parts if p not in both])
+        return gone.join(come.select(*same), same, "left_anti"), come.join(gone.select(*same), same, "left_anti")
+
     def write(
         self,
         table_id: str,
