@@ -29,6 +29,26 @@ def test_main_text():
     assert main_text(None) == main_text("") == main_text("<p></p>") == ""
 
 
+def test_main_text_keeps_low_lines_between_paragraphs():
+    long = ("A sentence of the article that goes on for a while, as articles do. " * 3).strip()
+    items = [f"List item {i:02}"[-10:] for i in range(12)]
+    source = "See <a href=1>a source with a rather long name, which links</a>"
+    menu = "".join(f"<li><a href={i}>Menu entry {i}</a></li>" for i in range(20))
+    story = f"<p>{long}</p><ul>{''.join(f'<li>{i}</li>' for i in items)}</ul><p>{source}</p><p>{long}</p>"
+    whole = "\n".join([long, *items, "See a source with a rather long name, which links", long])
+    assert main_text(f"<ul>{menu}</ul><div>{story}</div><ul>{menu}</ul>") == whole
+    contents = "".join(f"<li><a href=#{i}>Part {i}</a></li>" for i in range(9))
+    for tag in ("div", "article"):
+        assert main_text(f"<{tag}><p>{long}</p>{contents}<p>{long}</p></{tag}>") == "\n".join([long, *(f"Part {i}" for i in range(9)), long])
+
+
+def test_main_text_outside_marked_teasers():
+    long = ("A sentence of the article that goes on for a while, as articles do. " * 3).strip()
+    teasers = "".join(f"<article><h3><a href={i}>Other story {i}</a></h3><p>In short {i}.</p></article>" for i in range(8))
+    assert main_text(f"{teasers}<div><p>{long}</p><p>Yes.</p><p>{long}</p></div>{teasers}") == f"{long}\nYes.\n{long}"
+    assert main_text(f"<div><p>{long}</p></div><article><p>{long * 4}</p></article>") == long * 4
+
+
 def test_archives_read_back_and_do_not_vary(spark, tmp_path):
     same = "x" * 1500
     rows = [(1, "http://a", same), (2, None, same), (3, "http://c d", "short"), (4, "http://d", "short"), (5, "http://e", None), (9, "http://f", same)]

@@ -1,16 +1,19 @@
 """Extracts the main text of web pages by the distribution of text over lines.
 
 Markup becomes line breaks. The text lengths of neighbouring lines are summed;
-the article begins where the sums surge and ends where they dive. Elements that
-say themselves that they are no article (menus, adverts, comments) count as
-empty lines, and where a page marks its article, only lines inside it count.
+the article begins where the sums surge and ends where they dive, and every line
+between belongs to it. Elements that say themselves that they are no article
+(menus, adverts, comments) count as empty lines. Where a page marks an article,
+it is looked for there first, unless a text of its size stands outside.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate, pairwise
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -44,16 +47,16 @@ def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def text_lines(page: str) -> list[tuple[str, int, bool]]:
-    """Lines of text between block elements: the text, how much of it links, and whether it lies in a marked article."""
+def text_lines(page: str) -> list[tuple[str, int, int]]:
+    """Lines of text between block elements: the text, how much of it links, and the number of the marked article around it, or 0."""
     page = _RAW.sub(" ", page)
     lines, parts = [], []
-    skipped, depth, article, link, linked, last = "", 0, 0, False, 0, 0
+    skipped, depth, article, articles, link, linked, last = "", 0, 0, 0, False, 0, 0
 
     def end_line() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
-        lines.append((text, min(linked, len(text)), article > 0))
+        lines.append((text, min(linked, len(text)), articles if article else 0))
         parts.clear()
         linked = 0
 
@@ -78,6 +81,7 @@ def text_lines(page: str) -> list[tuple[str, int, bool]]:
             continue
         end_line()
         if name in ("article", "main"):
+            articles += not article and not closing
             article = max(0, article + (-1 if closing else 1))
         if not closing and name not in _VOID and _is_aside(name, attributes, article > 0):
             skipped, depth = name, 1
@@ -87,19 +91,49 @@ def text_lines(page: str) -> list[tuple[str, int, bool]]:
     return lines
 
 
+def _own(line: tuple[str, int, int]) -> int:
+    """Characters of a line outside links."""
+    return len(line[0]) - line[1]
+
+
+def _stretches(lines: list[tuple[str, int, int]], reach: int, surge: int, marked: bool = False) -> list[list[tuple[str, int, int]]]:
+    """The lines from each surge to its dive.
+
+    Low lines between two high ones stay, however many they are. Only links that
+    outweigh the text before or after them, as menus do, part two stretches.
+    """
+    own = [_own(line) for line in lines]
+    sums = [sum(own[max(0, i - reach) : i + reach + 1]) for i in range(len(lines))]
+    least = 1 if marked else max(1, min(surge, max(sums, default=0) / 4))
+    high = [i for i, (_, linked, _) in enumerate(lines) if sums[i] >= least and (marked or 2 * own[i] > linked)]
+    text, links = ([0, *accumulate(v)] for v in (own, (linked for _, linked, _ in lines)))
+    parted = [(a, b) for a, b in pairwise(high) if links[b] - links[a + 1] > min(text[a + 1], text[-1] - text[b])]
+    starts, ends = high[:1] + [b for _, b in parted], [a for a, _ in parted] + high[-1:]
+    return [lines[a : b + 1] for a, b in zip(starts, ends, strict=True)]
+
+
 def main_text(page: str | None, reach: int = 2, surge: int = 80) -> str:
-    """The lines between surges and dives of the text lengths, summed over ``reach`` lines to either side.
+    """All lines between surges and dives of the text lengths, summed over ``reach`` lines to either side.
 
     A surge takes ``surge`` characters outside links, or a quarter of the page's
-    largest sum if that is less; any text at all in a marked article.
+    largest sum if that is less; any text at all in a marked article. Marks count
+    unless a stretch outside them has half the text of the longest marked article.
+    Then the whole page is searched, without marked cards: those that link
+    and have less than ``surge`` characters besides.
     """
-    lines = text_lines(page or "")
-    marked = any(inside and text for text, _, inside in lines)
-    lines = [(text, linked) for text, linked, inside in lines if text and (inside or not marked)]
-    plain = [len(text) - linked for text, linked in lines]
-    sums = [sum(plain[max(0, i - reach) : i + reach + 1]) for i in range(len(lines))]
-    least = 1 if marked else min(surge, max(sums, default=0) / 4)
-    return "\n".join(text for (text, linked), own, around in zip(lines, plain, sums, strict=True) if around >= least and (marked or own > linked))
+    lines = [line for line in text_lines(page or "") if line[0]]
+    own, links = Counter(), Counter()
+    for line in lines:
+        own[line[2]] += _own(line)
+        links[line[2]] += line[1]
+    longest = max((n for article, n in own.items() if article), default=0)
+    outside = _stretches([line for line in lines if not line[2]], reach, surge)
+    marked = longest > 2 * max((sum(map(_own, stretch)) for stretch in outside), default=0)
+    if marked:
+        lines = [line for line in lines if line[2]]
+    else:
+        lines = [line for line in lines if not line[2] or not links[line[2]] or own[line[2]] >= surge]
+    return "\n".join(text for stretch in _stretches(lines, reach, surge, marked) for text, _, _ in stretch)
 
 
 def extract_main_text(pages: DataFrame, source: str = "html", name: str = "text") -> DataFrame:
