@@ -2,6 +2,8 @@
 
 import hashlib
 
+from pyspark.sql import functions as F
+
 from tidemark.llm.chat_format import read_examples, reply_examples
 from tidemark.llm.html_text import main_text
 from tidemark.llm.warc import read_archives, write_archives
@@ -61,3 +63,12 @@ def test_archives_read_back_and_do_not_vary(spark, tmp_path):
         payload = (html or "").encode()
         assert (found[key]["payload_bytes"], found[key]["payload_digest"]) == (len(payload), hashlib.sha1(payload).hexdigest())
     assert write_archives(pages.limit(0), f"file://{tmp_path}/none", "2026-01-01T00:00:00Z").count() == 0
+
+
+def test_archives_keep_each_payload_of_a_repeated_id(spark, tmp_path):
+    a, b, c = ("x" * 1500, "y" * 1500, "z" * 1500)
+    rows = [(1, a), (1, b), (1, c), (2, a), (3, b)]
+    pages = spark.createDataFrame(rows, "page_id long, html string").withColumn("url", F.lit("http://a"))
+    write_archives(pages, f"file://{tmp_path}/pages", "2026-01-01T00:00:00Z")
+    found = [(r["page_id"], r["refers_to"], r["payload"] and r["payload"].decode()) for r in read_archives(spark, f"file://{tmp_path}/pages").collect()]
+    assert sorted(found, key=str) == sorted([(1, 2, None), (1, 3, None), (1, None, c), (2, None, a), (3, None, b)], key=str)

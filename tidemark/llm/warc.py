@@ -63,10 +63,12 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
 
 def _with_revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
     """Adds ``refers_to``: of equal payloads of enough bytes, all but the one with the largest id refer to it."""
-    keys = pages.where(F.length("payload") >= least_bytes).select("page_id", F.sha2("payload", 256).alias("same"))
+    pages = pages.withColumn("same", F.when(F.length("payload") >= least_bytes, F.sha2("payload", 256)))
+    keys = pages.select("page_id", "same").where("same is not null")
     last = keys.groupBy("same").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    revisits = keys.join(last, "same").where("page_id < refers_to").select("page_id", "refers_to").distinct()
-    return pages.join(revisits, "page_id", "left")
+    revisits = keys.join(last, "same").where("page_id < refers_to").select("page_id", "same", "refers_to").distinct()
+    # an id may have several payloads, only some of them copies
+    return pages.join(revisits, ["page_id", "same"], "left").drop("same")
 
 
 def _shards(pages: DataFrame, shard_bytes: int, cells: int = 4096) -> F.Column:
