@@ -72,3 +72,9 @@ def test_archives_keep_each_payload_of_a_repeated_id(spark, tmp_path):
     write_archives(pages, f"file://{tmp_path}/pages", "2026-01-01T00:00:00Z")
     found = [(r["page_id"], r["refers_to"], r["payload"] and r["payload"].decode()) for r in read_archives(spark, f"file://{tmp_path}/pages").collect()]
     assert sorted(found, key=str) == sorted([(1, 2, None), (1, 3, None), (1, None, c), (2, None, a), (3, None, b)], key=str)
+
+
+def test_one_far_id_leaves_archives_of_even_size(spark, tmp_path):
+    pages = spark.range(300).selectExpr("if(id = 299, 1L << 62, id) as page_id", "'http://a' as url", "repeat(cast(id as string), 300) as html")
+    files = write_archives(pages, f"file://{tmp_path}/pages", "2026-01-01T00:00:00Z", shard_bytes=40_000).collect()
+    assert len(files) >= 8 and max(f["records"] for f in files) <= 60

@@ -16,6 +16,8 @@ import zlib
 from collections.abc import Iterator
 from uuid import uuid4
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -62,28 +64,41 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
 
 
 def _with_revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """Adds ``refers_to``: of equal payloads of enough bytes, all but the one with the largest id refer to it."""
+    """Adds ``same``, the hash of payloads of enough bytes, and rows without payload that say which copies refer to what.
+
+    Of equal payloads, all but the one with the largest id refer to it. Such a
+    row has ``refers_to`` and holds for the pages with its id and hash.
+    """
     pages = pages.withColumn("same", F.when(F.length("payload") >= least_bytes, F.sha2("payload", 256)))
     keys = pages.select("page_id", "same").where("same is not null")
     last = keys.groupBy("same").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
     revisits = keys.join(last, "same").where("page_id < refers_to").select("page_id", "same", "refers_to").distinct()
-    # an id may have several payloads, only some of them copies
-    return pages.join(revisits, ["page_id", "same"], "left").drop("same")
+    # a union deals each payload once, where a join would deal it once more
+    return pages.unionByName(revisits, allowMissingColumns=True)
+
+
+def _shards(pages: DataFrame, shard_bytes: int, cells: int = 1 << 16) -> F.Column:
+    """The shard of a page: ranges of ids with about equal numbers of bytes, the same on every run.
+
+    The ranges are put together from cells between ids chosen by their hash, so
+    cells are narrow where ids are dense, and don't depend on partitions.
+    """
+    every = max(1, pages.count() // cells)
+    chosen = pages.select("page_id").where(f"pmod(xxhash64(page_id), {every}) = 0 and page_id is not null").distinct()
+    limits = np.sort(chosen.toArrow()["page_id"].to_numpy())
 
+    @F.pandas_udf("long")
+    def cell(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(limits, ids, "right"))
 
-def _shards(pages: DataFrame, shard_bytes: int, cells: int = 4096) -> F.Column:
-    """The shard of a page: ranges of ids with about equal numbers of bytes, the same on every run."""
-    low, high = pages.agg(F.min("page_id"), F.max("page_id")).first()
-    width = max(1, ((high or 0) - (low or 0)) // cells + 1)
-    cell = F.coalesce(F.expr(f"(page_id - {low or 0}) div {width}"), F.lit(0))
-    sizes = dict(map(tuple, pages.groupBy(cell.alias("cell")).agg(F.sum(F.length("payload") + 512)).collect()))
-    shard, filled, numbers = 0, 0, []
-    for i in range(cells + 1):
-        if filled and filled + sizes.get(i, 0) > shard_bytes:
-            shard, filled = shard + 1, 0
-        filled += sizes.get(i, 0)
-        numbers.append(shard)
-    return F.get(F.array(*map(F.lit, numbers)), cell.cast("int"))
+    ids = pages.select(F.coalesce("page_id", F.lit(-(1 << 63))).alias("page_id"), (F.length("payload") + 512).alias("bytes"))
+    filled, starts = 0, []
+    for i, size in sorted(map(tuple, ids.groupBy(cell("page_id")).agg(F.sum("bytes")).collect())):
+        if filled and filled + size > shard_bytes:
+            starts.append(int(limits[i - 1]))
+            filled = 0
+        filled += size
+    return F.size(F.filter(F.array(*map(F.lit, starts)).cast("array<long>"), lambda start: start <= F.col("page_id")))
 
 
 def write_archives(pages: DataFrame, place: str, date: str, least_revisit_bytes: int = 1000, file_bytes: int = 1 << 30, shard_bytes: int = 4 << 30) -> DataFrame:
@@ -105,15 +120,20 @@ def write_archives(pages: DataFrame, place: str, date: str, least_revisit_bytes:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, folder = _open(place)
         files.create_dir(folder)
-        current, shard, number = None, None, 0
+        current, shard, number, copy = None, None, 0, (None, None, None)
 
         def close() -> pa.RecordBatch:
             current["out"].close()
             return pa.record_batch([[current["name"]], [current["temporary"]], [current["records"]], [current["bytes"]], [current["hash"].hexdigest()]], ["name", "temporary", "records", "bytes", "sha256"])
 
         for batch in batches:
-            for row in zip(*(batch[c] for c in ("shard", "page_id", "url", "payload", "refers_to")), strict=True):
-                to, page_id, url, payload, refers_to = (v.as_py() for v in row)
+            for row in zip(*(batch[c] for c in ("shard", "page_id", "url", "payload", "same", "refers_to")), strict=True):
+                to, page_id, url, payload, same, refers_to = (v.as_py() for v in row)
+                if refers_to is not None:
+                    copy = page_id, same, refers_to
+                    continue
+                if same is not None and copy[:2] == (page_id, same):
+                    refers_to = copy[2]
                 if current and (to != shard or current["bytes"] >= file_bytes):
                     yield close()
                     current = None
@@ -141,7 +161,7 @@ def write_archives(pages: DataFrame, place: str, date: str, least_revisit_bytes:
                     files.move(f"{folder}/{temporary}", f"{folder}/{name}")
             yield batch
 
-    in_order = dealt.repartition("shard").sortWithinPartitions("shard", "page_id", "url", "payload")
+    in_order = dealt.repartition("shard").sortWithinPartitions("shard", "page_id", "same", F.desc_nulls_last("refers_to"), "url", "payload")
     in_order.mapInArrow(write, _FILES).write.parquet(f"{place}/written")
     spark.read.parquet(f"{place}/written").mapInArrow(commit, _FILES).drop("temporary").write.parquet(f"{place}/manifest")
     return spark.read.parquet(f"{place}/manifest")
