@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
@@ -71,6 +72,14 @@ def test_toxicity_on_held_out_rows(spark, odd_documents):
     assert scored.where("toxicity.toxic between 0 and 1").count() == odd_documents.count()
 
 
+def test_toxicity_needs_labels_of_each_category(spark, odd_documents, no_documents):
+    labels = spark.createDataFrame([(4, 0, None), (6, 1, None)], "doc_id long, junk int, toxic int")
+    for table, missing in ((labels, "for toxic"), (labels.limit(0), "for junk, toxic")):
+        with pytest.raises(ValueError, match=missing):
+            fit_chain(odd_documents, table, ("junk", "toxic"))
+    assert score_toxicity(no_documents, fit_chain(no_documents, labels, ("junk", "toxic"))).count() == 0
+
+
 def test_packing_keeps_every_character(spark, odd_documents, no_documents):
     packed = pack_documents(odd_documents, {64: 64.0, 256: 256.0}).collect()
     texts = [r["text"] for r in odd_documents.collect() if r["text"]]

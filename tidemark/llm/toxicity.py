@@ -148,6 +148,9 @@ def fit_chain(documents: DataFrame, labels: DataFrame, categories: Sequence[str]
     labels: the id and a column of 0 and 1 for each category, in the order of
         the chain. A null trains no model of its category; ids without a
         document or a text count as empty texts or not at all.
+
+    Raises ``ValueError`` if there are documents, but none has a label for some
+    category: a model without examples would score every text alike.
     """
     chosen = labels.select(id_column, *categories).dropna(subset=[id_column]).dropna("all", subset=list(categories))
     chosen = chosen.dropDuplicates([id_column]).orderBy(F.xxhash64(id_column), id_column).limit(most_rows)
@@ -168,6 +171,9 @@ def fit_chain(documents: DataFrame, labels: DataFrame, categories: Sequence[str]
     counts = sample["feature"].combine_chunks().value_lengths().to_numpy()
     x = Features(sample.num_rows, np.repeat(np.arange(sample.num_rows), counts), sample["feature"].combine_chunks().flatten().to_numpy(), sample["value"].combine_chunks().flatten().to_numpy().astype(float))
     y = sample["labels"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(categories))
+    unlabelled = [name for name, column in zip(categories, y.T, strict=True) if np.isnan(column).all()]
+    if unlabelled and not documents.isEmpty():
+        raise ValueError(f"no document has a label for {', '.join(unlabelled)}")
     return Chain.fit(categories, x, y)
 
 
