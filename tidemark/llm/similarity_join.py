@@ -1,10 +1,10 @@
-"""Joins documents whose sets of word n-grams are alike, with a forest of MinHash prefix tries.
+"""Joins documents whose sets of word n-grams are alike, with bands of MinHash values.
 
-Every tree of the forest files a document under a sequence of MinHash values.
-Documents that share a prefix of it in any tree are candidates. Prefixes start
-long, where only near-identical sets meet, and are shortened until sets at the
-threshold meet with the wanted probability. All candidates are then compared
-exactly.
+Every band, here called a tree, files a document under one hash of several
+MinHash values. Documents that share it in any tree are candidates. The number
+of values is the largest with which sets at the threshold meet with the wanted
+probability; it depends on the settings, not on the data. All candidates are
+then compared exactly.
 """
 
 from __future__ import annotations
