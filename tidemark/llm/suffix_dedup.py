@@ -1,9 +1,8 @@
-"""Removes passages of bytes that occur more than once, with longest-previous-factor arrays.
+"""Removes passages of bytes that occur more than once, with suffix arrays.
 
-In suffix order, the longest earlier match of a position is its match with the
-previous or the next smaller position. Only matches of at least ``length``
-bytes count here, and equal strings stand in the order of their positions, so
-the previous smaller position of every string but the first is its neighbour.
+Only matches of at least ``length`` bytes count, so suffixes are sorted by that
+many bytes. Equal strings then stand side by side in the order of their
+positions; how far a match goes on beyond ``length`` is not computed.
 """
 
 from __future__ import annotations
