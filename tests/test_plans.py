@@ -30,6 +30,12 @@ def test_range_filter_is_pushed_to_the_scan(changes):
     assert "LessThanOrEqual(ct_start_lsn" in text
 
 
+def test_misplaced_positions_are_found_without_an_unfiltered_scan(changes):
+    text = formatted(change_range_scan(changes, RANGE_LO, RANGE_HI, unplaced=True))
+    pushed = next(line for line in text.splitlines() if "PushedFilters" in line)
+    assert "LessThanOrEqual(ct_start_lsn" in pushed and "IsNull(ct_start_lsn)" in pushed and "GreaterThan(ct_start_lsn" in pushed
+
+
 def test_latest_per_key_limits_rows_before_the_shuffle(changes):
     text = formatted(latest_per_key(clean_changes(changes, SYNC_TIME), ["pr_key"]))
     tree = text.split("\n\n\n")[0]

@@ -86,7 +86,23 @@ def test_stream_goes_on_after_an_overlong_position(spark, source, tmp_path):
     stream(spark, ctx, tmp_path / "a", tmp_path / "ca", change(1, "bad", 0, 4, b"\xff" * 12), change(2, "good", 9, 4))
     stream(spark, ctx, tmp_path / "a", tmp_path / "ca", change(4, "next", 12, 4))
     assert live(ctx) == {1: "v1", 2: "good", 3: "v3", 4: "next", 5: "v5", 6: "v6"}
-    assert ctx.checkpoints.current(SPEC.table_id).last_lsn == at(12)
+    # a stream doesn't know up to where the log is complete
+    assert ctx.checkpoints.current(SPEC.table_id).last_lsn == at(0)
+
+
+def test_batch_sync_brings_what_a_stream_has_not_delivered_yet(spark, source, tmp_path):
+    ctx = source.context(tmp_path / "root")
+    initial_load(ctx, SPEC, DAY[0])
+    late, newest, gone = change(1, "late", 50, 4), change(2, "newest", 100, 4), change(3, "v3", 90, 1)
+    stream(spark, ctx, tmp_path / "a", tmp_path / "ca", newest, gone)
+    source.log(late, change(2, "older", 60, 4), change(3, "older", 61, 4), newest, gone)
+    result = incremental_sync(ctx, SPEC, DAY[1])
+    assert (result.mode, result.from_lsn, result.to_lsn) == ("changes", at(0), at(100))
+    expected = {1: "late", 2: "newest", 4: "v4", 5: "v5", 6: "v6"}
+    assert live(ctx) == expected
+    stream(spark, ctx, tmp_path / "a", tmp_path / "ca", late, change(2, "older", 60, 4), change(3, "older", 61, 4))
+    assert live(ctx) == expected
+    assert incremental_sync(ctx, SPEC, DAY[2]).mode == "none"
 
 
 def test_row_committed_while_a_load_starts_arrives_with_the_next_sync(spark, source, tmp_path):
@@ -128,6 +144,11 @@ def test_missing_position_is_quarantined_and_a_column_named_faults_survives(spar
     initial_load(ctx, SPEC, DAY[0], replay_log=True)
     result = incremental_sync(ctx, SPEC, DAY[1])
     assert result.quarantined_rows == 1
+    # each stored row is set aside once, but a further copy is a row of its own
+    spark.createDataFrame([change(1, "c", 20, 4), rows[1]], RAW.replace("v string", "faults string")).write.mode("append").parquet(f"{place}/dbo_t_ct.parquet")
+    assert incremental_sync(ctx, SPEC, DAY[2]).quarantined_rows == 1
+    spark.createDataFrame([change(1, "b", 30, 4)], RAW.replace("v string", "faults string")).write.mode("append").parquet(f"{place}/dbo_t_ct.parquet")
+    assert incremental_sync(ctx, SPEC, DAY[3]).quarantined_rows == 0
     assert [(r["id"], r["faults"]) for r in ctx.replicas.read(SPEC.table_id).collect()] == [(1, "b")]
 
 
@@ -142,6 +163,23 @@ def test_stale_writer_fails(spark, source, tmp_path):
     ctx.replicas.write(SPEC.table_id, rows, DAY[1])  # after reading the log again
 
 
+def test_one_of_two_interleaved_writers_fails(spark, source, tmp_path):
+    ctx, other = source.context(tmp_path / "root"), source.context(tmp_path / "root")
+    initial_load(ctx, SPEC, DAY[0])
+    rows = other.replicas.read(SPEC.table_id).drop("sync_date")
+    append = ctx.replicas.log.append_first
+
+    def overtaken(*args):
+        # the other one commits when this one has written everything but its name
+        other.replicas.write(SPEC.table_id, rows.where("id > 3"), DAY[1])
+        return append(*args)
+
+    ctx.replicas.log.append_first = overtaken
+    with pytest.raises(StaleWriterError):
+        ctx.replicas.write(SPEC.table_id, rows.where("id < 3"), DAY[1])
+    assert set(live(source.context(tmp_path / "root"))) == {4, 5, 6}
+
+
 def test_checkpoint_past_the_end_stops_a_catch_up(source, tmp_path):
     source.log(change(1, "x", 10, 4))
     ctx = source.context(tmp_path / "root")

@@ -8,7 +8,7 @@ One failing table is reported and does not stop the others.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime
@@ -41,12 +41,18 @@ class ReplicationFailed(RuntimeError):
     """At least one table of a run failed; the report says which."""
 
 
-def connection_watermarks(catalogs: Mapping[str, object], entries: list[TableSpec]) -> tuple[dict[str, str], dict[TableSpec, str]]:
-    """Newest position per connection over its change tables, and why an entry's change table can't be read."""
-    marks, errors = {spec.connection_id: ZERO_POSITION for spec in entries}, {}
+def connection_watermarks(
+    catalogs: Mapping[str, object], entries: list[TableSpec], recorded: Mapping[str, str | None]
+) -> tuple[dict[str, str], dict[TableSpec, str]]:
+    """Newest position per connection over its change tables, and why an entry's change table can't be read.
+
+    ``recorded`` are the connections' positions so far. Only change rows from
+    there on are read, and no watermark falls below.
+    """
+    marks, errors = {spec.connection_id: recorded.get(spec.connection_id) or ZERO_POSITION for spec in entries}, {}
     for spec in entries:
         try:
-            newest = catalogs[spec.connection_id].bounds(spec.source_table)[1]
+            newest = catalogs[spec.connection_id].newest(spec.source_table, marks[spec.connection_id])
             marks[spec.connection_id] = max(marks[spec.connection_id], newest or ZERO_POSITION)
         except TableNotFoundError:
             continue
@@ -62,6 +68,7 @@ def replicate_tables(
     root: str,
     run_time: datetime,
     connection_id: str | None = None,
+    source_tables: Collection[str] | None = None,
     parallelism: int = 1,
     checkpoints=None,
 ) -> DataFrame:
@@ -70,7 +77,10 @@ def replicate_tables(
     ``catalog`` is the source of all connections, or a mapping from
     ``connection_id`` to each connection's own; an entry whose connection has
     none fails. Entries with ``active`` false are skipped (NULL counts as active); with
-    ``connection_id`` only that connection's entries run. Each entry is an
+    ``connection_id`` only that connection's entries run, and with
+    ``source_tables`` only those tables, up to the watermark of all. A
+    connection's watermark is recorded and never falls, even if the table that
+    had the newest change is inactive or unreadable later. Each entry is an
     initial load if its replica does not exist, else an incremental sync. Key
     names are checked against the source's columns before any data is read.
     Report columns: ``connection_id, target_dataset, target_table, mode,
@@ -94,7 +104,10 @@ def replicate_tables(
     specs.sort(key=lambda s: (s.connection_id, s.target_dataset, s.target_table))
     catalogs = catalog if isinstance(catalog, Mapping) else {spec.connection_id: catalog for spec in specs}
     ctx = SyncContext.under(spark, None, root, checkpoints=checkpoints)
-    marks, errors = connection_watermarks(catalogs, [spec for spec in specs if spec.connection_id in catalogs])
+    known = {c: ctx.watermarks.current(c) for c in {spec.connection_id for spec in specs}}
+    marks, errors = connection_watermarks(catalogs, [spec for spec in specs if spec.connection_id in catalogs], known)
+    marks = {c: ctx.watermarks.raise_to(c, mark, run_time) for c, mark in marks.items()}
+    specs = [spec for spec in specs if source_tables is None or spec.source_table in source_tables]
 
     def run(spec: TableSpec) -> tuple:
         target = (spec.connection_id, spec.target_dataset, spec.target_table)

@@ -27,18 +27,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.envelope import OPERATION, SYNC_DATE
+from tidemark.functions.envelope import OPERATION, SEQVAL, START_LSN, SYNC_DATE
 from tidemark.functions.positions import ZERO_POSITION, require_position
 from tidemark.operators.changes import clean_changes, snapshot_as_changes
 from tidemark.operators.keys import resolve_key_columns
-from tidemark.operators.merge import SchemaDriftError, current_state, deleted_positions, latest_per_key, merge_latest
+from tidemark.operators.merge import (
+    SchemaDriftError,
+    current_state,
+    deleted_positions,
+    latest_per_key,
+    merge_latest,
+    newer_changes,
+)
 from tidemark.operators.profiling import FAULTS, flag_faults
 from tidemark.plans.manifest import TableSpec
-from tidemark.sinks.logs import path_safe, unique_suffix
+from tidemark.sinks.quarantine import QuarantineTable
 from tidemark.sinks.replica import ReplicaStore, ReplicaVersion
 from tidemark.sinks.staging import StagingTable
 from tidemark.sources.catalog import TableNotFoundError
 from tidemark.state.checkpoints import CheckpointLog
+from tidemark.state.watermarks import WatermarkLog
 
 
 class CheckpointAheadError(RuntimeError):
@@ -58,6 +66,10 @@ class SyncContext:
     replicas: ReplicaStore
     checkpoints: CheckpointLog
     staging_root: str
+    watermarks: WatermarkLog | None = None
+
+    def __post_init__(self):
+        self.watermarks = self.watermarks or WatermarkLog(self.spark, f"{self.replicas.root}/_watermarks")
 
     @classmethod
     def under(cls, spark: SparkSession, catalog, root: str, checkpoints: CheckpointLog | None = None) -> SyncContext:
@@ -151,12 +163,31 @@ def initial_load(
     return SyncResult(spec.table_id, "snapshot", rows=version.rows, to_lsn=checkpoint, replica=version)
 
 
+def log_end(ctx: SyncContext, spec: TableSpec, last: str | None) -> tuple[str | None, str]:
+    """The oldest retained position, if it is needed, and the position up to which the table's log is known.
+
+    Only positions from the checkpoint on are read, if there is one. A table
+    that has been quiet since its connection was further on is known up to its
+    checkpoint.
+    """
+    if last is not None and not ctx.catalog.retention_bounded:
+        newest = ctx.catalog.newest(spec.source_table, last)
+        if newest is not None:
+            return None, newest
+    low, newest = ctx.catalog.bounds(spec.source_table)
+    newest = newest or ZERO_POSITION
+    if last is not None and newest < last <= (ctx.watermarks.current(spec.connection_id) or ZERO_POSITION):
+        newest = last
+    return low, newest
+
+
 def incremental_sync(
     ctx: SyncContext,
     spec: TableSpec,
     run_time: datetime,
     watermark: str | None = None,
     validate: bool = True,
+    more_follows: bool = False,
 ) -> SyncResult:
     """Apply the change range from the checkpoint up to the high watermark.
 
@@ -169,20 +200,24 @@ def incremental_sync(
     With ``validate`` every row's envelope and key are checked as it is staged
     (a position or sequence value that is not 10 bytes, an operation outside 1
     to 4, a NULL key part). Failing rows are set aside in a quarantine table
-    with the names of their faults and only valid rows are merged.
+    with the names of their faults, each once however many runs meet it, and
+    only valid rows are merged. ``more_follows`` says that the log is known to
+    go on after the watermark; misplaced positions are left to the last range.
+
+    Once a stream has written to a replica, changes are compared with the
+    positions that it holds, since it may be ahead of the checkpoint.
     """
     current = ctx.replicas.current(spec.table_id)
     if current is None:
         return initial_load(ctx, spec, run_time, watermark=watermark)
     ctx.catalog.refresh(spec.source_table)
     keys = resolve_key_columns(spec.primary_key, current.schema.fieldNames())
+    checkpoint = ctx.checkpoints.current(spec.table_id)
+    last = checkpoint.last_lsn if checkpoint else None
     low = None
     if watermark is None:
-        low, watermark = ctx.catalog.bounds(spec.source_table)
-        watermark = watermark or ZERO_POSITION
+        low, watermark = log_end(ctx, spec, last)
     hi = require_position(watermark)
-    checkpoint = ctx.checkpoints.current(spec.table_id)
-    last = checkpoint.last_lsn if checkpoint else None
     if last is not None and last == hi:
         return SyncResult(spec.table_id, "none", rows=current.rows, from_lsn=last, to_lsn=hi, replica=current)
     if last is not None and last > hi:
@@ -198,42 +233,67 @@ def incremental_sync(
         lo = low or hi
     else:
         lo = last
-    ranged = ctx.catalog.change_range(spec.source_table, lo, hi)
-    cleaned = clean_changes(ranged, run_time)
+    if validate and not more_follows and not ctx.catalog.retention_bounded:  # a database has no malformed positions
+        ranged = ctx.catalog.change_range(spec.source_table, lo, hi, unplaced=True)
+    else:
+        ranged = ctx.catalog.change_range(spec.source_table, lo, hi)
     replica_columns = [c for c in current.schema.fieldNames() if c != SYNC_DATE]
-    extra = [c for c in cleaned.columns if c not in replica_columns]
+    extra = [c for c in clean_changes(ranged, run_time).columns if c not in replica_columns]
     if extra:
         raise SchemaDriftError(f"{spec.table_id}: change rows have columns the replica lacks: {', '.join(extra)}")
-    if validate:
-        if not ctx.catalog.retention_bounded:  # a database has no malformed positions
-            ranged = ranged.unionByName(ctx.catalog.unplaced_changes(spec.source_table))
-        cleaned = clean_changes(flag_faults(ranged, keys), run_time)
+    batch, result = stage_batch(ctx, spec, clean_changes(flag_faults(ranged, keys) if validate else ranged, run_time))
+    result.from_lsn, result.to_lsn, version = lo, hi, current
+    if batch is not None:
+        compared = current.stream_id is not None
+        version = merge_batch(ctx, spec, current, batch, run_time, hi, compared) or current
+    result.rows, result.replica = version.rows, version
+    ctx.checkpoints.commit(spec.table_id, hi, run_time, data_path=version.data_path, replica_version=version.version)
+    return result
+
+
+def stage_batch(ctx: SyncContext, spec: TableSpec, cleaned: DataFrame) -> tuple[DataFrame | None, SyncResult]:
+    """Write a batch's rows and read the sound ones back (None if there are none); faulty ones are set aside."""
     staging = StagingTable(ctx.spark, ctx.staging_root, spec.table_id)
     staged = staging.stage(cleaned, first=True)
-    batch = staging.read()
-    quarantined, quarantine_path = 0, None
-    if validate:
-        faulty = batch.where(F.size(FAULTS) > 0)
-        if staging.observed.get("faulty", 0):
-            quarantine_path = f"{ctx.staging_root}/_quarantine/{path_safe(spec.table_id)}/{unique_suffix()}"
-            faulty.write.mode("errorifexists").parquet(quarantine_path)
-            quarantined = int(staging.observed["faulty"])
+    batch, result = staging.read(), SyncResult(spec.table_id, "changes", staged_rows=staged)
+    faulty = staging.observed.get("faulty", 0)
+    if faulty:
+        aside = QuarantineTable(ctx.spark, ctx.staging_root, spec.table_id)
+        result.quarantined_rows, result.quarantine_path = aside.add(batch.where(F.size(FAULTS) > 0))
+    if FAULTS in batch.columns:
         batch = batch.where(F.size(FAULTS) == 0).drop(FAULTS)
-    if staged - quarantined == 0:
-        ctx.checkpoints.commit(spec.table_id, hi, run_time, data_path=current.data_path, replica_version=current.version)
-        return SyncResult(spec.table_id, "changes", rows=current.rows, staged_rows=staged, from_lsn=lo, to_lsn=hi,
-                          replica=current, quarantined_rows=quarantined, quarantine_path=quarantine_path)
-    # the newest changes are written once; finding the touched files, merging and tombstones all read them
-    newest = StagingTable(ctx.spark, ctx.staging_root, spec.table_id + ".newest")
-    newest.stage(latest_per_key(batch, keys).where(F.col(OPERATION).isNotNull()), first=True)
-    latest = newest.read()
-    touched = ctx.replicas.touched_parts(current, keys, latest)
-    keep = [part for part in current.parts if part not in touched]
-    merged = merge_latest(ctx.replicas.read_parts(current, touched), latest, keys)
-    version = ctx.replicas.write(spec.table_id, merged, written_at=run_time, last_lsn=hi, keep=keep, deleted=deleted_positions(latest, keys))
-    ctx.checkpoints.commit(spec.table_id, hi, run_time, data_path=version.data_path, replica_version=version.version)
-    return SyncResult(spec.table_id, "changes", rows=version.rows, staged_rows=staged, from_lsn=lo, to_lsn=hi,
-                      replica=version, quarantined_rows=quarantined, quarantine_path=quarantine_path)
+    return (batch if staged > faulty else None), result
+
+
+def merge_batch(ctx: SyncContext, spec: TableSpec, current: ReplicaVersion, batch: DataFrame, run_time: datetime, last_lsn: str | None,
+                compared: bool, stream: tuple[str | None, int | None] | None = None) -> ReplicaVersion | None:
+    """Merge a staged batch into the replica's files that it touches, as the next version.
+
+    With ``compared`` only changes newer than what the replica holds of their
+    key count; None if there are none. ``stream`` is the id of a stream and of
+    its micro-batch; other writers carry over the replica's own.
+    """
+    keys = resolve_key_columns(spec.primary_key, current.schema.fieldNames())
+    touched = ctx.replicas.touched_parts(current, keys, batch)
+    target = ctx.replicas.read_parts(current, touched)
+    if compared:
+        types = {f.name: f.dataType for f in current.schema.fields}
+        text = [T.StructField(c, T.StringType()) for c in (START_LSN, SEQVAL)]
+        tombstones = ctx.replicas.read_tombstones(current, T.StructType([T.StructField(k, types[k]) for k in keys] + text))
+        newest = newer_changes(target, tombstones, batch, keys)
+    else:
+        newest = latest_per_key(batch, keys).where(F.col(OPERATION).isNotNull())
+    # written once; the merge and the tombstones both read them
+    staging = StagingTable(ctx.spark, ctx.staging_root, spec.table_id + ".newest")
+    if staging.stage(newest, first=True) == 0 and compared:
+        return None
+    latest = staging.read()
+    stream_id, batch_id = stream or (current.stream_id, current.stream_batch_id)
+    return ctx.replicas.write(
+        spec.table_id, merge_latest(target, latest, keys), written_at=run_time, last_lsn=last_lsn, cluster_by=keys,
+        keep=[part for part in current.parts if part not in touched], deleted=deleted_positions(latest, keys),
+        stream_id=stream_id, stream_batch_id=batch_id,
+    )
 
 
 def split_positions(ranged: DataFrame, lo: str, hi: str, ranges: int) -> list[str]:
@@ -292,11 +352,12 @@ def catch_up_sync(
         else:
             bounds = [high]
     results = []
-    for bound in sorted(require_position(b) for b in bounds):
+    bounds = sorted(require_position(b) for b in bounds)
+    for bound in bounds:
         current = ctx.checkpoints.current(spec.table_id)
         if current is not None and current.last_lsn is not None and current.last_lsn > bound:
             continue
-        results.append(incremental_sync(ctx, spec, run_time, watermark=bound))
+        results.append(incremental_sync(ctx, spec, run_time, watermark=bound, more_follows=bound < bounds[-1]))
     return results
 
 

@@ -10,12 +10,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.operators import profiling
 from tidemark.operators.changes import hex_encode_binary
 from tidemark.operators.keys import resolve_key_columns
-from tidemark.plans.replicate import replicate_tables
+from tidemark.plans.replicate import raise_if_failed, replicate_tables
 from tidemark.plans.sync import SyncContext, SyncResult, catch_up_sync, incremental_sync, initial_load
 from tidemark.queries.common import (
     DINING_TABLES,
@@ -27,8 +26,8 @@ from tidemark.queries.common import (
     catalog,
 )
 from tidemark.session import new_run_root
+from tidemark.sinks.replica import ReplicaStore
 from tidemark.sinks.retention import unneeded_files
-from tidemark.sources import scans
 from tidemark.state.checkpoints import HISTORY_COLUMNS, CheckpointLog
 
 
@@ -130,13 +129,13 @@ def dining_tables_replica(spark: SparkSession, tables_dir: str) -> DataFrame:
 def menu_catalog_replica(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dish list after its first load and a later run, which has no changes to read and leaves it as it is."""
     cat, root = catalog(spark, tables_dir), new_run_root(spark, "menu")
-    manifest = cat.read("sync_manifest")
-    only = F.col("source_table") == MENU_CATALOG.source_table
-    high = scans.high_watermark(spark, cat, manifest).where(F.col("connection_id") == MENU_CATALOG.connection_id).first()
-    ctx = SyncContext.under(spark, cat, root)
-    initial_load(ctx, MENU_CATALOG, SNAPSHOT_TIME, watermark=high["high_lsn"])
-    replicate_tables(spark, manifest.where(only), cat, root, SYNC_TIME)
-    return ctx.replicas.read(MENU_CATALOG.table_id)
+    for time, mode in ((SNAPSHOT_TIME, "snapshot"), (SYNC_TIME, "none")):
+        report = replicate_tables(spark, cat.read("sync_manifest"), cat, root, time, connection_id=MENU_CATALOG.connection_id,
+                                  source_tables=[MENU_CATALOG.source_table])
+        raise_if_failed(report)
+        if [r["mode"] for r in report.collect()] != [mode]:
+            raise RuntimeError(f"the run of {time} should have been: {mode}")
+    return ReplicaStore(spark, root).read(MENU_CATALOG.table_id)
 
 
 def unneeded_receipts_files(spark: SparkSession, tables_dir: str) -> DataFrame:

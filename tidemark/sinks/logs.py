@@ -12,6 +12,7 @@ import re
 import uuid
 from datetime import datetime, timezone
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -25,6 +26,29 @@ def path_safe(name: str) -> str:
     return safe
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
+def move_to_free_name(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a folder, or leave it and return False if the new name is taken.
+
+    This is one step where the file system renames in one step, as HDFS does.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    place = jvm.org.apache.hadoop.fs.Path(target)
+    place.getFileSystem(conf).mkdirs(place.getParent())
+    options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(place.toUri(), conf).rename(jvm.org.apache.hadoop.fs.Path(source), place, options)
+    except Py4JJavaError as exc:
+        if path_exists(spark, target):
+            return False
+        raise exc
+    return True
+
+
 def unique_suffix() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
@@ -54,10 +78,6 @@ class RecordLog:
                 return self.spark.createDataFrame([], self.schema)
             raise
 
-    def exists(self, path: str) -> bool:
-        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        return folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
-
     def newest(self, table_id: str) -> str | None:
         """The last folder, by name, that a finished write left for a table; only names are listed."""
         jvm = self.spark.sparkContext._jvm
@@ -74,5 +94,14 @@ class RecordLog:
         rows.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(path)
         return path
 
+    def append_first(self, table_id: str, name: str, rows: list[tuple], drafts: str) -> bool:
+        """Append records under a name that only one writer can take; False if it is taken.
+
+        The records are written below ``drafts`` first and appear as a whole.
+        """
+        draft = f"{drafts.rstrip('/')}/{path_safe(table_id)}/{unique_suffix()}"
+        self.spark.createDataFrame(rows, self.schema).write.mode("errorifexists").parquet(draft)
+        return move_to_free_name(self.spark, draft, f"{self.root}/{path_safe(table_id)}/{name}")
+
     def append_rows(self, table_id: str, rows: list[tuple], tag: str = "") -> str:
         return self.append(table_id, self.spark.createDataFrame(rows, self.schema), tag)

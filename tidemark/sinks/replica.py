@@ -7,10 +7,13 @@ being read would destroy them, so every write lands in new folders
 version is the list of files ("parts") it consists of, recorded in the replica
 log once the write has finished: a failed write is never seen, the previous
 version stays readable throughout, and the stored schema lets an empty replica
-read back fully typed.
+read back fully typed. The record takes the name of its version, which only one
+writer can have; a writer that comes second fails.
 
 A merge rewrites only the files that hold one of the batch's keys; every other
-part of the previous version is carried over by reference.
+part of the previous version is carried over by reference. Files are cut by
+ranges of keys, and the version says which, so a merge looks for its keys only
+where they can be.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from tidemark.functions.envelope import SEQVAL, START_LSN, SYNC_DATE, SYNC_TIME
+from tidemark.sinks.key_ranges import comparable, from_text, key_ranges, overlapping, to_text
 from tidemark.sinks.logs import RecordLog, path_safe, unique_suffix
 
 WRITE_COLUMN = "tidemark_write"
@@ -53,11 +57,24 @@ REPLICA_LOG_SCHEMA = T.StructType(
 
 @dataclass(frozen=True)
 class ReplicaPart:
-    """One file of a replica, named from the replica's folder; its rows have one sync date."""
+    """One file of a replica, named from the replica's folder; its rows have one sync date.
+
+    ``least`` and ``greatest`` are its first and last key, where they are known.
+    """
 
     file: str
     date: str | None
     rows: int
+    least: tuple | None = None
+    greatest: tuple | None = None
+
+    @classmethod
+    def from_record(cls, record: dict) -> ReplicaPart:
+        bounds = (tuple(record[name]) if record.get(name) is not None else None for name in ("least", "greatest"))
+        return cls(record["file"], record["date"], record["rows"], *bounds)
+
+    def to_record(self) -> dict:
+        return {name: value for name, value in vars(self).items() if value is not None or name == "date"}
 
 
 @dataclass(frozen=True)
@@ -115,7 +132,7 @@ class ReplicaStore:
         if newest is None:
             return None
         row = self.log.read_pattern(newest).first()
-        parts = tuple(ReplicaPart(p["file"], p["date"], p["rows"]) for p in json.loads(row["parts_json"]))
+        parts = tuple(map(ReplicaPart.from_record, json.loads(row["parts_json"])))
         return ReplicaVersion(
             table_id=row["table_id"],
             version=row["replica_version"],
@@ -163,19 +180,31 @@ class ReplicaStore:
         return self.spark.read.schema(key_schema).parquet(*version.tombstones)
 
     def touched_parts(self, version: ReplicaVersion, keys: Sequence[str], batch: DataFrame) -> list[ReplicaPart]:
-        """The version's files that hold a key of ``batch``.
+        """The version's files that hold a key of ``batch``, a table that was written.
 
-        Only the key columns are read, the batch's keys are the small side of a
-        semi join, and only file names reach the driver.
+        Files whose range has none of the batch's keys aren't read. Of the others
+        only the key columns are, the batch's keys are the small side of a semi
+        join, and only file names reach the driver.
         """
         if len(version.parts) <= 1:
             return list(version.parts)
+        parts = self._possible_parts(version, keys, batch)
+        if not parts:
+            return []
         quoted = [F.col(f"`{k}`") for k in keys]
-        paths = [f"{version.data_path}/{p.file}" for p in version.parts]
+        paths = [f"{version.data_path}/{p.file}" for p in parts]
         rows = self.spark.read.option("basePath", version.data_path).schema(version.schema).parquet(*paths)
         held = rows.select(*quoted, F.expr(_FILE).alias(WRITE_COLUMN)).join(batch.select(*quoted).distinct(), list(keys), "left_semi")
         touched = {r[0] for r in held.select(WRITE_COLUMN).distinct().collect()}
-        return [p for p in version.parts if p.file in touched]
+        return [p for p in parts if p.file in touched]
+
+    def _possible_parts(self, version: ReplicaVersion, keys: Sequence[str], batch: DataFrame) -> list[ReplicaPart]:
+        """The files whose range of keys has a key of the batch, and those without a known range."""
+        if not comparable(version.schema, keys) or all(p.least is None for p in version.parts):
+            return list(version.parts)
+        ranges = key_ranges(batch, keys, batch.count())
+        read = lambda key: from_text(key, version.schema, keys)
+        return [p for p in version.parts if p.least is None or overlapping(ranges, read(p.least), read(p.greatest))]
 
     def changed_rows(self, old: ReplicaVersion, new: ReplicaVersion, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """Rows that only the old version has, and rows that only the new one has.
@@ -204,8 +233,11 @@ class ReplicaStore:
 
         ``sync_date`` is derived from ``sync_time``. ``deleted`` holds the keys
         that this version deletes, with their positions; they join the earlier
-        versions' tombstones. ``cluster_by`` sorts the files by ranges of keys,
-        so that later changes of neighbouring keys touch few of them.
+        versions' tombstones. ``cluster_by``, the key, sorts the files by ranges
+        of keys, so that later changes of neighbouring keys touch few of them.
+
+        Raises :class:`StaleWriterError` if another writer has committed since
+        this store read the log; nothing of this write is seen then.
         """
         if WRITE_COLUMN in rows.columns:
             raise ValueError(f"column name {WRITE_COLUMN} is reserved for replica storage")
@@ -228,7 +260,7 @@ class ReplicaStore:
             .partitionBy(SYNC_DATE, WRITE_COLUMN)
             .parquet(data_path)
         )
-        new_parts = self._written_parts(data_path, schema, write_id)
+        new_parts = self._written_parts(data_path, schema, write_id, cluster_by if comparable(schema, cluster_by) else ())
         tombstones = previous.tombstones if previous else ()
         if deleted is not None:
             path = f"{table_dir}/tombstones/{write_id}"
@@ -238,26 +270,28 @@ class ReplicaStore:
             tombstones = (*tombstones, path)
         parts = tuple(keep) + tuple(new_parts)
         total = sum(p.rows for p in parts)
-        parts_json = json.dumps([{"file": p.file, "date": p.date, "rows": p.rows} for p in parts])
+        parts_json = json.dumps([p.to_record() for p in parts])
         record = (table_id, version, data_path, parts_json, json.dumps(tombstones), schema.json(), total, last_lsn,
                   stream_batch_id, stream_id, written_at)
-        newest = self._read_current(table_id)
-        if (newest.version if newest else 0) >= version:
+        if not self.log.append_first(table_id, f"v{version:012d}", [record], f"{self.root}/_staging/_replica_log"):
             self._current.pop(table_id, None)
             raise StaleWriterError(f"{table_id}: version {version} has been committed by another writer")
-        self.log.append_rows(table_id, [record], tag=f"v{version:012d}-")
         committed = ReplicaVersion(table_id, version, data_path, parts, tombstones, schema, total, last_lsn,
                                    stream_batch_id, stream_id)
         self._current[table_id] = committed
         return committed
 
-    def _written_parts(self, data_path: str, schema: T.StructType, write_id: str) -> list[ReplicaPart]:
-        """The files of one write with their row counts; counting reads only Parquet footers."""
+    def _written_parts(self, data_path: str, schema: T.StructType, write_id: str, keys: Sequence[str]) -> list[ReplicaPart]:
+        """The files of one write with their row counts and first and last keys; only key columns are read."""
         try:
             written = self.spark.read.option("basePath", data_path).schema(schema).parquet(f"{data_path}/*/{WRITE_COLUMN}={write_id}")
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc):  # nothing to write leaves no folder
                 return []
             raise
-        counts = written.groupBy(SYNC_DATE, F.expr(_FILE).alias(WRITE_COLUMN)).count().collect()
-        return sorted((ReplicaPart(r[1], _date_text(r[0]), int(r[2])) for r in counts), key=lambda p: p.file)
+        columns = [F.col(f"`{k}`") for k in keys]
+        # a plain value is cheaper to aggregate than a struct
+        key = F.struct(*columns) if len(keys) > 1 else columns[0] if keys else F.lit(None)
+        found = written.groupBy(SYNC_DATE, F.expr(_FILE).alias(WRITE_COLUMN)).agg(F.count(F.lit(1)), F.min(key), F.max(key)).collect()
+        text = lambda key: None if key is None else tuple(to_text(key if len(keys) > 1 else [key]))
+        return sorted((ReplicaPart(r[1], _date_text(r[0]), int(r[2]), text(r[3]), text(r[4])) for r in found), key=lambda p: p.file)

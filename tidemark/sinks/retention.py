@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.sinks.logs import path_exists
 from tidemark.sinks.replica import ReplicaStore
 
 _KINDS = ("_staging", "replicas", "_replica_log")
@@ -41,7 +42,7 @@ def unneeded_files(replicas: ReplicaStore, keep_versions: int = 2) -> DataFrame:
 
     needed = kept.select("data_path", "parts_json", "tombstones_json", "log").mapInArrow(named, "needed string").distinct()
     # the files' names and sizes alone; their contents are not read
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([f"{root}/{k}" for k in _KINDS if replicas.log.exists(f"{root}/{k}")])
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([f"{root}/{k}" for k in _KINDS if path_exists(spark, f"{root}/{k}")])
     listed = files.select(F.regexp_extract("path", f"/({'|'.join(_KINDS)})/.*$", 1).alias("kind"), "path", F.col("length").alias("bytes"))
     place = F.regexp_extract("path", f"/((?:{'|'.join(_KINDS)})/.*)$", 1)
     listed = listed.withColumn("place", place).withColumn("folder", F.regexp_extract("place", "^(.*)/[^/]+$", 1))

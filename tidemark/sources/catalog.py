@@ -100,17 +100,17 @@ class FileCatalog:
 
         return table_bounds(self.changes(source_table))
 
-    def change_range(self, source_table: str, lo: str, hi: str) -> DataFrame:
-        """Changes with ``lo <= start position <= hi``, before-images left out."""
-        from tidemark.sources.scans import change_range_scan
+    def newest(self, source_table: str, since: str) -> str | None:
+        """Newest position of the table's change table from ``since`` on; older row groups aren't read."""
+        from tidemark.sources.scans import newest_position
 
-        return change_range_scan(self.changes(source_table), lo, hi)
+        return newest_position(self.changes(source_table), since)
 
-    def unplaced_changes(self, source_table: str) -> DataFrame:
-        """Changes whose position is missing or malformed, which no range holds."""
-        from tidemark.sources.scans import unplaced_changes
+    def change_range(self, source_table: str, lo: str, hi: str, unplaced: bool = False) -> DataFrame:
+        """Changes with ``lo <= start position <= hi``, before-images left out; see ``change_range_scan``."""
+        from tidemark.sources.scans import change_range_scan
 
-        return unplaced_changes(self.changes(source_table))
+        return change_range_scan(self.changes(source_table), lo, hi, unplaced)
 
 
 @dataclass
@@ -195,6 +195,11 @@ class JdbcCatalog:
             raise TableNotFoundError(change_table_name(source_table))
         return (row["lo"].lower() if row["lo"] else None), (row["hi"].lower() if row["hi"] else None)
 
+    def newest(self, source_table: str, since: str) -> str | None:
+        """The database's newest position, or None if it is older than ``since``."""
+        newest = self.bounds(source_table)[1]
+        return newest if newest is not None and newest >= since else None
+
     def change_range(self, source_table: str, lo: str, hi: str) -> DataFrame:
         """Changes read from the database's change function, bounds inlined after validation."""
         from tidemark.sources.scans import jdbc_change_range

@@ -45,21 +45,32 @@ def raw_column(df: DataFrame, field: str) -> str:
     raise ValueError(f"no {field} column in " + ", ".join(df.columns))
 
 
-def change_range_scan(changes: DataFrame, lo: str, hi: str) -> DataFrame:
+def change_range_scan(changes: DataFrame, lo: str, hi: str, unplaced: bool = False) -> DataFrame:
     """Changes with ``lo <= start_lsn <= hi``, as the source's change function returns them.
 
     Both ends are inclusive. Before-images of updates are left out and the end
     position is not returned; replayed rows are kept as stored. ``lo`` and
     ``hi`` are validated 20-digit hex positions.
+
+    A malformed position counts where it sorts. With ``unplaced``, malformed
+    positions that no range up to ``hi`` could hold come too: missing ones, and
+    those that sort before position zero or after ``hi``.
     """
     lsn = raw_column(changes, "start_lsn")
     op = raw_column(changes, "operation")
     lo_b, hi_b = position_bytes(lo), position_bytes(hi)
     c = F.col(lsn)
     if isinstance(changes.schema[lsn].dataType, T.BinaryType):
-        in_range = c.between(F.lit(bytearray(lo_b)), F.lit(bytearray(hi_b)))
+        low, high, zero = (F.lit(bytearray(p)) for p in (lo_b, hi_b, position_bytes(ZERO_POSITION)))
+        sound = F.octet_length(c) == POSITION_BYTES
     else:
-        in_range = F.lower(c).between(F.lit(require_position(lo)), F.lit(require_position(hi)))
+        low, high, zero = (F.lit(require_position(p)) for p in (lo, hi, ZERO_POSITION))
+        c, sound = F.lower(c), c.rlike(HEX_POSITION_PATTERN)
+    in_range = c.between(low, high)
+    if unplaced:
+        # the first filter alone reaches the scan, which then skips all older row groups
+        changes = changes.where(in_range | c.isNull() | (c < zero) | (c > high))
+        in_range = F.coalesce(in_range | ~sound, F.lit(True))
     ranged = changes.where(in_range & ~F.col(op).eqNullSafe(OP_UPDATE_BEFORE))
     return drop_end_lsn(ranged)
 
@@ -103,14 +114,6 @@ def jdbc_change_range(catalog, source_table: str, lo: str, hi: str, pieces: int
     return reduce(DataFrame.unionAll, parts)
 
 
-def unplaced_changes(changes: DataFrame) -> DataFrame:
-    """Changes whose start position is missing or malformed, in the columns of a change range."""
-    lsn, op = raw_column(changes, "start_lsn"), raw_column(changes, "operation")
-    c = F.col(lsn)
-    sound = F.octet_length(c) == POSITION_BYTES if isinstance(changes.schema[lsn].dataType, T.BinaryType) else c.rlike(HEX_POSITION_PATTERN)
-    return drop_end_lsn(changes.where(~F.coalesce(sound, F.lit(False)) & ~F.col(op).eqNullSafe(OP_UPDATE_BEFORE)))
-
-
 def _well_formed(changes: DataFrame) -> tuple[DataFrame, F.Column, bool]:
     """Rows whose start position is well formed, that position, and whether it is binary.
 
@@ -139,6 +142,14 @@ def table_bounds(changes: DataFrame) -> tuple[str | None, str | None]:
     return (row["lo"], row["hi"]) if row else (None, None)
 
 
+def newest_position(changes: DataFrame, since: str) -> str | None:
+    """The newest well-formed position of a change table that isn't older than ``since``, or None."""
+    rows, c, binary = _well_formed(changes)
+    least = F.lit(bytearray(position_bytes(since))) if binary else F.lit(require_position(since))
+    newest = F.max(c)
+    return rows.where(c >= least).agg(hex_text(newest) if binary else newest).first()[0]
+
+
 def low_watermark(spark: SparkSession, catalog, source_tables: Iterable[str]) -> DataFrame:
     """Oldest position still available in each existing change table.
 

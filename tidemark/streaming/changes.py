@@ -10,9 +10,12 @@ each micro-batch is merged position-aware (see
 :func:`~tidemark.operators.merge.apply_newer_changes`): a key's change is
 applied only when it is newer than the position the replica already holds for
 that key, and deleted keys keep a tombstone with their delete position. The
-newer changes are staged once, so the replica and the tombstones are both
-derived from a written table rather than recomputed. The final replica is then the same whatever the batch sizes
-or the order of arrival.
+final replica is then the same whatever the batch sizes or the order of arrival.
+
+A stream leaves the table's checkpoint where it is. It may have delivered a
+change and not yet an older one, so its newest position doesn't say up to where
+the log has been applied. The next batch sync reads on from the checkpoint and
+compares positions, too; stream and batch runs may alternate freely.
 
 Exactly-once effect: the replica version is committed (with the micro-batch
 id) inside ``foreachBatch``, before Spark records the batch in its stream
@@ -26,19 +29,14 @@ from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.envelope import SEQVAL, START_LSN
 from tidemark.operators.changes import clean_changes, drop_before_images, drop_end_lsn
 from tidemark.operators.keys import resolve_key_columns
-from tidemark.operators.merge import deleted_positions, merge_latest, newer_changes
-from tidemark.operators.profiling import FAULTS, flag_faults
+from tidemark.operators.profiling import flag_faults
 from tidemark.plans.manifest import TableSpec
-from tidemark.plans.sync import SyncContext
-from tidemark.sinks.logs import path_safe, unique_suffix
-from tidemark.sinks.staging import StagingTable
+from tidemark.plans.sync import SyncContext, merge_batch, stage_batch
 
 
 def utc_now() -> datetime:
@@ -77,40 +75,13 @@ class ChangeBatchWriter:
         stream = self._stream(batch)
         if current.stream_batch_id is not None and stream == current.stream_id and batch_id <= current.stream_batch_id:
             return
-        keys = resolve_key_columns(spec.primary_key, current.schema.fieldNames())
         run_time = self._time()
         raw = drop_end_lsn(drop_before_images(batch))
         if self.validate:
-            raw = flag_faults(raw, keys)
-        staging = StagingTable(ctx.spark, ctx.staging_root, spec.table_id)
-        if staging.stage(clean_changes(raw, run_time), first=True) == 0:
-            return
-        changes = staging.read()
-        if self.validate:
-            if staging.observed.get("faulty", 0):
-                quarantine = f"{ctx.staging_root}/_quarantine/{path_safe(spec.table_id)}/batch-{batch_id}-{unique_suffix()}"
-                changes.where(F.size(FAULTS) > 0).write.mode("errorifexists").parquet(quarantine)
-            changes = changes.where(F.size(FAULTS) == 0).drop(FAULTS)
-        key_types = {f.name: f.dataType for f in current.schema.fields}
-        tomb_schema = T.StructType(
-            [T.StructField(k, key_types[k]) for k in keys]
-            + [T.StructField(START_LSN, T.StringType()), T.StructField(SEQVAL, T.StringType())]
-        )
-        tombstones = ctx.replicas.read_tombstones(current, tomb_schema)
-        touched = ctx.replicas.touched_parts(current, keys, changes)
-        keep = [part for part in current.parts if part not in touched]
-        target = ctx.replicas.read_parts(current, touched)
-        newest = staging.observed.get("max_lsn")
-        fresh_table = StagingTable(ctx.spark, ctx.staging_root, spec.table_id + ".newer")
-        if fresh_table.stage(newer_changes(target, tombstones, changes, keys), first=True) == 0:
-            return
-        fresh = fresh_table.read()
-        last_lsn = max(p for p in (current.last_lsn, newest) if p is not None)
-        version = ctx.replicas.write(spec.table_id, merge_latest(target, fresh, keys), written_at=run_time,
-                                     last_lsn=last_lsn, deleted=deleted_positions(fresh, keys),
-                                     stream_batch_id=batch_id, stream_id=stream, keep=keep)
-        ctx.checkpoints.commit(spec.table_id, last_lsn, run_time, data_path=version.data_path,
-                               stream_batch_id=batch_id, replica_version=version.version)
+            raw = flag_faults(raw, resolve_key_columns(spec.primary_key, current.schema.fieldNames()))
+        changes, _ = stage_batch(ctx, spec, clean_changes(raw, run_time))
+        if changes is not None:
+            merge_batch(ctx, spec, current, changes, run_time, current.last_lsn, compared=True, stream=(stream, batch_id))
 
 
 def change_stream(spark, path: str, schema: T.StructType, max_files_per_trigger: int | None = None,
