@@ -11,9 +11,11 @@ import hashlib
 import re
 import uuid
 from datetime import datetime, timezone
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -100,8 +102,15 @@ class RecordLog:
         The records are written below ``drafts`` first and appear as a whole.
         """
         draft = f"{drafts.rstrip('/')}/{path_safe(table_id)}/{unique_suffix()}"
-        self.spark.createDataFrame(rows, self.schema).write.mode("errorifexists").parquet(draft)
+        self._records(rows).write.mode("errorifexists").parquet(draft)
         return move_to_free_name(self.spark, draft, f"{self.root}/{path_safe(table_id)}/{name}")
 
     def append_rows(self, table_id: str, rows: list[tuple], tag: str = "") -> str:
-        return self.append(table_id, self.spark.createDataFrame(rows, self.schema), tag)
+        return self.append(table_id, self._records(rows), tag)
+
+    def _records(self, rows: list[tuple]) -> DataFrame:
+        """A few records as constants of a plan, which take one task and no Python worker."""
+        constant = lambda value: F.lit(value.isoformat() if isinstance(value, datetime) else value)
+        one = self.spark.range(0, 1, 1, 1)
+        frames = [one.select(*[constant(v).cast(f.dataType).alias(f.name) for v, f in zip(row, self.schema.fields, strict=True)]) for row in rows]
+        return reduce(DataFrame.unionAll, frames)

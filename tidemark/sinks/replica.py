@@ -33,8 +33,7 @@ from tidemark.sinks.key_ranges import comparable, from_text, key_ranges, overlap
 from tidemark.sinks.logs import RecordLog, path_safe, unique_suffix
 
 WRITE_COLUMN = "tidemark_write"
-# A file's name from its date folder on, as the scan that reads it knows it.
-_FILE = "regexp_extract(_metadata.file_path, '[^/]+/[^/]+/[^/]+$', 0)"
+_PATH = "_metadata.file_path"
 # Folders of deleted keys after which the next version writes them as one.
 MOST_TOMBSTONE_FOLDERS = 50
 
@@ -94,6 +93,11 @@ class ReplicaVersion:
         return {p.date for p in self.parts}
 
 
+def _part_name(path: str) -> str:
+    """A file's name from its date folder on."""
+    return "/".join(path.rsplit("/", 3)[1:])
+
+
 def _date_text(value) -> str | None:
     if value is None:
         return None
@@ -194,8 +198,8 @@ class ReplicaStore:
         quoted = [F.col(f"`{k}`") for k in keys]
         paths = [f"{version.data_path}/{p.file}" for p in parts]
         rows = self.spark.read.option("basePath", version.data_path).schema(version.schema).parquet(*paths)
-        held = rows.select(*quoted, F.expr(_FILE).alias(WRITE_COLUMN)).join(batch.select(*quoted).distinct(), list(keys), "left_semi")
-        touched = {r[0] for r in held.select(WRITE_COLUMN).distinct().collect()}
+        held = rows.select(*quoted, F.col(_PATH).alias(WRITE_COLUMN)).join(batch.select(*quoted).distinct(), list(keys), "left_semi")
+        touched = {_part_name(r[0]) for r in held.select(WRITE_COLUMN).distinct().collect()}
         return [p for p in parts if p.file in touched]
 
     def _possible_parts(self, version: ReplicaVersion, keys: Sequence[str], batch: DataFrame) -> list[ReplicaPart]:
@@ -292,6 +296,6 @@ class ReplicaStore:
         columns = [F.col(f"`{k}`") for k in keys]
         # a plain value is cheaper to aggregate than a struct
         key = F.struct(*columns) if len(keys) > 1 else columns[0] if keys else F.lit(None)
-        found = written.groupBy(SYNC_DATE, F.expr(_FILE).alias(WRITE_COLUMN)).agg(F.count(F.lit(1)), F.min(key), F.max(key)).collect()
+        found = written.groupBy(SYNC_DATE, F.col(_PATH).alias(WRITE_COLUMN)).agg(F.count(F.lit(1)), F.min(key), F.max(key)).collect()
         text = lambda key: None if key is None else tuple(to_text(key if len(keys) > 1 else [key]))
-        return sorted((ReplicaPart(r[1], _date_text(r[0]), int(r[2]), text(r[3]), text(r[4])) for r in found), key=lambda p: p.file)
+        return sorted((ReplicaPart(_part_name(r[1]), _date_text(r[0]), int(r[2]), text(r[3]), text(r[4])) for r in found), key=lambda p: p.file)
