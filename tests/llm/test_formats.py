@@ -5,7 +5,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from tidemark.llm.chat_format import read_examples, reply_examples
-from tidemark.llm.html_text import main_text
+from tidemark.llm.html_text import extract_main_text, main_text
 from tidemark.llm.warc import read_archives, write_archives
 
 
@@ -51,6 +51,31 @@ def test_main_text_outside_marked_teasers():
     assert main_text(f"<div><p>{long}</p></div><article><p>{long * 4}</p></article>") == long * 4
 
 
+def test_main_text_inside_elements_that_look_like_something_else():
+    long = "A sentence of the made-up article that goes on for a while. " * 3
+    article = f"<article><h1>Title</h1><p>{long}</p><p>{long}</p></article>"
+    whole = "\n".join(["Title", long.strip(), long.strip()])
+    for page in (
+        f"<form action=x><div class=nav><a href=1>Menu</a></div>{article}</form>",
+        f"<div class='sidebar-layout'>{article}<div class=sidebar>Other</div></div>",
+        # end tags may be missing
+        f"<p class=promo>Buy<p>{article}",
+        f"<ul><li class=nav>One<li class=nav><ul><li>Two</ul>Three</ul>{article}",
+        f"<table><tr><td class=menu>One<td>{article}</table>",
+    ):
+        assert main_text(page) == whole
+    comments = f"<div class=comments>{f'<p>{long}</p>' * 9}</div>"
+    assert main_text(f"<div><p>{long}</p></div>{comments}") == long.strip()
+
+
+def test_main_texts_of_a_table(spark):
+    pages = spark.createDataFrame([(1, "<p>Fish &amp;\n chips</p>", "x"), (1, None, "y"), (None, "", "z")], "page_id long, html string, text string")
+    found = extract_main_text(pages)
+    assert found.columns == ["page_id", "html", "text"]
+    assert sorted(r["text"] for r in found.collect()) == ["", "", "Fish & chips"]
+    assert extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_archives_read_back_and_do_not_vary(spark, tmp_path):
     same = "x" * 1500
     rows = [(1, "http://a", same), (2, None, same), (3, "http://c d", "short"), (4, "http://d", "short"), (5, "http://e", None), (9, "http://f", same)]

@@ -3,8 +3,10 @@
 Markup becomes line breaks. The text lengths of neighbouring lines are summed;
 the article begins where the sums surge and ends where they dive, and every line
 between belongs to it. Elements that say themselves that they are no article
-(menus, adverts, comments) count as empty lines. Where a page marks an article,
-it is looked for there first, unless a text of its size stands outside.
+(menus, adverts, comments) count as empty lines, unless most of the page's text
+turns out to be inside: some pages are one large form, or name their layout by
+its sidebar. Where a page marks an article, it is looked for there first, unless
+a text of its size stands outside.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
 import pandas as pd
@@ -29,6 +32,34 @@ _ASIDE = frozenset("nav footer aside form button select dialog menu head".split(
 _ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer gdpr menu nav navbar navigation newsletter notice pagination popup promo related share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+_COMMENT_NAMES = re.compile("comment|disqus", re.I)
+#: Elements whose end tag may be missing: the tags that open the next one, and the elements around them.
+_OPTIONAL_END = {
+    "li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"),
+    "td": ("td th tr tbody tfoot", "table"), "th": ("td th tr tbody tfoot", "table"), "tr": ("tr tbody tfoot", "table"),
+}
+
+
+@dataclass
+class _Skipped:
+    """An element left out: where it starts, and how much text it has outside links so far."""
+
+    name: str
+    start: int
+    comments: bool
+    size: int = 0
+    depth: int = 1
+    inner: int = 0
+
+    def ends_before(self, name: str, closing: bool) -> bool:
+        """Whether the element has ended where another tag stands, though its end tag is missing."""
+        if self.name == "p":
+            return bool(name) and name != "p" and name not in _INLINE or name == "p" and not closing
+        siblings, parents = (names.split() for names in _OPTIONAL_END.get(self.name, ("", "")))
+        if name in parents:
+            self.inner += -1 if closing else 1
+            return self.inner < 0
+        return not self.inner and name in siblings and not closing
 
 
 def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
@@ -47,11 +78,15 @@ def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def text_lines(page: str) -> list[tuple[str, int, int]]:
-    """Lines of text between block elements: the text, how much of it links, and the number of the marked article around it, or 0."""
-    page = _RAW.sub(" ", page)
-    lines, parts = [], []
-    skipped, depth, article, articles, link, linked, last = "", 0, 0, 0, False, 0, 0
+def text_lines(page: str, searched: frozenset[int] = frozenset()) -> tuple[list[tuple[str, int, int]], list[_Skipped]]:
+    """Lines of text between block elements, and the elements left out.
+
+    Of each line: the text, how much of it links, and the number of the marked
+    article around it, or 0. Elements that start at the places ``searched`` are
+    not left out, whatever they say.
+    """
+    lines, parts, left_out = [], [], []
+    skipped, article, articles, link, linked, last = None, 0, 0, False, 0, 0
 
     def end_line() -> None:
         nonlocal linked
@@ -64,13 +99,20 @@ def text_lines(page: str) -> list[tuple[str, int, int]]:
         if not skipped and tag.start() > last:
             parts.append(page[last : tag.start()])
             linked += (tag.start() - last) * link
-        last = tag.end()
         closing, name, attributes = tag[1], (tag[2] or "").lower(), tag[3] or ""
         if skipped:
-            if name == skipped and not attributes.endswith("/"):
-                depth += -1 if closing else 1
-                skipped = skipped if depth else ""
-            continue
+            if not link:
+                skipped.size += len(page[last : tag.start()].strip())
+            last = tag.end()
+            if name == "a":
+                link = not closing
+            if not skipped.ends_before(name, bool(closing)):
+                if name == skipped.name and not attributes.endswith("/"):
+                    skipped.depth += -1 if closing else 1
+                    skipped = skipped if skipped.depth else None
+                continue
+            skipped = None
+        last = tag.end()
         if name == "a":
             link = not closing
         elif name == "br":
@@ -83,12 +125,13 @@ def text_lines(page: str) -> list[tuple[str, int, int]]:
         if name in ("article", "main"):
             articles += not article and not closing
             article = max(0, article + (-1 if closing else 1))
-        if not closing and name not in _VOID and _is_aside(name, attributes, article > 0):
-            skipped, depth = name, 1
+        if not closing and name not in _VOID and tag.start() not in searched and _is_aside(name, attributes, article > 0):
+            skipped = _Skipped(name, tag.start(), bool(_COMMENT_NAMES.search(attributes)))
+            left_out.append(skipped)
     if not skipped:
         parts.append(page[last:])
     end_line()
-    return lines
+    return lines, left_out
 
 
 def _own(line: tuple[str, int, int]) -> int:
@@ -120,8 +163,21 @@ def main_text(page: str | None, reach: int = 2, surge: int = 80) -> str:
     unless a stretch outside them has half the text of the longest marked article.
     Then the whole page is searched, without marked cards: those that link
     and have less than ``surge`` characters besides.
+
+    An element left out is searched after all if it has four times the text of
+    all the rest; readers' comments, only if the rest has next to none. Beside a
+    marked article it must be longer than any notice.
     """
-    lines = [line for line in text_lines(page or "") if line[0]]
+    page, searched = _RAW.sub(" ", page or ""), frozenset()
+    while True:
+        found, left_out = text_lines(page, searched)
+        lines = [line for line in found if line[0]]
+        rest = sum(map(_own, lines))
+        least = 10 * surge if any(line[2] for line in lines) else surge
+        larger = [s for s in left_out if s.size >= least and rest < (surge if s.comments else s.size / 4)]
+        if not larger:
+            break
+        searched |= {max(larger, key=lambda s: s.size).start}
     own, links = Counter(), Counter()
     for line in lines:
         own[line[2]] += _own(line)
