@@ -11,7 +11,6 @@ from tidemark.plans.sync import CheckpointAheadError, SyncContext, catch_up_sync
 from tidemark.sinks.replica import ReplicaStore, StaleWriterError
 from tidemark.sinks.retention import unneeded_files
 from tidemark.sources.catalog import FileCatalog, JdbcCatalog
-from tidemark.sources.scans import split_range
 from tidemark.state.checkpoints import read_checkpoints
 from tidemark.streaming.changes import ChangeBatchWriter, change_stream, start_change_stream
 
@@ -240,10 +239,3 @@ def test_each_connection_has_its_own_database(spark, tmp_path):
     store = ReplicaStore(spark, str(tmp_path))
     values = {c: sorted(r["v"] for r in store.read(f"{c}.ds.t").collect()) for c in ("a", "b")}
     assert values == {"a": ["a1", "a2"], "b": ["b1"]}
-
-
-def test_split_range_covers_the_range_once():
-    parts = split_range(at(5), at(16), 5)
-    assert parts[0][0] == at(5) and parts[-1][1] == at(16) and len(parts) <= 5
-    assert all(int(b[0], 16) == int(a[1], 16) + 1 for a, b in zip(parts, parts[1:]))
-    assert split_range(at(7), at(7), 4) == [(at(7), at(7))]

@@ -22,6 +22,7 @@ streams, where batches may arrive out of log order.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -124,8 +125,13 @@ def merge_insert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     body, derived = _split_derived(target)
     op = operation_column(changes)
     upserts = latest_per_key(changes, keys).where(q(op) != OP_DELETE)
-    inserted = body.unionByName(_new_rows(body, upserts, keys))
-    return _restore_derived(inserted, derived)
+    # one join reads each input once: matched and unmatched target rows stay, unmatched changes are new
+    held, new = F.struct("*").alias(_OLD), F.struct("*").alias(_NEW)
+    same = reduce(Column.__and__, [F.col(_OLD)[k] == F.col(_NEW)[k] for k in keys])
+    joined = body.select(held).join(upserts.select(new), same, "full_outer")
+    columns = [F.when(F.col(_OLD).isNotNull(), F.col(_OLD)[f.name]).otherwise(F.col(_NEW)[f.name] if f.name in changes.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+               for f in body.schema.fields]
+    return _restore_derived(joined.select(*columns), derived)
 
 
 def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import changes as ops
 from tidemark.operators import profiling
 from tidemark.operators.keys import resolve_key_columns
+from tidemark.operators.pieces import key_pieces
 from tidemark.plans.manifest import active_entries
 from tidemark.plans.pending import pending_ranges
 from tidemark.queries.common import CHANGE_TABLES, RANGE_HI, RANGE_LO, RECEIPTS, SYNC_TIME, catalog, read
 from tidemark.session import new_run_root
 from tidemark.sources import scans
-from tidemark.sources.catalog import snapshot_name
+from tidemark.sources.catalog import change_table_name, snapshot_name
 from tidemark.state.checkpoints import read_checkpoints
 
 
@@ -29,6 +30,19 @@ def receipts_change_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scans.change_range_scan(changes, RANGE_LO, RANGE_HI)
 
 
+#: The tables that a first load or a sync reads, with the columns that order them.
+READ_KEYS = {
+    "receipts": ["pr_key"], "receipt_lines": ["pr_detail_id"], "dining_tables": ["area_id", "dinner_table_id", "workstation_id"],
+    "menu_catalog": ["item_id"], **{change_table_name(table): ["ct_start_lsn"] for table in CHANGE_TABLES},
+}
+
+
+def read_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranges of keys, or of log positions, in which each source table can be read side by side."""
+    parts = [key_pieces(read(spark, tables_dir, name), keys).select(F.lit(name).alias("table_name"), "*") for name, keys in READ_KEYS.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def receipts_snapshot_as_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The receipts snapshot as inserts at position zero."""
     return ops.snapshot_as_changes(read(spark, tables_dir, RECEIPTS.snapshot_name))

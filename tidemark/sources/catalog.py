@@ -8,7 +8,10 @@ format; :class:`JdbcCatalog` reads a database through Spark's JDBC source.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -118,17 +121,18 @@ class JdbcCatalog:
     """Tables of one database, read with Spark's JDBC source.
 
     ``options`` holds ``url``, ``user``, ``password``, ``driver`` and the like;
-    credentials are the caller's business. Snapshots are read in
-    ``num_partitions`` parallel pieces over a numeric, date or timestamp
-    ``partition_column`` when one is given, and change ranges by position
-    predicates (see :func:`tidemark.sources.scans.jdbc_change_range`).
+    credentials are the caller's business. Snapshots and change ranges are read
+    in pieces of about ``piece_rows`` rows, each by a task of its own. The
+    database names the keys between the pieces, so a snapshot can be cut by any
+    key that it can sort by; ``keys`` gives each source table's key columns.
+    A table without an entry there is read by one task.
     """
 
     spark: SparkSession
     options: dict[str, str]
     fetch_size: int = 10_000
-    num_partitions: int = 8
-    partition_columns: dict[str, str] = field(default_factory=dict)
+    piece_rows: int = 500_000
+    keys: dict[str, Sequence[str]] = field(default_factory=dict)
     # The database discards changes older than its oldest available position.
     retention_bounded: bool = True
 
@@ -153,27 +157,25 @@ class JdbcCatalog:
         return self.changes(source_table)
 
     def snapshot(self, source_table: str) -> DataFrame:
-        column = self.partition_columns.get(source_table)
-        if column is None:
+        keys = self.keys.get(source_table)
+        if not keys:
             return self.read(source_table)
-        bounds = (
-            self._reader()
-            .option("query", f"SELECT MIN({quote_ident(column)}) AS lo, MAX({quote_ident(column)}) AS hi "
-                             f"FROM {quote_table(source_table)}")
-            .load()
-            .first()
-        )
-        if bounds is None or bounds["lo"] is None:
-            return self.read(source_table)
-        return (
-            self._reader()
-            .option("dbtable", quote_table(source_table))
-            .option("partitionColumn", column)
-            .option("lowerBound", str(bounds["lo"]))
-            .option("upperBound", str(bounds["hi"]))
-            .option("numPartitions", str(self.num_partitions))
-            .load()
-        )
+        columns = [quote_ident(k) for k in keys]
+        return self.read_pieces(quote_table(source_table), key_predicates(columns, self.borders(quote_table(source_table), columns)))
+
+    def borders(self, table: str, columns: Sequence[str]) -> list[tuple]:
+        """The keys between pieces of ``piece_rows`` rows, in the database's own order."""
+        found = self.query(border_query(table, columns, self.piece_rows)).collect()
+        return [tuple(row)[:-1] for row in sorted(found, key=lambda row: row["place"])]
+
+    def query(self, text: str) -> DataFrame:
+        """The rows that the database gives for a query."""
+        return self._reader().option("query", text).load()
+
+    def read_pieces(self, table: str, predicates: Sequence[str]) -> DataFrame:
+        """A table, or a query in parentheses with a name, read by a task for each condition."""
+        options = {**self.options, "fetchsize": str(self.fetch_size)}
+        return self.spark.read.jdbc(options.pop("url"), table, predicates=list(predicates), properties=options)
 
     def changes(self, source_table: str) -> DataFrame:
         return self.read("cdc." + change_table_name(source_table))
@@ -188,7 +190,7 @@ class JdbcCatalog:
             f"SELECT CONVERT(VARCHAR(22), sys.fn_cdc_get_min_lsn('{instance}'), 2) AS lo, "
             f"CONVERT(VARCHAR(22), sys.fn_cdc_get_max_lsn(), 2) AS hi"
         )
-        row = self._reader().option("query", query).load().first()
+        row = self.query(query).first()
         if row is None:
             return None, None
         if row["lo"] is None or not row["lo"].strip("0"):
@@ -201,10 +203,10 @@ class JdbcCatalog:
         return newest if newest is not None and newest >= since else None
 
     def change_range(self, source_table: str, lo: str, hi: str) -> DataFrame:
-        """Changes read from the database's change function, bounds inlined after validation."""
+        """Changes read from the database's change function in pieces of similar numbers of changes."""
         from tidemark.sources.scans import jdbc_change_range
 
-        return jdbc_change_range(self, source_table, lo, hi, self.num_partitions)
+        return jdbc_change_range(self, source_table, lo, hi)
 
 
 def quote_ident(name: str) -> str:
@@ -214,3 +216,46 @@ def quote_ident(name: str) -> str:
 
 def quote_table(name: str) -> str:
     return ".".join(quote_ident(part) for part in name.split("."))
+
+
+def border_query(table: str, columns: Sequence[str], piece_rows: int) -> str:
+    """SQL for the key of every ``piece_rows``-th row and the first place where it stands so, NULLs left out."""
+    listed = ", ".join(columns)
+    known = " AND ".join(f"{c} IS NOT NULL" for c in columns)
+    numbered = f"SELECT {listed}, ROW_NUMBER() OVER (ORDER BY {listed}) AS place FROM {table} WHERE {known}"
+    return f"SELECT {listed}, MIN(place) AS place FROM ({numbered}) AS numbered WHERE place % {piece_rows} = 0 GROUP BY {listed}"
+
+
+def sql_literal(value) -> str:
+    """A key value as SQL text; quotes in it are doubled."""
+    if isinstance(value, bool):
+        return str(int(value))
+    if isinstance(value, (int, Decimal)):
+        return str(value)
+    if isinstance(value, (bytes, bytearray)):
+        return "0x" + value.hex()
+    text = value.isoformat() if isinstance(value, date) else value
+    if not isinstance(text, str):
+        raise TypeError(f"a key of type {type(value).__name__} can't be cut into ranges")
+    return ("" if text.isascii() else "N") + "'" + text.replace("'", "''") + "'"
+
+
+def key_predicates(columns: Sequence[str], borders: Sequence[tuple]) -> list[str]:
+    """Conditions that each row of a table meets exactly one of: keys up to each border, and those after the last.
+
+    ``borders`` are different keys in the order of the database, which alone
+    compares them: only it knows how it sorts text. Rows with a NULL in their
+    key meet the first condition.
+    """
+    if not borders:
+        return ["1 = 1"]
+
+    def after(border: tuple) -> str:
+        equal = [f"{c} = {sql_literal(v)}" for c, v in zip(columns, border, strict=True)]
+        steps = (" AND ".join([*equal[:i], f"{c} > {sql_literal(v)}"]) for i, (c, v) in enumerate(zip(columns, border, strict=True)))
+        return "(" + " OR ".join(f"({step})" for step in steps) + ")"
+
+    known = " AND ".join(f"{c} IS NOT NULL" for c in columns)
+    later = [after(border) for border in borders]
+    between = [f"{known} AND {a} AND NOT {b}" for a, b in zip(later, later[1:])]
+    return [f"NOT ({known}) OR NOT {later[0]}", *between, f"{known} AND {later[-1]}"]

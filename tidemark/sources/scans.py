@@ -92,25 +92,34 @@ def change_function_query(source_table: str, lo: str, hi: str) -> str:
     )
 
 
-def split_range(lo: str, hi: str, pieces: int) -> list[tuple[str, str]]:
-    """At most ``pieces`` consecutive ranges, both ends inclusive, that cover ``[lo, hi]`` without overlap."""
-    first, last = int(require_position(lo), 16), int(require_position(hi), 16)
-    step = max(1, -(-(last - first + 1) // pieces))
-    text = lambda n: format(n, f"0{2 * POSITION_BYTES}x")
-    return [(text(n), text(min(n + step - 1, last))) for n in range(first, last + 1, step)]
-
-
-def jdbc_change_range(catalog, source_table: str, lo: str, hi: str, pieces: int = 1) -> DataFrame:
-    """A change range read from the database's own change function.
-
-    Positions are validated before they are written into the query, since
-    Spark's JDBC source takes no bind parameters. Each of the ``pieces`` is a
-    task that asks the function for its own part of the range.
+def range_pieces(lo: str, hi: str, borders: Iterable[str]) -> list[tuple[str, str]]:
+    """Consecutive ranges, both ends inclusive, that cover ``[lo, hi]`` without overlap and end at the borders."""
+    starts = [lo]
+    ends = [b for b in sorted(set(map(require_position, borders))) if lo <= b < hi]
+    starts += [format(int(b, 16) + 1, f"0{2 * POSITION_BYTES}x") for b in ends]
+    return list(zip(starts, [*ends, hi], strict=True))
+
+
+def jdbc_change_range(catalog, source_table: str, lo: str, hi: str) -> DataFrame:
+    """A change range read from the database's own change function, in pieces with similar numbers of changes.
+
+    Most changes may lie in a small part of the range, so the database counts
+    them: it names the position of every so many-th change. Positions are
+    validated before they are written into the query, since Spark's JDBC source
+    takes no bind parameters. Each piece is a task that asks the function for
+    its own part.
     """
+    from tidemark.sources.catalog import capture_instance, quote_ident
+
+    lo, hi = require_position(lo), require_position(hi)
+    position = quote_ident("__$start_lsn")
+    log = quote_ident("cdc") + "." + quote_ident(capture_instance(source_table) + "_CT")
+    within = f"(SELECT {position} FROM {log} WHERE {position} BETWEEN 0x{lo} AND 0x{hi}) AS changes"
+    borders = [bytes(row[0]).hex() for row in catalog.borders(within, [position])]
     parts = []
-    for low, high in split_range(lo, hi, pieces):
+    for low, high in range_pieces(lo, hi, borders):
         query = change_function_query(source_table, low, high)
-        parts.append(catalog._reader().option("dbtable", f"({query}) AS changes").load())
+        parts.append(catalog.query(query))
     return reduce(DataFrame.unionAll, parts)
 
 
