@@ -72,6 +72,16 @@ def test_toxicity_on_held_out_rows(spark, odd_documents):
     assert scored.where("toxicity.toxic between 0 and 1").count() == odd_documents.count()
 
 
+def test_toxicity_tells_whole_words_in_any_script(spark):
+    pick = random.Random(8)
+    # made-up words that differ after their first letters only
+    insult, harmless, other = "переворчун", "переворот", ["дом", "река", "поле", "лесной", "ветер", "город"]
+    rows = [(i, " ".join([*pick.choices(other, k=20), *([insult] if i % 2 else [harmless]) * 2]), i % 2) for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = score_toxicity(table, fit_chain(table, table.where("doc_id < 200").select("doc_id", "toxic"), ["toxic"]))
+    assert scored.where("(toxicity.toxic > 0.5) <> (toxic = 1)").count() == 0
+
+
 def test_toxicity_needs_labels_of_each_category(spark, odd_documents, no_documents):
     labels = spark.createDataFrame([(4, 0, None), (6, 1, None)], "doc_id long, junk int, toxic int")
     for table, missing in ((labels, "for toxic"), (labels.limit(0), "for junk, toxic")):

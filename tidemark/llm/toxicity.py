@@ -1,6 +1,6 @@
 """Scores documents for several toxicity categories with a chain of linear classifiers.
 
-Each category has a logistic model over word beginnings, which also covers
+Each category has a logistic model over words and their beginnings, which cover
 inflected forms. A later model gets the probabilities of the earlier
 categories as inputs. In training these come from models that haven't seen the
 document (out-of-fold), so that later models learn how far to trust them.
@@ -36,14 +36,20 @@ class Features:
     value: np.ndarray
 
 
-def word_beginnings(column: pa.Array | pa.ChunkedArray, lengths: Sequence[int] = (4, 5)) -> Features:
-    """Shares of words by their first bytes, on a scale on which a few per cent weigh strongly."""
+def word_features(column: pa.Array | pa.ChunkedArray, beginnings: Sequence[int] = (4, 5)) -> Features:
+    """Shares of words, and of the first characters of longer ones, on a scale on which a few per cent weigh strongly."""
     data, offsets = text_bytes(column)
     data = _LOWER[data]
     starts, ends, firsts = words(data, offsets, _SEPARATORS)
     rows, sizes = len(column), np.diff(firsts)
     row = np.repeat(np.arange(rows), sizes)
-    keys = [(row << 20) | (word_codes(data, starts, np.minimum(ends, starts + n)) % np.uint64(_BUCKETS)).astype(np.int64) for n in lengths]
+    key = lambda of, until: (row[of] << 20) | (word_codes(data, starts[of], until) % np.uint64(_BUCKETS)).astype(np.int64)
+    keys = [key(slice(None), ends)]
+    characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), np.full(max(beginnings, default=0), len(data)))
+    first = np.searchsorted(characters, starts)
+    for length in beginnings:
+        longer = np.flatnonzero(characters[first + length] < ends)
+        keys.append(key(longer, characters[first[longer] + length]))
     found, counts = np.unique(np.concatenate(keys), return_counts=True)
     row = found >> 20
     return Features(rows, row, found & (_BUCKETS - 1), np.log1p(counts * 200.0 / np.maximum(sizes, 1)[row]))
@@ -162,7 +168,7 @@ def fit_chain(documents: DataFrame, labels: DataFrame, categories: Sequence[str]
         fields = to_arrow_schema(schema)
         for batch in batches:
             for part in slices(batch, text):
-                x = word_beginnings(part[text])
+                x = word_features(part[text])
                 counts = np.bincount(x.row, minlength=x.rows)
                 lists = [list_column(pa.array(v), counts) for v in (x.feature.astype(np.int32), x.value.astype(np.float32))]
                 yield pa.record_batch([c.cast(f.type) for c, f in zip([part[id_column], part["labels"], *lists], fields, strict=True)], schema=fields)
@@ -191,7 +197,7 @@ def score_toxicity(documents: DataFrame, chain: Chain, text: str = "text") -> Da
         fields = to_arrow_schema(schema)
         for batch in batches:
             for part in slices(batch, text):
-                found = shared.value.probabilities(word_beginnings(part[text]))
+                found = shared.value.probabilities(word_features(part[text]))
                 struct = pa.StructArray.from_arrays([pa.array(c) for c in found.T], list(chain.names))
                 yield pa.record_batch([*part.columns, struct], schema=fields)
 

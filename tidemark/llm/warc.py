@@ -98,7 +98,13 @@ def _shards(pages: DataFrame, shard_bytes: int, cells: int = 1 << 16) -> F.Colum
             starts.append(int(limits[i - 1]))
             filled = 0
         filled += size
-    return F.size(F.filter(F.array(*map(F.lit, starts)).cast("array<long>"), lambda start: start <= F.col("page_id")))
+    starts = np.array(starts, np.int64)
+
+    @F.pandas_udf("int")
+    def shard(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(starts, ids, "right"))
+
+    return shard(F.coalesce("page_id", F.lit(-(1 << 63))))
 
 
 def write_archives(pages: DataFrame, place: str, date: str, least_revisit_bytes: int = 1000, file_bytes: int = 1 << 30, shard_bytes: int = 4 << 30) -> DataFrame:
@@ -217,7 +223,8 @@ def read_archives(spark: SparkSession, place: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     names = spark.read.parquet(f"{place}/manifest").select("name")
-    return names.repartition("name").mapInArrow(read, _RECORDS)
+    # a stated number of partitions isn't merged again
+    return names.repartition(max(1, names.count())).mapInArrow(read, _RECORDS)
 
 
 def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
