@@ -8,8 +8,18 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from tidemark.functions.envelope import OP_DELETE, OP_INSERT, OP_UPDATE_AFTER, OPERATION, SEQVAL, START_LSN
+from pyspark.sql import types as T
+
+from tidemark.functions.envelope import (
+    OP_DELETE,
+    OP_INSERT,
+    OP_UPDATE_AFTER,
+    OP_UPDATE_BEFORE,
+    OPERATION,
+    SEQVAL,
+    START_LSN,
+    payload_columns,
+)
 from tidemark.functions.positions import ZERO_POSITION, canonical_position
 from tidemark.operators.changes import (
     conform_types,
@@ -19,7 +29,7 @@ from tidemark.operators.changes import (
     rename_cdc_columns,
     snapshot_as_changes,
 )
-from tidemark.operators.merge import current_state, latest_per_key, q
+from tidemark.operators.merge import current_state, latest_per_key, operation_column, position_columns, q
 
 _SLICE = "__tidemark_slice"
 _NEXT = "__tidemark_next"
@@ -84,6 +94,39 @@ def position_slice(bounds: Sequence[str]) -> Column:
     return F.size(F.filter(F.array(*map(F.lit, bounds)), lambda bound: bound < q(START_LSN)))
 
 
+def value_changes(changes: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Every value that an update altered: one row for each update and column, with the old and the new value as text.
+
+    An update is a before-image and an after-image with equal key, position and
+    sequence value; replays count once, and an image without its partner gives
+    nothing. Columns: ``keys``, ``cdc_start_lsn``, ``cdc_seqval``,
+    ``column_name``, ``old_value``, ``new_value`` and ``changed_at``, the
+    after-image's column ``time``. Decimals keep their places,
+    timestamps have six decimals, binary values are lower-case hex; NULL stays
+    NULL and differs from any value.
+    """
+    lsn, seq, op = *position_columns(changes), operation_column(changes)
+
+    def text(field: T.StructField) -> Column:
+        if isinstance(field.dataType, T.BinaryType):
+            return F.lower(F.hex(q(field.name)))
+        if isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
+            return F.date_format(q(field.name), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        return q(field.name).cast("string")
+
+    payload = [f for f in changes.schema.fields if f.name in payload_columns(changes.columns)]
+    values = F.array(*map(text, payload))
+    image = lambda code: F.max(F.when(q(op) == code, values))
+    identity = [*[q(k) for k in keys], F.lower(F.hex(q(lsn))).alias(START_LSN), F.lower(F.hex(q(seq))).alias(SEQVAL)]
+    updates = changes.where(q(op).isin(OP_UPDATE_BEFORE, OP_UPDATE_AFTER)).groupBy(*identity)
+    changed_at = F.max(F.when(q(op) == OP_UPDATE_AFTER, q(time))).alias("changed_at")
+    both = updates.agg(image(OP_UPDATE_BEFORE).alias("old"), image(OP_UPDATE_AFTER).alias("new"), changed_at).where("old is not null and new is not null")
+    names = F.array(*[F.lit(f.name) for f in payload])
+    each = both.select(*keys, START_LSN, SEQVAL, "changed_at", F.explode(F.arrays_zip(names.alias("name"), "old", "new")).alias("value"))
+    altered = each.where(~F.col("value.old").eqNullSafe(F.col("value.new")))
+    return altered.select(*keys, START_LSN, SEQVAL, F.col("value.name").alias("column_name"), F.col("value.old").alias("old_value"), F.col("value.new").alias("new_value"), "changed_at")
+
+
 def version_history(snapshot: DataFrame, changes: DataFrame, keys: Sequence[str], bounds: Sequence[str] = ()) -> DataFrame:
     """Every version of every row, with the positions from which and up to which it held.
 

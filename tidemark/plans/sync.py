@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.envelope import OPERATION, SEQVAL, START_LSN, SYNC_DATE
 from tidemark.functions.positions import ZERO_POSITION, require_position
-from tidemark.operators.changes import clean_changes, snapshot_as_changes
+from tidemark.operators.changes import clean_changes, drop_end_lsn, snapshot_as_changes
 from tidemark.operators.keys import resolve_key_columns
 from tidemark.operators.merge import (
     SchemaDriftError,
@@ -163,6 +163,17 @@ def initial_load(
     return SyncResult(spec.table_id, "snapshot", rows=version.rows, to_lsn=checkpoint, replica=version)
 
 
+def load_from_log(ctx: SyncContext, spec: TableSpec, run_time: datetime) -> SyncResult:
+    """First load of a table that has no snapshot: an empty replica to which its whole log is applied."""
+    ctx.catalog.refresh(spec.source_table)
+    columns = ctx.catalog.changes(spec.source_table).limit(0)
+    keys = resolve_key_columns(spec.primary_key, columns.columns)
+    empty = clean_changes(drop_end_lsn(columns), run_time)
+    version = ctx.replicas.write(spec.table_id, empty, written_at=run_time, last_lsn=ZERO_POSITION, cluster_by=keys)
+    ctx.checkpoints.commit(spec.table_id, ZERO_POSITION, run_time, data_path=version.data_path, replica_version=version.version)
+    return incremental_sync(ctx, spec, run_time)
+
+
 def log_end(ctx: SyncContext, spec: TableSpec, last: str | None) -> tuple[str | None, str]:
     """The oldest retained position, if it is needed, and the position up to which the table's log is known.
 
@@ -282,7 +293,7 @@ def merge_batch(ctx: SyncContext, spec: TableSpec, current: ReplicaVersion, batc
         tombstones = ctx.replicas.read_tombstones(current, T.StructType([T.StructField(k, types[k]) for k in keys] + text))
         newest = newer_changes(target, tombstones, batch, keys)
     else:
-        newest = latest_per_key(batch, keys).where(F.col(OPERATION).isNotNull())
+        newest = latest_per_key(batch, keys, spec.tie_break or ()).where(F.col(OPERATION).isNotNull())
     # written once; the merge and the tombstones both read them
     staging = StagingTable(ctx.spark, ctx.staging_root, spec.table_id + ".newest")
     if staging.stage(newest, first=True) == 0 and compared:

@@ -36,6 +36,12 @@ DINING_TABLES = TableSpec(
     "pos_main", "dbo.dining_tables", "pos_replica", "dining_tables", ("AREA_ID", "DINNER_TABLE_ID", "WORKSTATION_ID")
 )
 
+# Payments have no snapshot, and their damaged log may name one position twice.
+RECEIPT_PAYMENTS = TableSpec(
+    "pos_main", "dbo.receipt_payments", "pos_replica", "receipt_payments", ("PAYMENT_ID",),
+    tie_break=("cdc_operation", "modified_at", "amount", "pr_key", "method", "paid_at", "cdc_update_mask"),
+)
+
 # Dishes have no change table.
 MENU_CATALOG = TableSpec("pos_main", "dbo.menu_catalog", "pos_replica", "menu_catalog", ("ITEM_ID",))
 

@@ -15,11 +15,12 @@ from tidemark.operators import profiling
 from tidemark.operators.changes import hex_encode_binary
 from tidemark.operators.keys import resolve_key_columns
 from tidemark.plans.replicate import raise_if_failed, replicate_tables
-from tidemark.plans.sync import SyncContext, SyncResult, catch_up_sync, incremental_sync, initial_load
+from tidemark.plans.sync import SyncContext, SyncResult, catch_up_sync, incremental_sync, initial_load, load_from_log
 from tidemark.queries.common import (
     DINING_TABLES,
     MENU_CATALOG,
     RECEIPT_LINES,
+    RECEIPT_PAYMENTS,
     RECEIPTS,
     SNAPSHOT_TIME,
     SYNC_TIME,
@@ -126,6 +127,13 @@ def dining_tables_replica(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ctx.replicas.read(DINING_TABLES.table_id)
 
 
+def receipt_payments_replica(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments built from their change log alone; rows that the export spoiled are set aside."""
+    ctx = SyncContext.under(spark, catalog(spark, tables_dir), new_run_root(spark, "payments"))
+    load_from_log(ctx, RECEIPT_PAYMENTS, SYNC_TIME)
+    return ctx.replicas.read(RECEIPT_PAYMENTS.table_id)
+
+
 def menu_catalog_replica(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dish list after its first load and a later run, which has no changes to read and leaves it as it is."""
     cat, root = catalog(spark, tables_dir), new_run_root(spark, "menu")

@@ -17,6 +17,7 @@ from tidemark.operators.history import (
     net_changes_by_day,
     state_as_of_position,
     sync_day_ends,
+    value_changes,
     version_history,
 )
 from tidemark.operators.keys import resolve_key_columns
@@ -116,6 +117,11 @@ def receipts_deleted_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.deleted_keys(changes, snapshot, _receipts_keys(changes))
 
 
+def receipts_audit_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value that an update altered in a receipt, and when."""
+    return value_changes(read(spark, tables_dir, RECEIPTS.change_table_name), ["pr_key"], "modified_at")
+
+
 def receipts_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of every receipt, with the log positions between which it held."""
     snapshot = read(spark, tables_dir, RECEIPTS.snapshot_name)
