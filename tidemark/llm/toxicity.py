@@ -75,10 +75,13 @@ def fit_linear(x: Features, earlier: np.ndarray, y: np.ndarray, used: np.ndarray
     part. The classes weigh by the root of their rarity.
     """
     if len(x.feature):
-        link = used * (y - (y[used].mean() if used.any() else 0))
+        link = (used * (y - (y[used].mean() if used.any() else 0))).astype(np.float32)[x.row]
         width = int(x.feature.max()) + 1
-        seen = np.minimum(x.value, 1.0)
-        surety = np.abs(np.bincount(x.feature, link[x.row] * seen, width)) / np.sqrt(np.bincount(x.feature, (link[x.row] * seen) ** 2, width) + 1e-2)
+        link *= np.minimum(x.value, np.float32(1))
+        surety = np.abs(np.bincount(x.feature, link, width))
+        link *= link
+        surety /= np.sqrt(np.bincount(x.feature, link, width) + 1e-2)
+        del link
         chosen = np.sort(np.argsort(-surety, kind="stable")[:most_features])
         if len(chosen) < width:
             model = fit_linear(_among(x, chosen), earlier, y, used, penalty, steps, most_features)
@@ -174,9 +177,12 @@ def fit_chain(documents: DataFrame, labels: DataFrame, categories: Sequence[str]
                 yield pa.record_batch([c.cast(f.type) for c, f in zip([part[id_column], part["labels"], *lists], fields, strict=True)], schema=fields)
 
     sample = labelled.mapInArrow(features, schema).toArrow().sort_by(id_column)
-    counts = sample["feature"].combine_chunks().value_lengths().to_numpy()
-    x = Features(sample.num_rows, np.repeat(np.arange(sample.num_rows), counts), sample["feature"].combine_chunks().flatten().to_numpy(), sample["value"].combine_chunks().flatten().to_numpy().astype(float))
     y = sample["labels"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(categories))
+    # millions of entries: each column is copied once and then let go
+    features_of, values = sample["feature"].combine_chunks(), sample["value"].combine_chunks()
+    rows_of = np.repeat(np.arange(sample.num_rows, dtype=np.int32), features_of.value_lengths().to_numpy())
+    x = Features(sample.num_rows, rows_of, features_of.flatten().to_numpy(), values.flatten().to_numpy())
+    del sample
     unlabelled = [name for name, column in zip(categories, y.T, strict=True) if np.isnan(column).all()]
     if unlabelled and not documents.isEmpty():
         raise ValueError(f"no document has a label for {', '.join(unlabelled)}")
