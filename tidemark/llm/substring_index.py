@@ -3,7 +3,8 @@
 A shard's stretches of text become one sequence of word numbers with a
 separator after each stretch. Its Burrows-Wheeler transform is kept as a
 wavelet matrix of packed bits, on which each search step narrows the range of
-suffixes that begin with the words read so far.
+suffixes that begin with the words read so far. How far a search gets is the
+matching statistic of its end: intervals where it reaches the threshold repeat.
 """
 
 from __future__ import annotations
@@ -53,22 +54,25 @@ class FMIndex:
             ends = np.where((symbol >> shift) & 1, zeros + one, ends - one)
         return ends
 
-    def search(self, symbols: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ranges in ``suffixes`` that begin like ``symbols[start : start + length]``, by backward search for all starts at once.
+    def matching_statistics(self, symbols: np.ndarray, ends: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each end: how many symbols before it, ``limit`` at most, stand in several places of the indexed text.
 
-        A search ends early when one suffix is left, which for a sequence of the
-        indexed text is the sequence itself; its range is then that of its tail.
+        Also returns the range of these places in ``suffixes``. All ends are
+        searched backwards at once, each until one suffix is left: the text's
+        own. A range of one belongs to the last symbols searched.
         """
-        symbol = symbols[starts + length - 1]
+        symbol = symbols[ends - 1]
         low, high = self.before[symbol], self.before[symbol + 1]
-        live = np.flatnonzero(high - low > 1)
-        for i in range(length - 2, -1, -1):
-            symbol = symbols[starts[live] + i]
-            ends = self._rank(np.tile(symbol, 2), np.concatenate([low[live], high[live]]))
+        matched = (high - low > 1).astype(np.int64)
+        live = np.flatnonzero(matched)
+        for i in range(2, limit + 1):
+            symbol = symbols[ends[live] - i]
+            places = self._rank(np.tile(symbol, 2), np.concatenate([low[live], high[live]]))
             base = self.before[symbol] - self.origin[symbol]
-            low[live], high[live] = base + ends[: len(live)], base + ends[len(live) :]
+            low[live], high[live] = base + places[: len(live)], base + places[len(live) :]
             live = live[high[live] - low[live] > 1]
-        return low, high
+            matched[live] = i
+        return matched, low, high
 
 
 def matching_windows(data: np.ndarray, codes: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,8 +85,8 @@ def matching_windows(data: np.ndarray, codes: np.ndarray, offsets: np.ndarray, l
     place = np.arange(len(codes)) + row
     symbols[place] = np.unique(codes, return_inverse=True)[1] + 1
     index = FMIndex(symbols, length)
-    low, high = index.search(symbols, place[starts], length)
-    first, copied = starts.copy(), np.flatnonzero(high - low > 1)
+    matched, low, high = index.matching_statistics(symbols, place[starts] + length, length)
+    first, copied = starts.copy(), np.flatnonzero(matched == length)
     if len(copied):
         found, one, which = np.unique(low[copied], return_index=True, return_inverse=True)
         at = np.append(index.suffixes, 0)
