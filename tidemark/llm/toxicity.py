@@ -8,7 +8,7 @@ document (out-of-fold), so that later models learn how far to trust them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -55,6 +55,16 @@ def word_features(column: pa.Array | pa.ChunkedArray, beginnings: Sequence[int]
     return Features(rows, row, found & (_BUCKETS - 1), np.log1p(counts * 200.0 / np.maximum(sizes, 1)[row]))
 
 
+def _sums(x: Features, width: int, *of: Callable[[slice], np.ndarray], block: int = 1 << 19) -> np.ndarray:
+    """Sums of each function's values by feature, some entries at a time, since millions of them take part."""
+    total = np.zeros((len(of), width))
+    for first in range(0, len(x.feature), block):
+        part = slice(first, first + block)
+        for i, values in enumerate(of):
+            total[i] += np.bincount(x.feature[part], values(part), width)
+    return total
+
+
 @dataclass(frozen=True)
 class Linear:
     """A logistic model: a weight for each feature, for each earlier category's logit, and a constant."""
@@ -75,13 +85,11 @@ def fit_linear(x: Features, earlier: np.ndarray, y: np.ndarray, used: np.ndarray
     part. The classes weigh by the root of their rarity.
     """
     if len(x.feature):
-        link = (used * (y - (y[used].mean() if used.any() else 0))).astype(np.float32)[x.row]
+        pull = used * (y - (y[used].mean() if used.any() else 0))
+        link = lambda part: pull[x.row[part]] * np.minimum(x.value[part], 1)
         width = int(x.feature.max()) + 1
-        link *= np.minimum(x.value, np.float32(1))
-        surety = np.abs(np.bincount(x.feature, link, width))
-        link *= link
-        surety /= np.sqrt(np.bincount(x.feature, link, width) + 1e-2)
-        del link
+        surety, spread = _sums(x, width, link, lambda part: link(part) ** 2)
+        surety = np.abs(surety) / np.sqrt(spread + 1e-2)
         chosen = np.sort(np.argsort(-surety, kind="stable")[:most_features])
         if len(chosen) < width:
             model = fit_linear(_among(x, chosen), earlier, y, used, penalty, steps, most_features)
@@ -115,11 +123,8 @@ class Chain:
     models: tuple[Linear, ...]
 
     @classmethod
-    def fit(cls, names: Sequence[str], x: Features, labels: np.ndarray, folds: int = 3, least_rows: int = 5) -> Chain:
-        """labels: a column for each category; NaN where a row has no label for it."""
-        rows_with = np.bincount(x.feature, minlength=_BUCKETS)
-        kept = np.flatnonzero(rows_with >= least_rows)
-        x = _among(x, kept)
+    def fit(cls, names: Sequence[str], features: np.ndarray, x: Features, labels: np.ndarray, folds: int = 3) -> Chain:
+        """features: those that ``x`` numbers from 0; labels: a column for each category, NaN where a row has no label for it."""
         earlier, models = np.zeros((x.rows, 0)), []
         fold = np.arange(x.rows) % folds
         for column in labels.T:
@@ -130,7 +135,7 @@ class Chain:
                 for k in range(folds):
                     held_out[fold == k] = fit_linear(x, earlier, y, known & (fold != k)).logits(x, earlier)[fold == k]
                 earlier = np.column_stack([earlier, _bounded(held_out)])
-        return cls(tuple(names), kept, tuple(models))
+        return cls(tuple(names), features, tuple(models))
 
     def probabilities(self, x: Features) -> np.ndarray:
         x = _among(x, self.features)
@@ -176,17 +181,31 @@ def fit_chain(documents: DataFrame, labels: DataFrame, categories: Sequence[str]
                 lists = [list_column(pa.array(v), counts) for v in (x.feature.astype(np.int32), x.value.astype(np.float32))]
                 yield pa.record_batch([c.cast(f.type) for c, f in zip([part[id_column], part["labels"], *lists], fields, strict=True)], schema=fields)
 
-    sample = labelled.mapInArrow(features, schema).toArrow().sort_by(id_column)
-    y = sample["labels"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(categories))
-    # millions of entries: each column is copied once and then let go
-    features_of, values = sample["feature"].combine_chunks(), sample["value"].combine_chunks()
-    rows_of = np.repeat(np.arange(sample.num_rows, dtype=np.int32), features_of.value_lengths().to_numpy())
-    x = Features(sample.num_rows, rows_of, features_of.flatten().to_numpy(), values.flatten().to_numpy())
-    del sample
+    y, kept, x = _gathered(labelled.mapInArrow(features, schema), id_column, len(categories))
     unlabelled = [name for name, column in zip(categories, y.T, strict=True) if np.isnan(column).all()]
     if unlabelled and not documents.isEmpty():
         raise ValueError(f"no document has a label for {', '.join(unlabelled)}")
-    return Chain.fit(categories, x, y)
+    return Chain.fit(categories, kept, x, y)
+
+
+def _gathered(examples: DataFrame, id_column: str, categories: int, least_rows: int = 5) -> tuple[np.ndarray, np.ndarray, Features]:
+    """Labels in the order of the ids, the features that ``least_rows`` examples have, and the entries with them."""
+    batches = examples.toArrow().to_batches()
+    order = np.argsort(np.concatenate([b[id_column].to_numpy() for b in batches] or [np.zeros(0)]), kind="stable")
+    labels = np.concatenate([b["labels"].flatten().to_numpy(zero_copy_only=False) for b in batches] or [np.zeros(0)]).reshape(-1, categories)[order]
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order))
+    rows_with = np.zeros(_BUCKETS, np.int64)
+    for batch in batches:
+        rows_with += np.bincount(batch["feature"].flatten().to_numpy(), minlength=_BUCKETS)
+    kept, parts, end = np.flatnonzero(rows_with >= least_rows), [], len(order)
+    while batches:  # from the last to the first, so that each can be let go
+        batch = batches.pop()
+        end -= len(batch)
+        row = np.repeat(place[end : end + len(batch)], batch["feature"].value_lengths().to_numpy())
+        parts.append(_among(Features(len(order), row, batch["feature"].flatten().to_numpy(), batch["value"].flatten().to_numpy()), kept))
+    columns = [np.concatenate([getattr(p, name) for p in parts] or [np.zeros(0, kind)]) for name, kind in (("row", np.int32), ("feature", np.int32), ("value", np.float32))]
+    return labels, kept, Features(len(order), *columns)
 
 
 def score_toxicity(documents: DataFrame, chain: Chain, text: str = "text") -> DataFrame:
