@@ -1,6 +1,7 @@
 """Similar documents, benchmark passages, toxicity, packing and fingerprints."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -55,6 +56,28 @@ def test_benchmark_passages(spark, odd_documents, no_documents):
     assert mark_benchmark_passages(odd_documents, items.limit(0)).count() == odd_documents.count()
 
 
+def test_benchmark_passages_match_brute_force(spark):
+    pick, size = random.Random(6), 4
+    # made-up texts over few words, so that windows recur, overlap and cross punctuation
+    text = lambda n: "".join(pick.choice(["Ab", "ab", "c1", "é", "dd", "e"]) + pick.choice([" ", ", ", "\n", "-"]) for _ in range(n))
+    items = [(i, text(pick.choice([0, 2, 3, 6, 9]))) for i in range(25)]
+    rows = [(i, text(pick.randint(0, 60))) for i in range(60)]
+    words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["contamination"] for r in mark_benchmark_passages(table, spark.createDataFrame(items, "item_id long, text string"), length=size).collect()}
+    for key, document in rows:
+        own, hit, seen = words(document), set(), set()
+        for item, passage in items:
+            of = words(passage)
+            for window in [of[i : i + size] for i in range(max(1, len(of) - size + 1))] if of else []:
+                for i in range(len(own) - len(window) + 1):
+                    if own[i : i + len(window)] == window:
+                        hit.update(range(i, i + len(window)))
+                        seen.add(item)
+        assert found[key]["n_words"] == len(own) and found[key]["items"] == sorted(seen)
+        assert {w for s in found[key]["hits"] for w in range(s["start"], s["end"])} == hit
+
+
 def test_toxicity_on_held_out_rows(spark, odd_documents):
     pick = random.Random(1)
     rows = []
