@@ -151,3 +151,18 @@ def test_fingerprints_and_search(spark, odd_documents):
     table = spark.createDataFrame([(v,) for v in values], "fingerprint long")
     found = {(r["fingerprint"], r["near"]) for r in near_fingerprints(table, table).collect()}
     assert found == {(a, b) for a in values for b in values if (a ^ b).bit_count() <= 3}
+
+
+def test_fingerprints_match_plain_votes(spark):
+    xxhash = pytest.importorskip("xxhash")
+    pick = random.Random(9)
+    # made-up words; the long text needs several counters for each bit
+    rows = [(i, " ".join(pick.choice(["a", "Bee", "drei", "élan", "longer", "x" * 40]) + str(pick.randint(0, 9)) for _ in range(n))) for i, n in enumerate([1, 2, 7, 127, 128, 129, 3000])]
+    found = {r["doc_id"]: r["fingerprint"] for r in fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for key, text in rows:
+        votes = [0] * 60
+        for word in text.lower().split():
+            data = word.encode()
+            for bit in range(60):
+                votes[bit] += min(len(data) ** 2, 31) * (1 if xxhash.xxh64_intdigest(data, 42) >> bit & 1 else -1)
+        assert found[key] == sum(1 << bit for bit, vote in enumerate(votes) if vote > 0)
